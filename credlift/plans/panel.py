@@ -39,7 +39,7 @@ def merge_delivery(spark: SparkSession, table_root: str, delivery: DataFrame, qu
     current = read_latest(spark, table_root).select(*ingest.PANEL_COLUMNS)
     write_version(ingest.quarantine_panel(delivery), quarantine_root, note="delivery quarantine")
     valid = ingest.validate_panel(delivery).filter(F.col("reason").isNull()).select(*ingest.PANEL_COLUMNS)
-    merged = ingest.latest_per_key(current.unionByName(valid), ingest.PANEL_KEY, "loaded_at", ingest.PANEL_COLUMNS)
+    merged = ingest.latest_valid_rows(current.unionByName(valid))
     write_version(merged, table_root, partition_by=["month"], note="merged delivery")
     return read_latest(spark, table_root).select(*ingest.PANEL_COLUMNS)
 

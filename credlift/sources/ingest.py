@@ -61,20 +61,43 @@ def validate_panel(raw: DataFrame, start_month: int = TREATMENT_START_MONTH) ->
 
 
 def latest_per_key(df: DataFrame, key: list[str], order_col: str, columns: list[str]) -> DataFrame:
-    """Keep, per key, the row with the largest ``order_col``.
+    """Keep, per key, the row with the largest ``order_col`` (rows tied on it must be identical).
 
-    Written as an aggregate (``max_by`` over a struct) rather than a window so the
-    partial aggregation runs before the shuffle and copies collapse map-side.
+    Written as one ``max_by`` per column rather than a window or a struct so that, with
+    fixed-width columns, Spark plans a hash aggregate: partial aggregation collapses
+    copies map-side and nothing is sorted.  String columns should be encoded first
+    (see :func:`clean_panel`).
     """
     payload = [c for c in columns if c not in key]
-    agg = df.groupBy(*key).agg(F.max_by(F.struct(*payload), F.col(order_col)).alias("_row"))
-    return agg.select(*key, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*columns)
+    order = F.col(order_col)
+    aggs = [(F.max(order) if c == order_col else F.max_by(F.col(c), order)).alias(c) for c in payload]
+    return df.groupBy(*key).agg(*aggs).select(*columns)
+
+
+def _band_code(col: Column) -> Column:
+    """Folded band to its position in :data:`INCOME_BANDS` (a small integer), NULL stays NULL."""
+    mapping = F.create_map(*[x for i, b in enumerate(INCOME_BANDS) for x in (F.lit(b), F.lit(i))])
+    return F.try_element_at(mapping, col).cast("tinyint")
+
+
+def _band_label(code: Column) -> Column:
+    labels = F.array(*[F.lit(b) for b in INCOME_BANDS])
+    return F.when(code.isNotNull(), F.element_at(labels, code.cast("int") + 1))
 
 
 def clean_panel(raw: DataFrame, start_month: int = TREATMENT_START_MONTH) -> DataFrame:
     """One valid row per (account_id, month): the latest valid load wins."""
     valid = validate_panel(raw, start_month).filter(F.col("reason").isNull())
-    return latest_per_key(valid, PANEL_KEY, "loaded_at", PANEL_COLUMNS)
+    coded = valid.withColumn("income_band", _band_code(F.col("income_band")))
+    latest = latest_per_key(coded, PANEL_KEY, "loaded_at", PANEL_COLUMNS)
+    return latest.withColumn("income_band", _band_label(F.col("income_band")))
+
+
+def latest_valid_rows(rows: DataFrame) -> DataFrame:
+    """Latest row per (account_id, month) of already validated panel rows."""
+    coded = rows.withColumn("income_band", _band_code(F.col("income_band")))
+    latest = latest_per_key(coded, PANEL_KEY, "loaded_at", PANEL_COLUMNS)
+    return latest.withColumn("income_band", _band_label(F.col("income_band")))
 
 
 def quarantine_panel(raw: DataFrame, start_month: int = TREATMENT_START_MONTH) -> DataFrame:
