@@ -13,3 +13,21 @@ whole job.  Families:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's functions by value inside UDFs.
+
+    Python workers then need no installed copy of the package: a job launched from a
+    checkout runs its Arrow UDFs on any executor.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -8,7 +8,6 @@ JVM.  They are applied to aggregated rows (a handful per group), never to fact r
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -99,9 +98,18 @@ def t_cdf(c: float, df: float) -> float:
     return float(np.dot(w, _phi(c * s)))
 
 
-@lru_cache(maxsize=4096)
+_T_PPF_CACHE: dict[tuple[float, float], float] = {}
+
+
 def t_ppf(p: float, df: float) -> float:
-    """Central t quantile: Newton steps on :func:`t_cdf` from the normal quantile."""
+    """Central t quantile: Newton steps on :func:`t_cdf` from the normal quantile (memoized)."""
+    key = (p, df)
+    if key not in _T_PPF_CACHE:
+        _T_PPF_CACHE[key] = _t_ppf(p, df)
+    return _T_PPF_CACHE[key]
+
+
+def _t_ppf(p: float, df: float) -> float:
     from math import lgamma
 
     log_norm = lgamma((df + 1.0) / 2.0) - lgamma(df / 2.0) - 0.5 * math.log(df * math.pi)

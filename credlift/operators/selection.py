@@ -27,12 +27,13 @@ def _bin_count(largest_group: int) -> int:
 
 
 def select_smallest(df: DataFrame, group_cols: list[str], u_col: str, k: Column,
-                    flag: str = "selected") -> DataFrame:
+                    flag: str = "selected", order_cols: list[str] | None = None) -> DataFrame:
     """Add boolean ``flag``: true for the ``k`` rows of each group with the smallest ``u_col``.
 
     ``k`` is an expression over the per-group row count ``_n`` (for example
     ``F.least(F.col("_n"), F.lit(2000))`` or ``F.round(F.col("_n") * 0.3)``).  ``u_col`` must
-    lie in [0, 1); ties in ``u_col`` are broken by the full row order of the remaining columns.
+    lie in [0, 1) and be non-decreasing in the intended order; ties in it are broken by
+    ``order_cols`` (default: the remaining columns).
     """
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
@@ -50,7 +51,8 @@ def select_smallest(df: DataFrame, group_cols: list[str], u_col: str, k: Column,
     cut = sizes.join(boundary, group_cols, "left").select(*group_cols, "_bbin", "_need")
     marked = binned.join(checked_broadcast(cut), group_cols, "left")
     # ranking within (group, bin) keeps every window partition small, hot groups included
-    order = [F.col(u_col)] + [F.col(c) for c in df.columns if c != u_col and c not in group_cols]
+    tie = order_cols if order_cols is not None else [c for c in df.columns if c != u_col and c not in group_cols]
+    order = [F.col(u_col)] + [F.col(c) for c in tie]
     rank = F.row_number().over(Window.partitionBy(*group_cols, "_bin").orderBy(*order))
     chosen = F.col("_bbin").isNotNull() & ((F.col("_bin") < F.col("_bbin"))
                                            | ((F.col("_bin") == F.col("_bbin")) & (rank <= F.col("_need"))))
