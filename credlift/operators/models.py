@@ -23,6 +23,10 @@ class FitError(RuntimeError):
     """A model fit that could not converge or had no usable rows."""
 
 
+class NoDataError(FitError):
+    """No training rows, or (for survival) no events: there is no model to fit."""
+
+
 # --------------------------------------------------------------------------- logistic
 
 @dataclass
@@ -183,7 +187,7 @@ def fit_cox(df: DataFrame, covariates: list[str], duration: str = "duration", ev
                    *[F.stddev_samp(c).alias(f"s{j}") for j, c in enumerate(covariates)]).first()
     n, n_events = int(stats["n"]), int(stats["e"])
     if n == 0 or n_events == 0:
-        raise FitError("no rows or no events")
+        raise NoDataError("no rows or no events")
     warnings = []
     if n_events < min_events:
         msg = f"only {n_events} events; the fit may be unstable"
