@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from credlift.operators import panel as ops
 from credlift.plans import inputs
+from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, clean_panel_cte, nan_sql
 from credlift.session import work_dir
 from credlift.sources import ingest
 from credlift.sources.tablestore import read_latest, write_version
@@ -133,3 +134,88 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_group_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ops.capped_group_sample(inputs.panel(spark, data_dir), cap=2000)
     return out.select("account_id", "month", "treatment_active", "revenue")
+
+
+# --------------------------------------------------------------------------- SQL restatements
+# DuckDB statements over the raw tables that compute the same results; tests compare them.
+
+
+CLEAN_PANEL_SQL = f"""WITH {clean_panel_cte()}
+SELECT account_id, month, income, credit_score, income_band, treatment_assigned, treatment_active, revenue,
+       defaulted, spending_momentum, loaded_at FROM clean"""
+
+CLEAN_ACCOUNTS_SQL = f"WITH {CLEAN_ACCOUNTS_CTE} SELECT * FROM clean_accounts"
+
+CLEAN_SCORE_LOG_SQL = f"""SELECT DISTINCT account_id, month, model_name, model_version, score, scored_at
+FROM score_log WHERE {nan_sql('score')} BETWEEN 0 AND 1"""
+
+INCOME_BUCKETS_SQL = f"""WITH {CLEAN_ACCOUNTS_CTE},
+e AS (SELECT quantile_cont(income, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM clean_accounts WHERE income IS NOT NULL),
+b AS (SELECT a.account_id, a.income,
+             CASE WHEN a.income IS NOT NULL THEN
+               (CASE WHEN a.income > e.q[2] THEN 1 ELSE 0 END) + (CASE WHEN a.income > e.q[3] THEN 1 ELSE 0 END)
+             + (CASE WHEN a.income > e.q[4] THEN 1 ELSE 0 END) + (CASE WHEN a.income > e.q[5] THEN 1 ELSE 0 END)
+             END AS bucket
+      FROM clean_accounts a, e)
+SELECT account_id, income, bucket::INT AS bucket,
+       ['low', 'medium_low', 'medium', 'medium_high', 'high'][bucket + 1] AS label FROM b"""
+
+PANEL_Z_SCORES_SQL = f"""WITH {clean_panel_cte()},
+r AS (SELECT * FROM clean WHERE income IS NOT NULL AND credit_score IS NOT NULL),
+m AS (SELECT avg(income) mi, stddev_pop(income) si, avg(credit_score) mc, stddev_pop(credit_score) sc FROM r)
+SELECT account_id, month, (income - mi) / (si + 1e-8) AS z_income, (credit_score - mc) / (sc + 1e-8) AS z_credit_score
+FROM r, m"""
+
+ASSIGNMENT_SCORECARD_SQL = f"""WITH {CLEAN_ACCOUNTS_CTE},
+m AS (SELECT avg(income) mi, stddev_samp(income) si, avg(credit_score) mc, stddev_samp(credit_score) sc
+      FROM clean_accounts WHERE income IS NOT NULL AND credit_score IS NOT NULL)
+SELECT account_id,
+       CASE WHEN income IS NOT NULL AND credit_score IS NOT NULL THEN
+         1 / (1 + exp(-(-0.5 + 0.5 * (income - mi) / si + 0.3 * (credit_score - mc) / sc))) END AS score
+FROM clean_accounts, m"""
+
+EXPANDED_PANEL_SQL = f"""WITH {clean_panel_cte()},
+u AS (SELECT account_id, max(treatment_assigned) AS assigned, coalesce(min(month) FILTER (WHERE defaulted = 1), 12) AS ev
+      FROM clean GROUP BY account_id),
+a AS (SELECT x.account_id, coalesce(u.assigned, 0) AS assigned, coalesce(u.ev, 12) AS ev
+      FROM (SELECT DISTINCT account_id FROM accounts) x LEFT JOIN u USING (account_id))
+SELECT account_id, m.month::INT AS month, assigned::INT AS treatment_assigned,
+       (CASE WHEN assigned = 1 AND m.month >= 4 THEN 1 ELSE 0 END)::INT AS treatment_active,
+       (2 * m.month)::INT AS spending_momentum, (CASE WHEN m.month = ev THEN 1 ELSE 0 END)::INT AS defaulted
+FROM a, (SELECT range AS month FROM range(12)) m"""
+
+ANALYSIS_COHORT_SQL = f"""WITH {clean_panel_cte()},
+s AS (SELECT min(month) FILTER (WHERE treatment_active = 1) AS start FROM clean)
+SELECT account_id, month, income, credit_score, income_band, treatment_active, revenue
+FROM clean, s
+WHERE (s.start IS NULL OR month >= s.start) AND revenue IS NOT NULL AND treatment_active IS NOT NULL
+  AND income IS NOT NULL AND credit_score IS NOT NULL"""
+
+UNIT_SNAPSHOT_SQL = f"""WITH {clean_panel_cte()},
+l AS (SELECT max(month) AS last FROM clean),
+e AS (SELECT account_id, max(defaulted) AS ever_default FROM clean GROUP BY account_id)
+SELECT c.account_id, c.income, c.credit_score, c.income_band, c.treatment_assigned, c.revenue,
+       e.ever_default::INT AS ever_default
+FROM clean c JOIN l ON c.month = l.last JOIN e USING (account_id)"""
+
+PANEL_COUNTS_SQL = f"""WITH {clean_panel_cte()}
+SELECT count(DISTINCT account_id) AS n_accounts, count(*) AS n_rows,
+       count(*) FILTER (WHERE defaulted = 1) AS n_events,
+       count(DISTINCT account_id) FILTER (WHERE defaulted = 1) AS n_accounts_with_event,
+       (SELECT count(*) FROM account_months) AS raw_rows
+FROM clean"""
+
+EVENTS_PER_MONTH_SQL = f"""WITH {clean_panel_cte()},
+p AS (SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE defaulted = 1) AS n_events FROM clean GROUP BY month),
+f AS (SELECT coalesce(min(month) FILTER (WHERE n_events > 0) < max(month), false) AS early_events FROM p)
+SELECT month, n_rows, n_events, early_events FROM p, f"""
+
+ARM_COVARIATE_MEANS_SQL = f"""WITH {clean_panel_cte()}, {CLEAN_ACCOUNTS_CTE},
+arms AS (SELECT account_id, max(treatment_assigned) AS arm FROM clean GROUP BY account_id),
+u AS (SELECT a.account_id, arms.arm, a.income, a.credit_score FROM clean_accounts a JOIN arms USING (account_id))
+SELECT 'income' AS feature, arm::INT AS arm, count(income) AS n, avg(income) AS mean FROM u GROUP BY arm
+UNION ALL
+SELECT 'credit_score', arm::INT, count(credit_score), avg(credit_score) FROM u GROUP BY arm"""
+
+ACCOUNT_EFFECTS_SQL = f"""WITH {CLEAN_ACCOUNTS_CTE}, {OFFER1_CTE}
+SELECT a.account_id, a.income_band, o.cate FROM clean_accounts a JOIN offer1 o ON o.segment = a.income_band"""
