@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from credlift.operators import did as ops
 from credlift.operators import policy
 from credlift.plans import inputs
+from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, clean_panel_cte
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,52 @@ def policy_from_estimated_effects(spark: SparkSession, data_dir: str) -> DataFra
     terms = inputs.offer_terms(spark, data_dir)
     out = policy.apply_policy(inputs.accounts(spark, data_dir), effects, terms["risk"], terms["loss"], terms["cost"])
     return out.select("account_id", "income_band", "cate", "expected_niv", "recommended_treatment")
+
+
+# --------------------------------------------------------------------------- SQL restatements
+
+_UNIT_PERIODS = """u AS (
+  SELECT account_id, max(treatment_assigned) AS arm,
+         sum(revenue) FILTER (WHERE month < 4 AND revenue IS NOT NULL) AS pre_sum,
+         count(revenue) FILTER (WHERE month < 4) AS pre_n,
+         sum(revenue) FILTER (WHERE month >= 4 AND revenue IS NOT NULL) AS post_sum,
+         count(revenue) FILTER (WHERE month >= 4) AS post_n
+  FROM clean GROUP BY account_id)"""
+
+ARM_PERIOD_MEANS_SQL = f"""WITH {clean_panel_cte()}, {_UNIT_PERIODS},
+cells AS (
+  SELECT arm::INT AS arm, 'pre' AS period, sum(pre_n) AS n_rows, count(*) FILTER (WHERE pre_n > 0) AS n_accounts,
+         sum(pre_sum) / sum(pre_n) AS mean_revenue FROM u GROUP BY arm HAVING sum(pre_n) > 0
+  UNION ALL
+  SELECT arm::INT, 'post', sum(post_n), count(*) FILTER (WHERE post_n > 0), sum(post_sum) / sum(post_n)
+  FROM u GROUP BY arm HAVING sum(post_n) > 0)
+SELECT arm, period, n_rows::BIGINT AS n_rows, n_accounts::BIGINT AS n_accounts, mean_revenue FROM cells"""
+
+DID_ESTIMATE_SQL = f"""WITH c AS ({ARM_PERIOD_MEANS_SQL}),
+m AS (SELECT max(mean_revenue) FILTER (WHERE arm = 1 AND period = 'pre') AS treated_pre,
+             max(mean_revenue) FILTER (WHERE arm = 1 AND period = 'post') AS treated_post,
+             max(mean_revenue) FILTER (WHERE arm = 0 AND period = 'pre') AS control_pre,
+             max(mean_revenue) FILTER (WHERE arm = 0 AND period = 'post') AS control_post FROM c)
+SELECT 'did' AS method, treated_pre, treated_post, control_pre, control_post,
+       (treated_post - treated_pre) - (control_post - control_pre) AS ate FROM m"""
+
+BAND_DID_SQL = f"""WITH {clean_panel_cte()},
+r AS (SELECT * FROM clean WHERE revenue IS NOT NULL),
+seg AS (SELECT account_id, arg_max(income_band, month) AS segment FROM r WHERE income_band IS NOT NULL
+        GROUP BY account_id),
+arm AS (SELECT account_id, max(treatment_assigned) AS arm FROM r GROUP BY account_id),
+x AS (SELECT r.*, seg.segment, arm.arm FROM r JOIN seg USING (account_id) JOIN arm USING (account_id)),
+m AS (SELECT segment,
+             avg(revenue) FILTER (WHERE arm = 1 AND month >= 4) AS tp, avg(revenue) FILTER (WHERE arm = 1 AND month < 4) AS tq,
+             avg(revenue) FILTER (WHERE arm = 0 AND month >= 4) AS cp, avg(revenue) FILTER (WHERE arm = 0 AND month < 4) AS cq
+      FROM x GROUP BY segment),
+n AS (SELECT segment, count(*) FILTER (WHERE arm = 1) AS n_treated_accounts,
+             count(*) FILTER (WHERE arm = 0) AS n_control_accounts
+      FROM (SELECT DISTINCT account_id, segment, arm FROM x) GROUP BY segment)
+SELECT segment, n_treated_accounts, n_control_accounts, (tp - tq) - (cp - cq) AS ate FROM n JOIN m USING (segment)"""
+
+ESTIMATED_EFFECT_POLICY_SQL = f"""WITH b AS ({BAND_DID_SQL}), {CLEAN_ACCOUNTS_CTE}, {OFFER1_CTE}
+SELECT a.account_id, a.income_band, coalesce(b.ate, 0.0) AS cate,
+       coalesce(b.ate, 0.0) - t.risk * t.loss - t.cost AS expected_niv,
+       coalesce(b.ate, 0.0) - t.risk * t.loss - t.cost > 0 AS recommended_treatment
+FROM clean_accounts a CROSS JOIN terms t LEFT JOIN b ON b.segment = a.income_band"""

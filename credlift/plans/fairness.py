@@ -9,6 +9,7 @@ from credlift.operators import fairness as ops
 from credlift.operators import panel as panel_ops
 from credlift.operators.models import fit_logistic
 from credlift.plans import inputs
+from credlift.plans.sql_common import SNAPSHOT_CTE, clean_panel_cte
 
 UNKNOWN = "unknown"
 # The production score audited: default risk, release r2, scored on month 11.
@@ -128,3 +129,77 @@ def fairness_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(audit["violation"]).alias("violation"), F.lit(auc).cast("double").alias("auc"))
 
     return stage(before, "initial", audit_before).unionByName(stage(after, "mitigated", audit_after))
+
+
+# --------------------------------------------------------------------------- SQL restatements
+
+_CONF = """conf AS (
+  SELECT segment, th.t AS threshold,
+         count(*) FILTER (WHERE score > th.t AND label = 1) AS tp, count(*) FILTER (WHERE score > th.t AND label = 0) AS fp,
+         count(*) FILTER (WHERE score <= th.t AND label = 1) AS fn, count(*) FILTER (WHERE score <= th.t AND label = 0) AS tn
+  FROM snapshot, (SELECT quantile_cont(score, 0.5) AS t FROM snapshot) th GROUP BY segment, th.t),
+rates AS (SELECT *, coalesce(tp / nullif(tp + fn, 0), 0.0) AS tpr, coalesce(fp / nullif(fp + tn, 0), 0.0) AS fpr
+          FROM conf)"""
+
+MEDIAN_CONFUSION_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE}, {_CONF}
+SELECT segment, threshold, tp, fp, fn, tn, tpr, fpr FROM rates"""
+
+_THRESHOLDS = """target AS (SELECT avg(tpr) AS t FROM rates),
+pos AS (SELECT segment, count(*) FILTER (WHERE label = 1) AS n_pos FROM snapshot GROUP BY segment),
+grid AS (SELECT p.segment, p.n_pos, g.range AS i, g.range::DOUBLE * 0.02::DOUBLE AS th FROM pos p, range(51) g),
+curve AS (SELECT grid.segment, grid.i, grid.th,
+                 (SELECT count(*) FROM snapshot s WHERE s.segment = grid.segment AND s.label = 1 AND s.score > grid.th)
+                 / (grid.n_pos + 1e-8) AS tpr FROM grid),
+chosen AS (SELECT curve.segment, curve.th AS threshold, curve.tpr, target.t AS target_tpr FROM curve, target
+           QUALIFY row_number() OVER (PARTITION BY curve.segment ORDER BY abs(curve.tpr - target.t), curve.i) = 1)"""
+
+BAND_THRESHOLDS_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE}, {_CONF}, {_THRESHOLDS}
+SELECT segment, threshold, tpr, target_tpr FROM chosen"""
+
+_MITIGATED = """mit AS (
+  SELECT s.segment, c.threshold,
+         count(*) FILTER (WHERE s.score > c.threshold AND s.label = 1) AS tp,
+         count(*) FILTER (WHERE s.score > c.threshold AND s.label = 0) AS fp,
+         count(*) FILTER (WHERE s.score <= c.threshold AND s.label = 1) AS fn,
+         count(*) FILTER (WHERE s.score <= c.threshold AND s.label = 0) AS tn
+  FROM snapshot s JOIN chosen c USING (segment) GROUP BY s.segment, c.threshold),
+mrates AS (SELECT *, coalesce(tp / nullif(tp + fn, 0), 0.0) AS tpr, coalesce(fp / nullif(fp + tn, 0), 0.0) AS fpr
+           FROM mit),
+mfinal AS (SELECT *, max(tpr) OVER () - min(tpr) OVER () AS tpr_disparity,
+                  max(fpr) OVER () - min(fpr) OVER () AS fpr_disparity FROM mrates)"""
+
+BAND_THRESHOLD_AUDIT_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE}, {_CONF}, {_THRESHOLDS}, {_MITIGATED}
+SELECT segment, threshold, tp, fp, fn, tn, tpr, fpr, tpr_disparity, fpr_disparity FROM mfinal"""
+
+BEFORE_AFTER_RATES_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE}, {_CONF}, {_THRESHOLDS}, {_MITIGATED},
+spread AS (SELECT max(tpr) - min(tpr) AS tb, max(fpr) - min(fpr) AS fb FROM rates)
+SELECT r.segment, r.tpr AS tpr_before, r.fpr AS fpr_before, m.tpr AS tpr_after, m.fpr AS fpr_after,
+       spread.tb - m.tpr_disparity AS tpr_disparity_drop, spread.fb - m.fpr_disparity AS fpr_disparity_drop
+FROM rates r LEFT JOIN mfinal m USING (segment), spread"""
+
+SCORE_AUC_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE},
+p AS (SELECT score FROM snapshot WHERE label = 1), n AS (SELECT score FROM snapshot WHERE label <> 1)
+SELECT (SELECT count(*) FROM p) AS n_pos, (SELECT count(*) FROM n) AS n_neg,
+       CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM n) > 0 THEN
+         (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) FROM p, n)
+         / ((SELECT count(*) FROM p) * (SELECT count(*) FROM n)) END AS auc"""
+
+SCORE_CALIBRATION_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE},
+e AS (SELECT quantile_cont(score, [0.2, 0.4, 0.6, 0.8]) AS q FROM snapshot),
+b AS (SELECT s.*, ((s.score > e.q[1])::INT + (s.score > e.q[2])::INT + (s.score > e.q[3])::INT
+                   + (s.score > e.q[4])::INT) AS bin FROM snapshot s, e)
+SELECT bin::INT AS bin, count(*) AS n, avg(score) AS mean_score, avg(label::DOUBLE) AS event_rate FROM b GROUP BY bin"""
+
+_INNER = " + ".join(f"(CASE WHEN r.lo + {i}.0 * r.w <= s.score THEN 1 ELSE 0 END)" for i in range(1, 30))
+
+SCORE_DENSITY_SQL = f"""WITH {clean_panel_cte()}, {SNAPSHOT_CTE},
+r0 AS (SELECT label, count(*) AS n, min(score) AS lo, max(score) AS hi FROM snapshot GROUP BY label),
+r AS (SELECT label, n, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN lo + 0.5 ELSE hi END AS hi,
+             ((CASE WHEN lo = hi THEN lo + 0.5 ELSE hi END) - (CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END)) / 30.0 AS w
+      FROM r0),
+b AS (SELECT s.label, {_INNER} AS bin FROM snapshot s JOIN r USING (label)),
+c AS (SELECT label, bin, count(*) AS cnt FROM b GROUP BY label, bin),
+g AS (SELECT r.*, x.range AS bin FROM r, range(30) x)
+SELECT g.label::INT AS label, g.bin::INT AS bin, g.lo + g.bin * g.w AS bin_lo, g.lo + (g.bin + 1) * g.w AS bin_hi,
+       coalesce(c.cnt, 0) AS count, coalesce(c.cnt, 0) / (g.n * g.w) AS density
+FROM g LEFT JOIN c USING (label, bin)"""

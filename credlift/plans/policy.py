@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from credlift.operators import panel as panel_ops
 from credlift.operators import policy as ops
 from credlift.plans import inputs
+from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, fold_sql
 from credlift.session import work_dir
 from credlift.sources import ingest
 from credlift.sources.tablestore import read_latest, write_version
@@ -79,3 +80,62 @@ def decide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     write_version(out, root, note="batch decisions")
     return read_latest(spark, root).select("request_id", "account_id", "income_band", "cate", "expected_niv",
                                            "recommended_treatment")
+
+
+# --------------------------------------------------------------------------- SQL restatements
+
+_DECISIONS = f"""{CLEAN_ACCOUNTS_CTE}, {OFFER1_CTE},
+d AS (SELECT a.account_id, a.income_band, coalesce(o.cate, 0.0) AS cate, t.risk * t.loss AS default_loss_expected,
+             coalesce(o.cate, 0.0) - t.risk * t.loss - t.cost AS expected_niv
+      FROM clean_accounts a CROSS JOIN terms t LEFT JOIN offer1 o ON o.segment = a.income_band)"""
+
+ACCOUNT_DECISIONS_SQL = f"""WITH {_DECISIONS}
+SELECT account_id, income_band, cate, default_loss_expected, expected_niv, expected_niv > 0 AS recommended_treatment
+FROM d"""
+
+PORTFOLIO_TOTALS_SQL = f"""WITH {_DECISIONS}
+SELECT count(*) AS n_accounts, count(*) FILTER (WHERE expected_niv > 0) AS n_treated,
+       (count(*) FILTER (WHERE expected_niv > 0))::DOUBLE / count(*) AS share_treated,
+       sum(expected_niv) AS total_niv, sum(expected_niv) / count(*) AS mean_niv,
+       sum(expected_niv) FILTER (WHERE expected_niv > 0) AS treated_total_niv,
+       avg(expected_niv) FILTER (WHERE expected_niv > 0) AS treated_mean_niv
+FROM d"""
+
+BAND_POLICY_SQL = f"""WITH {_DECISIONS}
+SELECT coalesce(income_band, 'unknown') AS segment, count(*) AS n, count(*) FILTER (WHERE expected_niv > 0) AS n_treated,
+       (count(*) FILTER (WHERE expected_niv > 0))::DOUBLE / count(*) AS share_treated,
+       avg(expected_niv) AS mean_niv, sum(expected_niv) AS total_niv
+FROM d GROUP BY 1 ORDER BY mean_niv DESC, segment"""
+
+BAND_GROSS_NET_SQL = f"""WITH {_DECISIONS}
+SELECT coalesce(income_band, 'unknown') AS segment, count(*) AS n, avg(cate) AS mean_cate, avg(expected_niv) AS mean_niv,
+       avg(cate) - avg(expected_niv) AS gap
+FROM d GROUP BY 1 ORDER BY mean_cate DESC, segment"""
+
+BEST_OFFER_SQL = f"""WITH {CLEAN_ACCOUNTS_CTE},
+terms AS (SELECT offer_id, first(default_risk_increase) AS risk, first(avg_loan_loss) AS loss, first(cost) AS cost
+          FROM offer_effects GROUP BY offer_id),
+pairs AS (SELECT a.account_id, a.income_band, t.offer_id,
+                 coalesce(o.cate, 0.0) - t.risk * t.loss - t.cost AS niv
+          FROM clean_accounts a CROSS JOIN terms t
+          LEFT JOIN offer_effects o ON o.offer_id = t.offer_id AND o.segment = a.income_band)
+SELECT account_id, income_band, offer_id AS best_offer_id, niv AS best_niv, niv > 0 AS recommended
+FROM pairs QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY niv DESC, offer_id) = 1"""
+
+COST_LOSS_GRID_SQL = f"""WITH {CLEAN_ACCOUNTS_CTE}, {OFFER1_CTE},
+c AS (SELECT coalesce(o.cate, 0.0) AS cate FROM clean_accounts a LEFT JOIN offer1 o ON o.segment = a.income_band),
+g AS (SELECT (5 * x.range)::DOUBLE AS cost, (100 + 50 * y.range)::DOUBLE AS avg_loan_loss
+      FROM range(31) x, range(19) y),
+v AS (SELECT g.cost, g.avg_loan_loss, c.cate - t.risk * g.avg_loan_loss - g.cost AS niv FROM g, c, terms t)
+SELECT cost, avg_loan_loss, count(*) AS n_accounts, count(*) FILTER (WHERE niv > 0) AS n_treated,
+       (count(*) FILTER (WHERE niv > 0))::DOUBLE / count(*) AS share_treated, sum(niv) AS total_niv,
+       sum(niv) / count(*) AS mean_niv, sum(niv) FILTER (WHERE niv > 0) AS treated_total_niv,
+       avg(niv) FILTER (WHERE niv > 0) AS treated_mean_niv
+FROM v GROUP BY cost, avg_loan_loss ORDER BY cost, avg_loan_loss"""
+
+REQUEST_DECISIONS_SQL = f"""WITH {OFFER1_CTE},
+r AS (SELECT DISTINCT request_id, account_id, {fold_sql('income_band')} AS income_band FROM decision_requests)
+SELECT r.request_id, r.account_id, r.income_band, coalesce(o.cate, 0.0) AS cate,
+       coalesce(o.cate, 0.0) - t.risk * t.loss - t.cost AS expected_niv,
+       coalesce(o.cate, 0.0) - t.risk * t.loss - t.cost > 0 AS recommended_treatment
+FROM r CROSS JOIN terms t LEFT JOIN offer1 o ON o.segment = r.income_band"""

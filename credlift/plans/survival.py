@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from credlift.operators import survival as ops
 from credlift.plans import inputs
+from credlift.plans.sql_common import clean_panel_cte
 from credlift.session import work_dir
 from credlift.sources.tablestore import write_version
 
@@ -48,3 +49,26 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.kaplan_meier(ops.survival_table(inputs.panel(spark, data_dir)))
+
+
+# --------------------------------------------------------------------------- SQL restatements
+
+TIME_TO_DEFAULT_SQL = f"""WITH {clean_panel_cte()},
+g AS (SELECT max(month) AS last FROM clean),
+u AS (SELECT account_id, max(defaulted) AS event_observed, min(month) FILTER (WHERE defaulted = 1) AS em,
+             arg_min(income, month) FILTER (WHERE income IS NOT NULL) AS income,
+             arg_min(credit_score, month) FILTER (WHERE credit_score IS NOT NULL) AS credit_score,
+             max(treatment_assigned) AS treatment_assigned FROM clean GROUP BY account_id)
+SELECT account_id, income, credit_score, treatment_assigned::INT AS treatment_assigned,
+       coalesce(em, g.last)::DOUBLE AS duration, event_observed::INT AS event_observed
+FROM u, g
+WHERE income IS NOT NULL AND credit_score IS NOT NULL AND treatment_assigned IS NOT NULL
+  AND coalesce(em, g.last) > 0"""
+
+PRODUCT_LIMIT_SQL = f"""WITH t AS ({TIME_TO_DEFAULT_SQL}),
+p AS (SELECT treatment_assigned AS arm, duration, count(*) AS n, count(*) FILTER (WHERE event_observed = 1) AS d
+      FROM t GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY arm ORDER BY duration DESC) AS n_at_risk FROM p)
+SELECT arm::INT AS arm, duration, n_at_risk::BIGINT AS n_at_risk, d AS n_events,
+       product(1 - d / n_at_risk) OVER (PARTITION BY arm ORDER BY duration ROWS UNBOUNDED PRECEDING) AS survival
+FROM r"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from credlift.plans import panel
+from credlift.plans import did, drift, experiments, fairness, panel, policy, streams, survival
 from tests.compare import assert_same
 
 CASES = [
@@ -28,3 +28,62 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, duck, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck.sql(sql))
+
+
+CASES_2 = [
+    ("did_cells", did.did_cells, did.ARM_PERIOD_MEANS_SQL),
+    ("did_effect", did.did_effect, did.DID_ESTIMATE_SQL),
+    ("did_effect_by_segment", did.did_effect_by_segment, did.BAND_DID_SQL),
+    ("policy_from_estimated_effects", did.policy_from_estimated_effects, did.ESTIMATED_EFFECT_POLICY_SQL),
+    ("apply_policy", policy.apply_policy, policy.ACCOUNT_DECISIONS_SQL),
+    ("policy_summary", policy.policy_summary, policy.PORTFOLIO_TOTALS_SQL),
+    ("policy_by_segment", policy.policy_by_segment, policy.BAND_POLICY_SQL),
+    ("gross_vs_net", policy.gross_vs_net, policy.BAND_GROSS_NET_SQL),
+    ("best_treatment", policy.best_treatment, policy.BEST_OFFER_SQL),
+    ("policy_cost_sweep", policy.policy_cost_sweep, policy.COST_LOSS_GRID_SQL),
+    ("decide_batch", policy.decide_batch, policy.REQUEST_DECISIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_2, ids=[c[0] for c in CASES_2])
+def test_job_matches_sql_2(spark, duck, sf001, name, job, sql):
+    assert_same(job(spark, sf001), duck.sql(sql))
+
+
+CASES_3 = [
+    ("baseline_profile", drift.baseline_profile, drift.FEATURE_PROFILE_SQL),
+    ("baseline_histogram", drift.baseline_histogram, drift.FEATURE_HISTOGRAM_SQL),
+    ("psi", drift.psi, drift.FEATURE_PSI_SQL),
+    ("drift_check", drift.drift_check, drift.FEATURE_DRIFT_SQL),
+    ("drift_summary", drift.drift_summary, drift.DRIFT_COUNTS_SQL),
+    ("score_drift", drift.score_drift, drift.PROPENSITY_SCORE_DRIFT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_3, ids=[c[0] for c in CASES_3])
+def test_job_matches_sql_3(spark, duck, sf001, name, job, sql):
+    assert_same(job(spark, sf001), duck.sql(sql))
+
+
+CASES_4 = [
+    ("control_baseline", experiments.control_baseline, experiments.PRE_PERIOD_CONTROL_SQL),
+    ("sample_size_by_segment", experiments.sample_size_by_segment, experiments.BAND_SAMPLE_SIZE_SQL),
+    ("sprt_decision", experiments.sprt_decision, experiments.SPRT_SQL),
+    ("sprt_trajectory", experiments.sprt_trajectory, experiments.SPRT_LOOKS_SQL),
+    ("group_confusion", fairness.group_confusion, fairness.MEDIAN_CONFUSION_SQL),
+    ("group_thresholds", fairness.group_thresholds, fairness.BAND_THRESHOLDS_SQL),
+    ("mitigated_audit", fairness.mitigated_audit, fairness.BAND_THRESHOLD_AUDIT_SQL),
+    ("fairness_comparison", fairness.fairness_comparison, fairness.BEFORE_AFTER_RATES_SQL),
+    ("roc_auc", fairness.roc_auc, fairness.SCORE_AUC_SQL),
+    ("calibration_bins", fairness.calibration_bins, fairness.SCORE_CALIBRATION_SQL),
+    ("score_histogram", fairness.score_histogram, fairness.SCORE_DENSITY_SQL),
+    ("survival_table", survival.survival_table, survival.TIME_TO_DEFAULT_SQL),
+    ("kaplan_meier", survival.kaplan_meier, survival.PRODUCT_LIMIT_SQL),
+    ("ingest_experiment_observations", streams.ingest_experiment_observations, streams.CLEAN_OBSERVATIONS_SQL),
+    ("sprt_stream", streams.sprt_stream, experiments.SPRT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_4, ids=[c[0] for c in CASES_4])
+def test_job_matches_sql_4(spark, duck, sf001, name, job, sql):
+    assert_same(job(spark, sf001), duck.sql(sql))
