@@ -114,3 +114,13 @@ SELECT a.account_id, a.income_band, coalesce(b.ate, 0.0) AS cate,
        coalesce(b.ate, 0.0) - t.risk * t.loss - t.cost AS expected_niv,
        coalesce(b.ate, 0.0) - t.risk * t.loss - t.cost > 0 AS recommended_treatment
 FROM clean_accounts a CROSS JOIN terms t LEFT JOIN b ON b.segment = a.income_band"""
+
+
+def estimated_policy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per income band: accounts, share treated and net value when effects are DiD estimates.
+
+    Answers "which bands should get the limit increase, and what is it worth?" from the
+    panel alone, with no configured effect table.
+    """
+    decided = policy_from_estimated_effects(spark, data_dir)
+    return policy.policy_by_segment(decided)
