@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from credlift.operators.quantiles import exact_quantiles
 from credlift.sources.dims import checked_broadcast
 
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
@@ -35,17 +36,23 @@ def baseline_profile(df: DataFrame, features: list[str] | None = None, approx: b
                      accuracy: int = 100_000) -> DataFrame:
     """n, min, max, mean, sample sd and the 10/25/50/75/90% quantiles of every feature.
 
-    Exact quantiles interpolate linearly at p*(n-1).  ``approx`` uses Spark's
+    Exact quantiles interpolate linearly at p*(n-1); large features are resolved by
+    bracketing (:mod:`credlift.operators.quantiles`) rather than gathered in one task.  ``approx`` uses Spark's
     Greenwald-Khanna sketch, which merges partial sketches instead of gathering a
     feature's values; with the default accuracy its rank error is at most n/100000.
     """
     features = features or numeric_features(df)
     long = to_long(df, features)
     probs = list(QUANTILES)
-    q = (F.percentile_approx("value", probs, accuracy) if approx else F.percentile("value", probs)).alias("q")
-    agg = long.groupBy("feature").agg(
+    moments = long.groupBy("feature").agg(
         F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), q)
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        *([F.percentile_approx("value", probs, accuracy).alias("q")] if approx else []))
+    if approx:
+        agg = moments
+    else:
+        quant = exact_quantiles(long, ["feature"], "value", probs).select("feature", "q")
+        agg = moments.join(quant, "feature")
     names = ["p10", "p25", "p50", "p75", "p90"]
     return agg.select("feature", F.col("n").cast("long"), "min", "max", "mean", "sd",
                       *[F.col("q")[i].cast("double").alias(nm) for i, nm in enumerate(names)])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credlift.operators.bootstrap import replicate_weights
+from credlift.operators.quantiles import exact_quantiles
 from credlift.sources.dims import checked_broadcast
 
 VIOLATION_LEVEL = 0.05
@@ -22,7 +23,8 @@ TPR_EPS = 1e-8
 
 def median(df: DataFrame, col: str = "score") -> float | None:
     """Exact median (mean of the two middle values for an even count)."""
-    return df.agg(F.percentile(col, 0.5)).first()[0]
+    row = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], col, [0.5]).first()
+    return row["q"][0] if row else None
 
 
 def _rates(tp: Column, fp: Column, fn: Column, tn: Column) -> tuple[Column, Column]:
@@ -182,7 +184,8 @@ def roc_auc(scored: DataFrame, buckets: int = 4096) -> DataFrame:
 def calibration_bins(scored: DataFrame, n_bins: int = 5) -> DataFrame:
     """Mean score and event rate in score-quantile bins; equal edges just leave bins empty."""
     probs = [k / n_bins for k in range(1, n_bins)]
-    edges = scored.agg(F.percentile("score", probs)).first()[0] or []
+    row = exact_quantiles(scored.withColumn("_g", F.lit(0)), ["_g"], "score", probs).first()
+    edges = list(row["q"]) if row else []
     b = sum((F.when(F.col("score") > F.lit(float(e)), 1).otherwise(0) for e in edges), F.lit(0))
     agg = scored.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
                                                          F.avg(F.col("label").cast("double")).alias("event_rate"))

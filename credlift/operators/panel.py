@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from credlift.functions.numeric import sigmoid
 from credlift.functions.random import keyed_uniform
 from credlift.functions.text import INCOME_BANDS
+from credlift.operators.quantiles import exact_quantiles
 from credlift.operators.selection import select_smallest
 from credlift.sources.dims import checked_broadcast
 from credlift.sources.ingest import TREATMENT_START_MONTH
@@ -27,8 +28,8 @@ class DuplicateEdgesError(ValueError):
 def quantile_edges(df: DataFrame, col: str, q: int) -> list[float]:
     """The q+1 edges at positions k/q*(n-1) of the sorted non-null values, interpolated."""
     probs = [k / q for k in range(q + 1)]
-    row = df.filter(F.col(col).isNotNull()).agg(F.percentile(F.col(col), probs).alias("e")).first()
-    return list(row["e"]) if row and row["e"] is not None else []
+    row = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], col, probs).first()
+    return list(row["q"]) if row and row["q"] is not None else []
 
 
 def quantile_bucket(df: DataFrame, col: str = "income", q: int = 5,

@@ -185,3 +185,19 @@ def test_recovery_adjusted_beats_naive(spark, sf001):
     naive = effects.naive_effect(cohort).first()["ate"]
     ipw = effects.ipw_effect(effects.ipw_weights(effects.propensity_scores(cohort))).first()["ate"]
     assert abs(ipw - 86) < abs(naive - 86)
+
+
+def test_bracketed_quantiles_equal_exact(spark):
+    """Forcing the large-group path (limit 0) gives the same values as numpy's linear quantiles."""
+    from credlift.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(17)
+    vals = np.round(rng.lognormal(3, 1, 20000), 2)  # many ties
+    groups = rng.integers(0, 3, 20000)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)], "g long, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["g"]: list(r["q"]) for r in exact_quantiles(df, ["g"], "v", probs, small_group_limit=0,
+                                                         accuracy=1000).collect()}
+    for g in range(3):
+        want = np.quantile(vals[groups == g], probs)
+        assert got[g] == pytest.approx(list(want), abs=1e-9)
