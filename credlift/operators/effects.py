@@ -8,6 +8,8 @@ resampling unit first and then build every replicate in one aggregate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,18 +150,26 @@ def crossfit_residuals(cohort: DataFrame, covariates: tuple[str, ...] = ("income
     design = design.withColumn("fold", F.floor(keyed_uniform(seed, fold_by) * folds).cast("int"))
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in covariates], outputCol="features")
     data = assembler.transform(design).withColumn("t_label", F.col("treatment_active").cast("double")).persist()
+    def fit(k: int, learner: str):
+        train = data.filter(F.col("fold") != k)
+        if learner == "outcome":
+            return GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=trees, maxDepth=depth,
+                                stepSize=step, seed=7 + k).fit(train)
+        return GBTClassifier(featuresCol="features", labelCol="t_label", maxIter=trees, maxDepth=depth,
+                             stepSize=step, seed=11 + k).fit(train)
+
+    # the four fits are independent Spark jobs; submitting them together keeps the cluster busy
+    with ThreadPoolExecutor(max_workers=2 * folds) as pool:
+        futures = {(k, lr): pool.submit(fit, k, lr) for k in range(folds) for lr in ("outcome", "treatment")}
+        fitted = {key: f.result() for key, f in futures.items()}
     parts = []
     for k in range(folds):
-        train, test = data.filter(F.col("fold") != k), data.filter(F.col("fold") == k)
-        g = GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=trees, maxDepth=depth, stepSize=step,
-                         seed=7 + k).fit(train)
-        m = GBTClassifier(featuresCol="features", labelCol="t_label", maxIter=trees, maxDepth=depth, stepSize=step,
-                          seed=11 + k).fit(train)
-        scored = m.transform(g.transform(test).withColumnRenamed("prediction", "y_hat")
-                             .drop("rawPrediction", "probability"))
-        parts.append(scored.select(
-            "account_id", "month", "fold", "treatment_active", "revenue", "y_hat",
-            vector_to_array("probability")[1].alias("t_hat")))
+        test = data.filter(F.col("fold") == k)
+        scored = fitted[(k, "treatment")].transform(
+            fitted[(k, "outcome")].transform(test).withColumnRenamed("prediction", "y_hat")
+            .drop("rawPrediction", "probability"))
+        parts.append(scored.select("account_id", "month", "fold", "treatment_active", "revenue", "y_hat",
+                                   vector_to_array("probability")[1].alias("t_hat")))
     out = parts[0]
     for p_ in parts[1:]:
         out = out.unionByName(p_)

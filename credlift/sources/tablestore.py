@@ -37,7 +37,7 @@ class Written:
     root: str
     version: str
     path: str
-    rows: int
+    rows: int | None
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
@@ -50,7 +50,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
+    rows = None
     entry = spark.createDataFrame([(version, None, rows, note)], MANIFEST_SCHEMA) \
         .withColumn("saved_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{_MANIFEST}")

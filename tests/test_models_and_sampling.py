@@ -201,3 +201,16 @@ def test_bracketed_quantiles_equal_exact(spark):
     for g in range(3):
         want = np.quantile(vals[groups == g], probs)
         assert got[g] == pytest.approx(list(want), abs=1e-9)
+
+
+def test_compare_estimators_recovers_planted_effect(spark, sf001):
+    """Naive is biased upward by confounding; IPW and double ML land near the configured mean effect of 86."""
+    from credlift.plans import effects as plans
+
+    rows = {r["method"]: r for r in plans.compare_estimators(spark, sf001).collect()}
+    assert set(rows) == {"naive", "ipw", "dml"}
+    assert rows["naive"]["ci_lower"] is None and rows["ipw"]["p_value"] is None
+    for m in ("ipw", "dml"):
+        r = rows[m]
+        assert r["ci_lower"] <= r["ate"] <= r["ci_upper"]
+        assert abs(r["ate"] - 86) < abs(rows["naive"]["ate"] - 86)
