@@ -88,14 +88,18 @@ def _band_label(code: Column) -> Column:
 def clean_panel(raw: DataFrame, start_month: int = TREATMENT_START_MONTH) -> DataFrame:
     """One valid row per (account_id, month): the latest valid load wins."""
     valid = validate_panel(raw, start_month).filter(F.col("reason").isNull())
-    coded = valid.withColumn("income_band", _band_code(F.col("income_band")))
-    latest = latest_per_key(coded, PANEL_KEY, "loaded_at", PANEL_COLUMNS)
-    return latest.withColumn("income_band", _band_label(F.col("income_band")))
+    return latest_valid_rows(valid)
 
 
 def latest_valid_rows(rows: DataFrame) -> DataFrame:
-    """Latest row per (account_id, month) of already validated panel rows."""
-    coded = rows.withColumn("income_band", _band_code(F.col("income_band")))
+    """Latest row per (account_id, month) of already validated panel rows.
+
+    Rows are hash-partitioned by account alone: that satisfies this (account, month)
+    de-duplication and every later per-account reduction, so account-level jobs shuffle
+    the panel once instead of twice.  Repeats are rare, so little map-side combining
+    is lost, and no account holds more than a few rows per month.
+    """
+    coded = rows.repartition("account_id").withColumn("income_band", _band_code(F.col("income_band")))
     latest = latest_per_key(coded, PANEL_KEY, "loaded_at", PANEL_COLUMNS)
     return latest.withColumn("income_band", _band_label(F.col("income_band")))
 
