@@ -148,3 +148,26 @@ def did_effect_by_segment(panel: DataFrame, segment_col: str = "income_band",
         F.count(F.when(F.col("arm") == 0, 1)).alias("n_control_accounts"))
     return counts.join(effect, "segment", "left").select(
         "segment", F.col("n_treated_accounts").cast("long"), F.col("n_control_accounts").cast("long"), "ate")
+
+
+def event_study(panel: DataFrame, start_month: int = TREATMENT_START_MONTH) -> DataFrame:
+    """Monthly treated-minus-control gap in mean revenue, relative to the pre-period gap.
+
+    Arms are the accounts' assigned arms.  ``relative_gap`` is the month's gap minus
+    the row-weighted mean gap of the pre-period months; under parallel trends it stays
+    near 0 before the start and jumps to the effect on the treated afterwards.
+    """
+    arms = panel.groupBy("account_id").agg(F.max("treatment_assigned").cast("int").alias("arm"))
+    rows = panel.filter(F.col("revenue").isNotNull()).join(arms, "account_id")
+    monthly = rows.groupBy("month").agg(
+        F.avg(F.when(F.col("arm") == 1, F.col("revenue"))).alias("treated_mean"),
+        F.avg(F.when(F.col("arm") == 0, F.col("revenue"))).alias("control_mean"),
+        F.count(F.when(F.col("arm") == 1, 1)).alias("n_treated"), F.count(F.when(F.col("arm") == 0, 1)).alias("n_control"))
+    gap = F.col("treated_mean") - F.col("control_mean")
+    pre = rows.filter(F.col("month") < start_month).agg(
+        (F.avg(F.when(F.col("arm") == 1, F.col("revenue"))) - F.avg(F.when(F.col("arm") == 0, F.col("revenue"))))
+        .alias("g")).first()["g"]
+    return monthly.select(
+        "month", (F.col("month") - F.lit(start_month)).alias("relative_month"),
+        F.col("n_treated").cast("long"), F.col("n_control").cast("long"), "treated_mean", "control_mean",
+        gap.alias("gap"), (gap - F.lit(pre).cast("double")).alias("relative_gap")).orderBy("month")

@@ -112,9 +112,9 @@ def ipw_bootstrap_ci(weights: DataFrame, replicates: int = 200, level: float = 0
     units = ["account_id", "month"] if cluster is None else [cluster]
     treated = F.col("treatment_active") == 1
     if cluster is None:
+        # cohort rows are unique per (account_id, month), so each row already is one unit
         reduced = weights.select("account_id", "month", F.when(treated, 1).otherwise(0).alias("t"),
                                  (F.col("weight") * F.col("revenue")).alias("wy"), F.col("weight").alias("ww"))
-        reduced = reduced.groupBy("account_id", "month", "t").agg(F.sum("wy").alias("wy"), F.sum("ww").alias("ww"))
     else:
         reduced = weights.groupBy(cluster, F.when(treated, 1).otherwise(0).alias("t")).agg(
             F.sum(F.col("weight") * F.col("revenue")).alias("wy"), F.sum("weight").alias("ww"))

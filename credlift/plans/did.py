@@ -124,3 +124,19 @@ def estimated_policy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     """
     decided = policy_from_estimated_effects(spark, data_dir)
     return policy.policy_by_segment(decided)
+
+
+def did_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly arm gap in revenue against the pre-period gap: the parallel-trends picture."""
+    return ops.event_study(inputs.panel(spark, data_dir))
+
+
+EVENT_STUDY_SQL = f"""WITH {clean_panel_cte()},
+arm AS (SELECT account_id, max(treatment_assigned) AS arm FROM clean GROUP BY account_id),
+r AS (SELECT c.month, c.revenue, arm.arm FROM clean c JOIN arm USING (account_id) WHERE c.revenue IS NOT NULL),
+pre AS (SELECT avg(revenue) FILTER (WHERE arm = 1) - avg(revenue) FILTER (WHERE arm = 0) AS g FROM r WHERE month < 4),
+m AS (SELECT month, avg(revenue) FILTER (WHERE arm = 1) AS treated_mean, avg(revenue) FILTER (WHERE arm = 0) AS control_mean,
+             count(*) FILTER (WHERE arm = 1) AS n_treated, count(*) FILTER (WHERE arm = 0) AS n_control FROM r GROUP BY month)
+SELECT month, month - 4 AS relative_month, n_treated, n_control, treated_mean, control_mean,
+       treated_mean - control_mean AS gap, treated_mean - control_mean - pre.g AS relative_gap
+FROM m, pre ORDER BY month"""

@@ -35,6 +35,7 @@ CASES_2 = [
     ("did_effect", did.did_effect, did.DID_ESTIMATE_SQL),
     ("did_effect_by_segment", did.did_effect_by_segment, did.BAND_DID_SQL),
     ("policy_from_estimated_effects", did.policy_from_estimated_effects, did.ESTIMATED_EFFECT_POLICY_SQL),
+    ("did_event_study", did.did_event_study, did.EVENT_STUDY_SQL),
     ("apply_policy", policy.apply_policy, policy.ACCOUNT_DECISIONS_SQL),
     ("policy_summary", policy.policy_summary, policy.PORTFOLIO_TOTALS_SQL),
     ("policy_by_segment", policy.policy_by_segment, policy.BAND_POLICY_SQL),
