@@ -10,7 +10,7 @@ from credlift.plans import inputs
 from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, clean_panel_cte, nan_sql
 from credlift.session import work_dir
 from credlift.sources import ingest
-from credlift.sources.tablestore import read_latest, write_version
+from credlift.sources.tablestore import current_partitions, read_latest, read_partitions, write_partitions, write_version
 
 # Loads at or after this instant form the correction delivery merged into the panel.
 CORRECTION_CUTOFF = "2026-01-01 00:00:00"
@@ -19,30 +19,35 @@ CORRECTION_CUTOFF = "2026-01-01 00:00:00"
 def write_clean_panel(raw: DataFrame, table_root: str, quarantine_root: str) -> DataFrame:
     """Validate a panel delivery, quarantine bad rows and write the clean panel by month."""
     write_version(ingest.quarantine_panel(raw), quarantine_root, note="panel quarantine")
-    write_version(ingest.clean_panel(raw), table_root, partition_by=["month"], note="clean panel")
-    return read_latest(raw.sparkSession, table_root)
+    write_partitions(ingest.clean_panel(raw), table_root, "month", note="clean panel")
+    return read_partitions(raw.sparkSession, table_root, "month").select(*ingest.PANEL_COLUMNS)
 
 
 def ingest_account_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load panel deliveries, quarantine invalid rows, keep the latest valid load per account-month."""
     root = work_dir(spark, "account_months")
-    table = write_clean_panel(inputs.raw(spark, data_dir, "account_months"), f"{root}/clean", f"{root}/quarantine")
-    return table.select(*ingest.PANEL_COLUMNS)
+    return write_clean_panel(inputs.raw(spark, data_dir, "account_months"), f"{root}/clean", f"{root}/quarantine")
 
 
 def merge_delivery(spark: SparkSession, table_root: str, delivery: DataFrame, quarantine_root: str) -> DataFrame:
-    """Upsert a delivery into the current clean panel; the latest valid load per key wins.
+    """Upsert a delivery into the clean panel; the latest valid load per key wins.
 
-    The merge writes a complete new version and only then moves the table's pointer, so
-    a stop part way through leaves the previous version current, and merging the same
-    delivery again yields the same rows (latest-wins is idempotent).
+    Only the months the delivery touches are read (partition pruning) and rewritten as
+    a new version; the others are carried over by reference.  The new months become
+    current in one manifest append, so a stop part way through leaves the previous
+    table current, and merging the same delivery again yields the same rows.
     """
-    current = read_latest(spark, table_root).select(*ingest.PANEL_COLUMNS)
     write_version(ingest.quarantine_panel(delivery), quarantine_root, note="delivery quarantine")
-    valid = ingest.validate_panel(delivery).filter(F.col("reason").isNull()).select(*ingest.PANEL_COLUMNS)
-    merged = ingest.latest_valid_rows(current.unionByName(valid))
-    write_version(merged, table_root, partition_by=["month"], note="merged delivery")
-    return read_latest(spark, table_root).select(*ingest.PANEL_COLUMNS)
+    valid = ingest.validate_panel(delivery).filter(F.col("reason").isNull()).select(*ingest.PANEL_COLUMNS).persist()
+    months = [str(r[0]) for r in valid.select("month").distinct().collect()]
+    if months:
+        existing = set(current_partitions(spark, table_root))
+        touched = [m for m in months if m in existing]
+        current = (read_partitions(spark, table_root, "month", touched).select(*ingest.PANEL_COLUMNS)
+                   if touched else None)
+        rows = valid if current is None else current.unionByName(valid)
+        write_partitions(ingest.latest_valid_rows(rows), table_root, "month", note="merged delivery")
+    return read_partitions(spark, table_root, "month").select(*ingest.PANEL_COLUMNS)
 
 
 def merge_panel_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

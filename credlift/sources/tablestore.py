@@ -75,3 +75,51 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
         raise FileNotFoundError(f"no committed version under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{root.rstrip('/')}/v={version}")
+
+
+# --------------------------------------------------------------------------- partition-versioned tables
+#
+# A partitioned table keeps a version per partition value: ``<root>/v=<version>/<col>=<value>``.
+# Its manifest maps each partition value to the version holding it, so an upsert that
+# touches a few partitions rewrites only those, and unchanged partitions are carried
+# over by reference.  One manifest append per write is the commit.
+
+PARTITION_MANIFEST_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("partition", T.StringType()),
+    T.StructField("saved_at", T.TimestampType()),
+])
+_PARTS = "_partitions"
+
+
+def write_partitions(df: DataFrame, root: str, partition_col: str, note: str = "") -> str:
+    """Write ``df`` (only the partitions it holds) as a new version and commit them."""
+    spark = df.sparkSession
+    version = new_version()
+    path = f"{root.rstrip('/')}/v={version}"
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    values = [str(r[0]) for r in spark.read.parquet(path).select(partition_col).distinct().collect()]
+    entries = spark.createDataFrame([(version, v, None) for v in values], PARTITION_MANIFEST_SCHEMA) \
+        .withColumn("saved_at", F.current_timestamp())
+    entries.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{_PARTS}")
+    return version
+
+
+def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Partition value -> version currently holding it."""
+    try:
+        m = spark.read.schema(PARTITION_MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{_PARTS}")
+    except Exception:
+        return {}
+    return {r["partition"]: r["v"] for r in m.groupBy("partition").agg(F.max("version").alias("v")).collect()}
+
+
+def read_partitions(spark: SparkSession, root: str, partition_col: str, values: list[str] | None = None) -> DataFrame:
+    """The current rows of the table, or of the listed partition values only."""
+    current = current_partitions(spark, root)
+    if values is not None:
+        current = {k: v for k, v in current.items() if k in set(values)}
+    if not current:
+        raise FileNotFoundError(f"no committed partitions under {root}")
+    paths = [f"{root.rstrip('/')}/v={ver}/{partition_col}={val}" for val, ver in sorted(current.items())]
+    return spark.read.option("basePath", root.rstrip("/")).parquet(*paths).drop("v")

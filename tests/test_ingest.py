@@ -89,3 +89,22 @@ def test_versioned_store_keeps_old_versions(spark):
     assert read_latest(spark, root).count() == 5
     assert spark.read.parquet(first.path).count() == 3
     assert manifest(spark, root).count() == 2
+
+
+def test_merge_rewrites_only_touched_months(spark, sf001):
+    from credlift.sources.tablestore import current_partitions
+
+    raw = inputs.raw(spark, sf001, "account_months")
+    root = tempfile.mkdtemp(prefix="credlift-merge1-")
+    plans.write_clean_panel(raw, f"{root}/clean", f"{root}/q")
+    before = current_partitions(spark, f"{root}/clean")
+    # a correction of month 5 rows, loaded later with revised revenue, made up for the test
+    late = (raw.filter(F.col("month") == 5).limit(20)
+            .withColumn("loaded_at", F.to_timestamp(F.lit("2026-02-01 00:00:00")))
+            .withColumn("revenue", F.lit(123.0)))
+    merged = plans.merge_delivery(spark, f"{root}/clean", late, f"{root}/q")
+    after = current_partitions(spark, f"{root}/clean")
+    assert {k for k in after if after[k] != before[k]} == {"5"}
+    fixed = merged.join(late.select("account_id", "month"), ["account_id", "month"])
+    valid = ingest.validate_panel(late).filter(F.col("reason").isNull()).count()
+    assert fixed.filter(F.col("revenue") == 123.0).count() == valid
