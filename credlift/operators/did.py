@@ -102,7 +102,7 @@ def did_placebo(panel: DataFrame, start_month: int = TREATMENT_START_MONTH, lead
     """DiD on pre-period rows with a false start ``lead`` months early, and its resampled p-value.
 
     ``p_value`` is the share of replicates at least as large in absolute value as the
-    estimate (uncentred, the convention of the original analysis; it rarely rejects);
+    estimate (uncentred; it stays near or above 0.5 and rarely rejects);
     ``p_value_centered`` uses |replicate - estimate| >= |estimate|, a proper bootstrap
     test of a zero placebo effect.  With a false start below month 1 the test is
     untestable and both p-values are NULL.

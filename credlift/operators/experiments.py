@@ -116,16 +116,20 @@ def experiment_moments(obs: DataFrame) -> DataFrame:
 
 
 def sprt_columns(n_t: Column, m_t: Column, m_c: Column, n_c: Column, mde_rel: Column, alpha: Column,
-                 beta: Column, sigma_share: float = SPRT_SIGMA_SHARE) -> dict[str, Column]:
+                 beta: Column, sigma_share: float = SPRT_SIGMA_SHARE, two_sample: bool = False) -> dict[str, Column]:
     """log LR, bounds and decision of the SPRT with delta = mde_rel*mean_c, sigma = share*mean_c.
 
-    The log likelihood ratio is ``n_t (delta (mean_t - mean_c) - delta^2/2) / sigma^2``, 0
-    when an arm is empty or sigma is 0.  Comparisons are made in log space.
+    The log likelihood ratio is ``n (delta (mean_t - mean_c) - delta^2/2) / sigma^2``, 0
+    when an arm is empty or sigma is 0, with ``n = n_t``: the control mean is treated as
+    known.  That overstates the evidence (with equal arms the ratio is twice the
+    two-sample one, and the error rates exceed alpha); ``two_sample=True`` uses the
+    effective size ``n_t n_c / (n_t + n_c)`` instead.  Comparisons are made in log space.
     """
     delta = mde_rel * m_c
     sigma = F.lit(sigma_share) * m_c
     usable = (n_t > 0) & (n_c > 0) & sigma.isNotNull() & (sigma != 0)
-    llr = F.when(usable, n_t * (delta * (m_t - m_c) - delta * delta / 2) / (sigma * sigma)).otherwise(F.lit(0.0))
+    n = (n_t * n_c / (n_t + n_c)) if two_sample else n_t
+    llr = F.when(usable, n * (delta * (m_t - m_c) - delta * delta / 2) / (sigma * sigma)).otherwise(F.lit(0.0))
     upper = (F.lit(1.0) - beta) / alpha
     lower = beta / (F.lit(1.0) - alpha)
     return {"log_lr": llr, "upper_bound": upper, "lower_bound": lower}
@@ -136,13 +140,14 @@ def decide(llr: Column, upper: Column, lower: Column) -> Column:
             .otherwise("continue"))
 
 
-def sprt_from_sums(sums: DataFrame, experiments: DataFrame) -> DataFrame:
+def sprt_from_sums(sums: DataFrame, experiments: DataFrame, two_sample: bool = False) -> DataFrame:
     """SPRT per experiment from counts and outcome sums per arm (``n_t, s_t, n_c, s_c``)."""
     cat = checked_broadcast(experiments.select("experiment_id", "mde_rel", "alpha", "beta"))
     df = sums.join(cat, "experiment_id")
     m_t = F.try_divide(F.col("s_t"), F.col("n_t"))
     m_c = F.try_divide(F.col("s_c"), F.col("n_c"))
-    cols = sprt_columns(F.col("n_t"), m_t, m_c, F.col("n_c"), F.col("mde_rel"), F.col("alpha"), F.col("beta"))
+    cols = sprt_columns(F.col("n_t"), m_t, m_c, F.col("n_c"), F.col("mde_rel"), F.col("alpha"), F.col("beta"),
+                        two_sample=two_sample)
     return df.select(
         "experiment_id", F.col("n_t").cast("long").alias("n_treatment"), F.col("n_c").cast("long").alias("n_control"),
         m_t.alias("mean_treatment"), m_c.alias("mean_control"), cols["log_lr"].alias("log_lr"),
@@ -158,13 +163,13 @@ def arm_sums(obs: DataFrame) -> DataFrame:
         F.count(F.when(c, 1)).alias("n_c"), F.sum(F.when(c, F.col("outcome"))).alias("s_c"))
 
 
-def sprt_decision(obs: DataFrame, experiments: DataFrame) -> DataFrame:
+def sprt_decision(obs: DataFrame, experiments: DataFrame, two_sample: bool = False) -> DataFrame:
     """The SPRT of every experiment over all its clean observations."""
-    return sprt_from_sums(arm_sums(obs), experiments)
+    return sprt_from_sums(arm_sums(obs), experiments, two_sample)
 
 
 def sprt_trajectory(obs: DataFrame, experiments: DataFrame, step: int = LOOK_STEP,
-                    max_per_arm: int = MAX_PER_ARM, clip: float = LLR_CLIP) -> DataFrame:
+                    max_per_arm: int = MAX_PER_ARM, clip: float = LLR_CLIP, two_sample: bool = False) -> DataFrame:
     """Replay logged observations as SPRT looks after every ``step`` per arm.
 
     Look k uses each arm's first ``k*step`` observations by (observed_at, obs_id); it
@@ -193,12 +198,13 @@ def sprt_trajectory(obs: DataFrame, experiments: DataFrame, step: int = LOOK_STE
     cat = checked_broadcast(experiments.select("experiment_id", "mde_rel", "alpha", "beta"))
     looks = looks.join(cat, "experiment_id")
     n = (F.col("look") * step).cast("double")
+    n_eff = n / 2 if two_sample else n
     m_c = F.col("full_mean_c")
     delta = F.col("mde_rel") * m_c
     sigma = F.lit(SPRT_SIGMA_SHARE) * m_c
     mt, mc = F.col("s_t") / n, F.col("s_c") / n
     usable = sigma.isNotNull() & (sigma != 0)
-    llr = F.when(usable, n * (delta * (mt - mc) - delta * delta / 2) / (sigma * sigma)).otherwise(F.lit(0.0))
+    llr = F.when(usable, n_eff * (delta * (mt - mc) - delta * delta / 2) / (sigma * sigma)).otherwise(F.lit(0.0))
     llr = F.least(F.greatest(llr, F.lit(-clip)), F.lit(clip))
     upper = (F.lit(1.0) - F.col("beta")) / F.col("alpha")
     lower = F.col("beta") / (F.lit(1.0) - F.col("alpha"))

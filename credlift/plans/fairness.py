@@ -81,8 +81,9 @@ def risk_scores_of(panel: DataFrame, test_share: float = 0.3) -> DataFrame:
     """Fit a logistic default model on a stratified 70% split of snapshot accounts; score all.
 
     Missing features are filled with 0; features are standardized with the training
-    split's mean and population sd; the fit uses C = 1.  AUC and calibration of the
-    original analysis include training rows, so the ``split`` column is kept.
+    split's mean and population sd; the fit uses C = 1.  Every account is scored, training
+    rows included, and the ``split`` column says which part each row was in, so held-out
+    metrics can be taken from the test rows.
     """
     snap = panel_ops.unit_snapshot(panel).fillna(0.0, subset=["income", "credit_score"])
     split = panel_ops.stratified_split(snap.select("account_id", "ever_default"), test_share=test_share)

@@ -41,13 +41,15 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, query_name: str |
     run_to_end(writer)
 
 
-def upsert_versions(table_root: str, key: list[str], project: Callable[[DataFrame], DataFrame] | None = None):
+def upsert_versions(table_root: str, key: list[str], project: Callable[[DataFrame], DataFrame] | None = None,
+                    keep_current=None):
     """A ``foreachBatch`` function that merges each batch's updated rows into a versioned table.
 
     Update mode hands over the full current aggregate of every key touched by the
     batch; those rows replace the keys' previous rows and the merged table is written
     as a new version.  Replaying a batch after a failure writes the same content again,
-    so the sink is idempotent.
+    so the sink is idempotent.  ``keep_current`` (a column predicate) marks current rows
+    that updates may not replace, such as a final decision.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -57,6 +59,8 @@ def upsert_versions(table_root: str, key: list[str], project: Callable[[DataFram
             merged = updates
         else:
             current = read_latest(spark, table_root, updates.schema)
+            if keep_current is not None:
+                updates = updates.join(current.filter(keep_current).select(*key), key, "left_anti")
             merged = current.join(updates.select(*key), key, "left_anti").unionByName(updates)
         write_version(merged.coalesce(1), table_root, note=f"batch {batch_id}")
 

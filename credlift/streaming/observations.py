@@ -43,19 +43,22 @@ def ingest_observations(spark: SparkSession, source: str, experiments: DataFrame
 
 
 def sprt_stream(spark: SparkSession, source: str, experiments: DataFrame, out_root: str,
-                max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, glob: str | None = None, latch: bool = False,
+                two_sample: bool = False) -> DataFrame:
     """Keep every experiment's SPRT current: counts and sums per arm as streaming state.
 
     After each batch the decision of every experiment the batch touched is recomputed
-    from its running totals and merged into a versioned decision table.  There is no
-    latching: a later batch can move an experiment back between the bounds.
+    from its running totals and merged into a versioned decision table.  By default a
+    later batch can move an experiment back between the bounds; with ``latch`` a stop,
+    once recorded, is final.
     """
     clean = validated_stream(spark, source, experiments, max_files_per_trigger, glob) \
         .filter(F.col("reason").isNull())
     sums = exp_ops.arm_sums(clean)
     cat = exp_ops.checked_broadcast(experiments.select("experiment_id", "mde_rel", "alpha", "beta"))
     sink = upsert_versions(f"{out_root}/decisions", ["experiment_id"],
-                           project=lambda batch: exp_ops.sprt_from_sums(batch, cat))
+                           project=lambda batch: exp_ops.sprt_from_sums(batch, cat, two_sample),
+                           keep_current=(F.col("decision") != "continue") if latch else None)
     writer = (sums.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", f"{out_root}/_checkpoints/sprt"))
     run_to_end(writer)

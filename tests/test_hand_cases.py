@@ -219,3 +219,11 @@ def test_power_matches_textbook_value():
     assert t_ppf(0.975, 10) == pytest.approx(2.228139, abs=1e-6)
     assert upper_tail_power(0.25, 252, 0.05) == pytest.approx(0.80, abs=0.005)
     assert math.isfinite(upper_tail_power(1.0, 10, 0.05))
+
+
+def test_two_sample_sprt_halves_equal_arms(spark):
+    obs = spark.createDataFrame([(1, "treatment", 110.0), (1, "treatment", 120.0), (1, "control", 100.0),
+                                 (1, "control", 100.0)], "experiment_id long, arm string, outcome double")
+    cat = spark.createDataFrame([(1, 0.05, 0.05, 0.2)], "experiment_id long, mde_rel double, alpha double, beta double")
+    out = experiments.sprt_decision(obs, cat, two_sample=True).first()
+    assert out["log_lr"] == pytest.approx(0.3125 / 2)

@@ -97,3 +97,16 @@ def test_decision_stream_equals_batch(spark, sf001):
     cols = ["request_id", "account_id", "income_band", "cate", "expected_niv", "recommended_treatment"]
     assert got.count() == batch.count()
     assert got.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+
+
+def test_latched_stream_keeps_a_stop(spark, sf001, obs_files):
+    folder, _ = obs_files
+    exps = inputs.experiments(spark, sf001)
+    out = tempfile.mkdtemp(prefix="credlift-latch-")
+    latched = {r["experiment_id"]: r["decision"] for r in
+               observations.sprt_stream(spark, folder, exps, out, max_files_per_trigger=1, latch=True).collect()}
+    free = {r["experiment_id"]: r["decision"] for r in
+            exp_ops.sprt_decision(inputs.observations(spark, sf001), exps).collect()}
+    assert latched.keys() == free.keys()
+    # a latched experiment may only differ from the final free-running one by having stopped earlier
+    assert all(latched[k] == free[k] or latched[k] != "continue" for k in free)
