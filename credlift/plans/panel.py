@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credlift.functions.time import utc_instant
 from credlift.operators import panel as ops
 from credlift.plans import inputs
 from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, clean_panel_cte, nan_sql
@@ -53,7 +54,7 @@ def merge_delivery(spark: SparkSession, table_root: str, delivery: DataFrame, qu
 def merge_panel_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel from loads before the cut-off, then merge the later loads into it."""
     raw = inputs.raw(spark, data_dir, "account_months")
-    cutoff = F.to_timestamp(F.lit(CORRECTION_CUTOFF))
+    cutoff = utc_instant(CORRECTION_CUTOFF)
     root = work_dir(spark, "panel_merge")
     write_clean_panel(raw.filter(F.col("loaded_at") < cutoff), f"{root}/clean", f"{root}/quarantine")
     return merge_delivery(spark, f"{root}/clean", raw.filter(F.col("loaded_at") >= cutoff), f"{root}/quarantine")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credlift.functions.time import utc_instant
 from credlift.operators import drift as drift_ops
 from credlift.operators import experiments as exp_ops
 from credlift.sources import ingest
@@ -72,8 +73,8 @@ BASELINE_END = "2025-03-08 00:00:00"
 
 def baseline_bins(observations: DataFrame, start: str = BASELINE_START, end: str = BASELINE_END) -> DataFrame:
     """Ten-bin histogram of the baseline week's outcomes (cleaned observations, batch)."""
-    week = observations.filter((F.col("observed_at") >= F.to_timestamp(F.lit(start)))
-                               & (F.col("observed_at") < F.to_timestamp(F.lit(end))))
+    week = observations.filter((F.col("observed_at") >= utc_instant(start))
+                               & (F.col("observed_at") < utc_instant(end)))
     return drift_ops.baseline_histogram(week.select("outcome"), ["outcome"])
 
 
@@ -92,7 +93,7 @@ def drift_stream(spark: SparkSession, source: str, experiments: DataFrame, basel
     top = hist.agg(F.max("bin_hi")).first()[0]
     edge_arr = F.array(*[F.lit(float(e)) for e in edges + [top]])
     clean = validated_stream(spark, source, experiments, max_files_per_trigger, glob) \
-        .filter(F.col("reason").isNull() & (F.col("observed_at") >= F.to_timestamp(F.lit(windows_from))))
+        .filter(F.col("reason").isNull() & (F.col("observed_at") >= utc_instant(windows_from)))
     binned = clean.withColumn("bin", drift_ops.assign_bin(F.col("outcome"), edge_arr))
     counts = (binned.groupBy(F.window("observed_at", "1 day").alias("w"), "bin")
               .agg(F.count(F.lit(1)).alias("count"))

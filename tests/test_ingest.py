@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from credlift.functions.time import utc_instant
+
 from credlift.functions.text import fold_labels, fold_text
 from credlift.plans import inputs
 from credlift.plans import panel as plans
@@ -15,7 +17,7 @@ from credlift.sources.tablestore import read_latest
 
 def test_merge_is_idempotent_and_equals_full_ingest(spark, sf001):
     raw = inputs.raw(spark, sf001, "account_months")
-    cutoff = F.to_timestamp(F.lit(plans.CORRECTION_CUTOFF))
+    cutoff = utc_instant(plans.CORRECTION_CUTOFF)
     root = tempfile.mkdtemp(prefix="credlift-merge-")
     plans.write_clean_panel(raw.filter(F.col("loaded_at") < cutoff), f"{root}/clean", f"{root}/q")
     delivery = raw.filter(F.col("loaded_at") >= cutoff)
@@ -100,7 +102,7 @@ def test_merge_rewrites_only_touched_months(spark, sf001):
     before = current_partitions(spark, f"{root}/clean")
     # a correction of month 5 rows, loaded later with revised revenue, made up for the test
     late = (raw.filter(F.col("month") == 5).limit(20)
-            .withColumn("loaded_at", F.to_timestamp(F.lit("2026-02-01 00:00:00")))
+            .withColumn("loaded_at", utc_instant("2026-02-01 00:00:00"))
             .withColumn("revenue", F.lit(123.0)))
     merged = plans.merge_delivery(spark, f"{root}/clean", late, f"{root}/q")
     after = current_partitions(spark, f"{root}/clean")

@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from credlift.functions.time import utc_instant
+
 from credlift.operators import experiments as exp_ops
 from credlift.plans import inputs
 from credlift.plans import policy as policy_plans
@@ -78,7 +80,7 @@ def test_drift_stream_counts_every_day(spark, sf001, obs_files):
     base = observations.baseline_bins(clean)
     got = observations.drift_stream(spark, folder, exps, base, tempfile.mkdtemp(prefix="credlift-drift-"),
                                     max_files_per_trigger=1)
-    days = (clean.filter(F.col("observed_at") >= F.to_timestamp(F.lit(observations.BASELINE_END)))
+    days = (clean.filter(F.col("observed_at") >= utc_instant(observations.BASELINE_END))
             .groupBy(F.window("observed_at", "1 day").start.alias("d")).count())
     want = {r["d"]: r["count"] for r in days.collect()}
     have = {r["window_start"]: r["n"] for r in got.collect()}
