@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from warnings import warn
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -188,11 +189,12 @@ def fit_cox(df: DataFrame, covariates: list[str], duration: str = "duration", ev
     n, n_events = int(stats["n"]), int(stats["e"])
     if n == 0 or n_events == 0:
         raise NoDataError("no rows or no events")
-    warnings = []
+    notes: list[str] = []
     if n_events < min_events:
         msg = f"only {n_events} events; the fit may be unstable"
         log.warning(msg)
-        warnings.append(msg)
+        warn(msg, RuntimeWarning, stacklevel=2)
+        notes.append(msg)
     means = [float(stats[f"m{j}"]) for j in range(p)]
     sds = [float(stats[f"s{j}"] or 0.0) for j in range(p)]
     if any(s <= 0 or not math.isfinite(s) for s in sds):
@@ -216,5 +218,5 @@ def fit_cox(df: DataFrame, covariates: list[str], duration: str = "duration", ev
             cov = np.linalg.inv(info)
             se_std = np.sqrt(np.diag(cov))
             return CoxModel(list(covariates), [float(b / s) for b, s in zip(beta, sds)],
-                            [float(e / s) for e, s in zip(se_std, sds)], means, sds, n, n_events, it, warnings)
+                            [float(e / s) for e, s in zip(se_std, sds)], means, sds, n, n_events, it, notes)
     raise FitError("Cox fit did not converge")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from credlift.session import work_dir
 from credlift.sources import ingest
 from credlift.sources.tablestore import current_partitions, read_latest, read_partitions, write_partitions, write_version
 
+log = logging.getLogger(__name__)
+
 # Loads at or after this instant form the correction delivery merged into the panel.
 CORRECTION_CUTOFF = "2026-01-01 00:00:00"
 
@@ -128,8 +132,18 @@ def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_effect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Configured standard-offer effect per account; fails on an unmapped band."""
-    return ops.segment_effect_lookup(inputs.accounts(spark, data_dir), inputs.standard_offer(spark, data_dir))
+    """Configured standard-offer effect per account; fails on an unmapped band.
+
+    The population average effect (mean attached effect) is logged and written as a
+    one-row side table next to the run's other outputs.
+    """
+    lookup = ops.segment_effect_lookup(inputs.accounts(spark, data_dir), inputs.standard_offer(spark, data_dir))
+    lookup = lookup.persist()
+    effect = ops.population_effect(lookup)
+    log.info("population average effect: %s", effect)
+    side = spark.createDataFrame([(effect,)], "population_effect double")
+    write_version(side, work_dir(spark, "segment_effects") + "/population_effect", note="population average effect")
+    return lookup
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

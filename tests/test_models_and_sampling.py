@@ -214,3 +214,12 @@ def test_compare_estimators_recovers_planted_effect(spark, sf001):
         r = rows[m]
         assert r["ci_lower"] <= r["ate"] <= r["ci_upper"]
         assert abs(r["ate"] - 86) < abs(rows["naive"]["ate"] - 86)
+
+
+def test_cox_warns_with_few_events(spark):
+    rows = [(i % 2, float(i), float(600 + i), float(1 + i % 5), 1 if i < 5 else 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "treatment_assigned int, income double, credit_score double, duration double, "
+                                     "event_observed int")
+    with pytest.warns(RuntimeWarning, match="events"):
+        m = models.fit_cox(df, ["treatment_assigned", "income", "credit_score"])
+    assert m.n_events == 5 and m.warnings
