@@ -23,8 +23,3 @@ def clip(col: Column, lower: float | None = None, upper: float | None = None) ->
     if upper is not None:
         out = F.least(out, F.lit(float(upper)))
     return F.when(col.isNotNull(), out)
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that gives NULL for a zero or NULL denominator instead of raising."""
-    return F.try_divide(num, den)

@@ -110,9 +110,10 @@ def randomize_assignment(units: DataFrame, experiments: DataFrame, seed: str = "
 
 # --------------------------------------------------------------------------- observations
 
-def experiment_moments(obs: DataFrame) -> DataFrame:
-    """Per experiment: count, mean and sample variance of the outcome in each arm."""
-    return arm_moments(obs, "arm", "outcome", by=["experiment_id"], treated="treatment", control="control")
+def experiment_moments(obs: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per experiment (and ``by`` groups): count, mean and sample variance of the outcome per arm."""
+    return arm_moments(obs, "arm", "outcome", by=["experiment_id", *(by or [])], treated="treatment",
+                       control="control")
 
 
 def sprt_columns(n_t: Column, m_t: Column, m_c: Column, n_c: Column, mde_rel: Column, alpha: Column,
@@ -216,9 +217,14 @@ def sprt_trajectory(obs: DataFrame, experiments: DataFrame, step: int = LOOK_STE
     return out.select("experiment_id", "look", "n_per_arm", "log_lr", F.exp("log_lr").alias("lr"), "decision")
 
 
-def experiment_readout(obs: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Fixed-horizon readout: arm sizes and means, lift, pooled t-test and planned size reached."""
-    m = experiment_moments(obs)
+def experiment_readout(obs: DataFrame, experiments: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Fixed-horizon readout: arm sizes and means, lift, pooled t-test and planned size reached.
+
+    With ``by`` the readout is made within each group (an income band, say) of every
+    experiment, against the experiment's own error rates and minimum effect.
+    """
+    by = by or []
+    m = experiment_moments(obs, by)
     cat = checked_broadcast(experiments.select("experiment_id", "mde_rel", "alpha", "beta"))
     df = m.join(cat, "experiment_id")
     t, p = pooled_t(F.col("n1"), F.col("m1"), F.col("v1"), F.col("n0"), F.col("m0"), F.col("v0"))
@@ -226,7 +232,8 @@ def experiment_readout(obs: DataFrame, experiments: DataFrame) -> DataFrame:
     d = F.try_divide(F.col("mde_rel") * F.col("m0"), sd_c)
     need = required_per_arm(d, F.col("alpha"), F.col("beta"))
     return df.select(
-        "experiment_id", F.col("n1").cast("long").alias("n_treatment"), F.col("n0").cast("long").alias("n_control"),
+        "experiment_id", *by, F.col("n1").cast("long").alias("n_treatment"),
+        F.col("n0").cast("long").alias("n_control"),
         F.col("m1").alias("mean_treatment"), F.col("m0").alias("mean_control"),
         (F.col("m1") - F.col("m0")).alias("lift"),
         F.when(F.col("m0") != 0, (F.col("m1") - F.col("m0")) / F.col("m0")).alias("lift_rel"),

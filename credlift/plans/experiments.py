@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from credlift.operators import experiments as ops
 from credlift.functions.distributions import z_value
 from credlift.plans import inputs
 from credlift.plans.sql_common import CLEAN_OBSERVATIONS_CTE, clean_panel_cte
+from credlift.sources.dims import checked_broadcast
 
 
 def control_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,19 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.experiment_readout(inputs.observations(spark, data_dir), inputs.experiments(spark, data_dir))
 
 
+def experiment_readout_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's readout within each income band of its accounts ('unknown' without one).
+
+    Observations join the cleaned accounts on account id (a broadcast while the account
+    table is within the size limit, a shuffle join beyond it).
+    """
+    bands = inputs.accounts(spark, data_dir).select(
+        "account_id", F.coalesce("income_band", F.lit("unknown")).alias("segment"))
+    obs = inputs.observations(spark, data_dir).join(checked_broadcast(bands), "account_id", "left") \
+        .withColumn("segment", F.coalesce("segment", F.lit("unknown")))
+    return ops.experiment_readout(obs, inputs.experiments(spark, data_dir), by=["segment"])
+
+
 def experiment_design_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.experiment_design_report(inputs.observations(spark, data_dir), inputs.experiments(spark, data_dir))
 

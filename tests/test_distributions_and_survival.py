@@ -92,3 +92,11 @@ def test_design_report_sizes(spark, sf001):
             z = 1.959963984540054 + 0.8416212335729143
             assert r["n_per_arm"] == max(10, math.ceil(2 * z * z / (d * d)))
             assert r["n_total"] == 2 * r["n_per_arm"]
+
+
+def test_readout_by_segment_adds_up(spark, sf001):
+    whole = {r["experiment_id"]: r for r in exp_plans.experiment_readout(spark, sf001).collect()}
+    parts = exp_plans.experiment_readout_by_segment(spark, sf001).groupBy("experiment_id").agg(
+        F.sum("n_treatment").alias("t"), F.sum("n_control").alias("c")).collect()
+    for r in parts:
+        assert (r["t"], r["c"]) == (whole[r["experiment_id"]]["n_treatment"], whole[r["experiment_id"]]["n_control"])
