@@ -126,13 +126,14 @@ def _per_duration_sums(df: DataFrame, covs: list[str], beta_std: np.ndarray, mea
     return df.groupBy(duration).agg(*aggs).orderBy(duration).collect()
 
 
-def _efron_terms(rows, p: int, beta_std: np.ndarray, n: int, penalizer: float):
-    """Penalized Efron log-likelihood, gradient and information from per-duration sums.
+# Largest number of events whose Efron tie sum is evaluated on the driver; above it the
+# sum runs as a Spark aggregate over generated (duration, tie index) rows.
+DRIVER_EFRON_LIMIT = 5_000_000
+_CHUNK = 1 << 16
 
-    Risk-set sums are reverse running sums over durations.  The sum over the d tied
-    events of a duration is evaluated in vectorized chunks, so it costs O(events) with
-    bounded memory.
-    """
+
+def _risk_sets(rows, p: int):
+    """Per-duration sums and their reverse running sums (risk sets), as NumPy arrays."""
     k = len(rows)
     A0 = np.array([r["a0"] or 0.0 for r in rows])
     A1 = np.array([[r[f"a1_{j}"] or 0.0 for j in range(p)] for r in rows]).reshape(k, p)
@@ -150,26 +151,67 @@ def _efron_terms(rows, p: int, beta_std: np.ndarray, n: int, penalizer: float):
     S0 = np.cumsum(A0[::-1])[::-1]
     S1 = np.cumsum(A1[::-1], axis=0)[::-1]
     S2 = np.cumsum(A2[::-1], axis=0)[::-1]
-    loglik = float((X.sum(axis=0) * beta_std).sum())
-    grad = X.sum(axis=0).copy()
-    info = np.zeros((p, p))
-    chunk = 1 << 16
-    for i in range(k):
-        if d[i] == 0:
-            continue
-        for start in range(0, d[i], chunk):
-            f = np.arange(start, min(d[i], start + chunk), dtype=float) / d[i]
+    return S0, S1, S2, D0, D1, D2, X, d
+
+
+def _tie_sums_local(S0, S1, S2, D0, D1, D2, d, p):
+    """Sum over tied events l = 0..d-1 of log phi_l, m_l and the information terms."""
+    log_phi, m_sum, info = 0.0, np.zeros(p), np.zeros((p, p))
+    for i in range(len(d)):
+        for start in range(0, d[i], _CHUNK):
+            f = np.arange(start, min(d[i], start + _CHUNK), dtype=float) / d[i]
             phi = S0[i] - f * D0[i]
-            num1 = S1[i][None, :] - f[:, None] * D1[i][None, :]
-            m = num1 / phi[:, None]
+            m = (S1[i][None, :] - f[:, None] * D1[i][None, :]) / phi[:, None]
             num2 = S2[i][None, :, :] - f[:, None, None] * D2[i][None, :, :]
-            loglik -= float(np.log(phi).sum())
-            grad -= m.sum(axis=0)
+            log_phi += float(np.log(phi).sum())
+            m_sum += m.sum(axis=0)
             info += (num2 / phi[:, None, None]).sum(axis=0) - np.einsum("lj,lk->jk", m, m)
+    return log_phi, m_sum, info
+
+
+def _tie_sums_spark(spark, S0, S1, S2, D0, D1, D2, d, p):
+    """The same sums as :func:`_tie_sums_local`, as one Spark aggregate.
+
+    Each duration with events becomes a row carrying its risk-set sums; chunks of tie
+    indices are generated, spread over the cluster, expanded to one row per tied
+    event and summed.  Only p + p^2 + 1 numbers return to the driver.
+    """
+    rows = [(int(d[i]), float(S0[i]), [float(v) for v in S1[i]], [float(v) for v in S2[i].ravel()],
+             float(D0[i]), [float(v) for v in D1[i]], [float(v) for v in D2[i].ravel()])
+            for i in range(len(d)) if d[i] > 0]
+    schema = "d long, s0 double, s1 array<double>, s2 array<double>, d0 double, d1 array<double>, d2 array<double>"
+    df = spark.createDataFrame(rows, schema)
+    chunks = df.select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("d") / _CHUNK).cast("long") - 1)).alias("c"))
+    n_parts = max(spark.sparkContext.defaultParallelism, 1)
+    ties = chunks.repartition(n_parts).select(
+        "*", F.explode(F.sequence(F.col("c") * _CHUNK, F.least((F.col("c") + 1) * _CHUNK, F.col("d")) - 1)).alias("l"))
+    f = F.col("l") / F.col("d")
+    phi = F.col("s0") - f * F.col("d0")
+    m = [(F.col("s1")[j] - f * F.col("d1")[j]) / phi for j in range(p)]
+    aggs = [F.sum(F.log(phi)).alias("lp")] + [F.sum(m[j]).alias(f"m{j}") for j in range(p)]
+    aggs += [F.sum((F.col("s2")[j * p + k] - f * F.col("d2")[j * p + k]) / phi - m[j] * m[k]).alias(f"i{j}_{k}")
+             for j in range(p) for k in range(p)]
+    r = ties.agg(*aggs).first()
+    info = np.array([[r[f"i{j}_{k}"] for k in range(p)] for j in range(p)], dtype=float)
+    return float(r["lp"]), np.array([r[f"m{j}"] for j in range(p)], dtype=float), info
+
+
+def _efron_terms(rows, p: int, beta_std: np.ndarray, n: int, penalizer: float, spark=None):
+    """Penalized Efron log-likelihood, gradient and information from per-duration sums.
+
+    Risk-set sums are reverse running sums over the (few) distinct durations.  The sum
+    over each duration's tied events is evaluated on the driver up to
+    ``DRIVER_EFRON_LIMIT`` events and by a Spark aggregate beyond it.
+    """
+    S0, S1, S2, D0, D1, D2, X, d = _risk_sets(rows, p)
+    if spark is not None and int(d.sum()) > DRIVER_EFRON_LIMIT:
+        log_phi, m_sum, tie_info = _tie_sums_spark(spark, S0, S1, S2, D0, D1, D2, d, p)
+    else:
+        log_phi, m_sum, tie_info = _tie_sums_local(S0, S1, S2, D0, D1, D2, d, p)
     lam = n * penalizer
-    loglik -= 0.5 * lam * float((beta_std ** 2).sum())
-    grad -= lam * beta_std
-    info += lam * np.eye(p)
+    loglik = float((X.sum(axis=0) * beta_std).sum()) - log_phi - 0.5 * lam * float((beta_std ** 2).sum())
+    grad = X.sum(axis=0) - m_sum - lam * beta_std
+    info = tie_info + lam * np.eye(p)
     return loglik, grad, info
 
 
@@ -201,14 +243,15 @@ def fit_cox(df: DataFrame, covariates: list[str], duration: str = "duration", ev
         raise FitError("a covariate is constant")
     beta = np.zeros(p)
     rows = _per_duration_sums(df, covariates, beta, means, sds, duration, event)
-    ll, grad, info = _efron_terms(rows, p, beta, n, penalizer)
+    spark = df.sparkSession
+    ll, grad, info = _efron_terms(rows, p, beta, n, penalizer, spark)
     for it in range(1, max_iter + 1):
         step = np.linalg.solve(info, grad)
         t = 1.0
         while True:
             cand = beta + t * step
             rows_c = _per_duration_sums(df, covariates, cand, means, sds, duration, event)
-            ll_c, grad_c, info_c = _efron_terms(rows_c, p, cand, n, penalizer)
+            ll_c, grad_c, info_c = _efron_terms(rows_c, p, cand, n, penalizer, spark)
             if ll_c >= ll - 1e-12 or t < 1e-4:
                 break
             t *= 0.5
