@@ -204,3 +204,55 @@ def score_drift(reference: DataFrame, current: DataFrame, score_col: str = "scor
     return row.select(F.col("n_reference").cast("long"), F.col("n_current").cast("long"), "psi",
                       drift.alias("drift"), F.when(drift, "warning").otherwise("ok").alias("status"),
                       "reference_mean", F.lit(cm).cast("double").alias("current_mean"), "out_of_range_share")
+
+
+def drift_check_by(baseline: DataFrame, current: DataFrame, by: list[str], features: list[str] | None = None,
+                   threshold: float = PSI_ALERT, n_bins: int = N_BINS, floor: float = SHARE_FLOOR) -> DataFrame:
+    """:func:`drift_check` within each group of ``by`` (an income band, say).
+
+    Each (group, feature) gets its own baseline edges, so a shift confined to one group
+    is not diluted by the others.  Groups and features are reduced to one row each
+    before any join, so the edge table is as small as (groups x features).
+    """
+    features = features or [f for f in numeric_features(baseline) if f in numeric_features(current) and f not in by]
+    keys = [*by, "feature"]
+
+    def long_of(df: DataFrame) -> DataFrame:
+        present = F.lit(True)
+        for b in by:
+            present = present & F.col(b).isNotNull()
+        wide = df.filter(present).select(*by, *[F.col(c).cast("double").alias(c) for c in features])
+        return wide.unpivot(by, features, "feature", "value").filter(F.col("value").isNotNull())
+
+    base, cur = long_of(baseline), long_of(current)
+    prof = base.groupBy(*keys).agg(F.count("value").alias("n"), F.min("value").alias("min"),
+                                   F.max("value").alias("max"), F.avg("value").alias("baseline_mean"))
+    const = F.col("min") == F.col("max")
+    lo = F.when(const, F.col("min") - 0.5).otherwise(F.col("min"))
+    hi = F.when(const, F.col("min") + 0.5).otherwise(F.col("max"))
+    edges = F.array(*[lo + (F.lit(float(i)) * (hi - lo)) / F.lit(float(n_bins)) for i in range(n_bins)], hi)
+    edge_tab = checked_broadcast(prof.select(*keys, "n", "baseline_mean", edges.alias("edges")))
+
+    def counts(long: DataFrame) -> DataFrame:
+        binned = long.join(edge_tab.select(*keys, "edges"), keys).withColumn(
+            "bin", assign_bin(F.col("value"), F.col("edges"), n_bins))
+        return binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("c"))
+
+    grid = edge_tab.select(*keys, "n", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
+    ref = grid.join(counts(base), [*keys, "bin"], "left").select(
+        *keys, "bin", (F.coalesce("c", F.lit(0)) / F.col("n")).alias("share"))
+    cc = counts(cur)
+    tot = cc.groupBy(*keys).agg(F.sum("c").alias("n_current"), F.sum(F.when(F.col("bin").isNull(), F.col("c")))
+                                .alias("n_out"))
+    cells = ref.join(tot, keys).join(cc.filter(F.col("bin").isNotNull()), [*keys, "bin"], "left")
+    c = F.greatest(F.coalesce(F.col("c"), F.lit(0)) / F.col("n_current"), F.lit(floor))
+    r = F.greatest(F.col("share"), F.lit(floor))
+    scores = cells.groupBy(*keys).agg(F.sum((c - r) * F.log(c / r)).alias("psi"),
+                                      (F.coalesce(F.first("n_out"), F.lit(0)) / F.first("n_current"))
+                                      .alias("out_of_range_share"))
+    means = cur.groupBy(*keys).agg(F.avg("value").alias("current_mean"))
+    drift = F.col("psi") > threshold
+    return (scores.join(edge_tab.select(*keys, "baseline_mean"), keys).join(means, keys, "left")
+            .select(*keys, "psi", "out_of_range_share", drift.alias("drift"),
+                    F.when(drift, "warning").otherwise("ok").alias("status"), band(F.col("psi")).alias("band"),
+                    "baseline_mean", "current_mean"))

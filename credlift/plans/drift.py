@@ -50,6 +50,13 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.drift_summary(ops.drift_check(base, cur, features))
 
 
+def drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """drift_check within each income band of the clean panel (rows without a band are left out)."""
+    base, cur, features = _split(spark, data_dir)
+    return ops.drift_check_by(base.withColumnRenamed("income_band", "segment"),
+                              cur.withColumnRenamed("income_band", "segment"), ["segment"], features)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propensity scores of the month-3 run against the month-11 run."""
     scores = inputs.scores(spark, data_dir).filter(

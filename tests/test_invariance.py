@@ -75,3 +75,20 @@ def test_jobs_handle_odd_rows(spark):
     assert did_plans.did_analysis(spark, odd).count() == 1
     assert drift_plans.drift_summary(spark, odd).count() == 1
     assert survival_plans.kaplan_meier(spark, odd).filter((F.col("survival") < 0) | (F.col("survival") > 1)).count() == 0
+
+
+def test_drift_by_segment_equals_separate_runs(spark, sf001):
+    from credlift.operators import drift as drift_ops
+
+    p = inputs.panel(spark, sf001).persist()
+    base, cur = p.filter(F.col("month") < 4), p.filter(F.col("month") >= 4)
+    feats = ["revenue", "income", "credit_score", "month"]
+    grouped = {(r["segment"], r["feature"]): r for r in drift_ops.drift_check_by(
+        base.withColumnRenamed("income_band", "segment"), cur.withColumnRenamed("income_band", "segment"),
+        ["segment"], feats).collect()}
+    alone = {r["feature"]: r for r in drift_ops.drift_check(base.filter(F.col("income_band") == "low"),
+                                                             cur.filter(F.col("income_band") == "low"), feats).collect()}
+    for f in feats:
+        g, a = grouped[("low", f)], alone[f]
+        assert g["psi"] == pytest.approx(a["psi"], rel=1e-9, abs=1e-12)
+        assert g["drift"] == a["drift"] and g["baseline_mean"] == pytest.approx(a["baseline_mean"])
