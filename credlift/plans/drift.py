@@ -148,3 +148,38 @@ SELECT e.n AS n_reference, nc.n_current, p.psi, p.psi > 0.2 AS drift,
        CASE WHEN p.psi > 0.2 THEN 'warning' ELSE 'ok' END AS status, e.m AS reference_mean, nc.cm AS current_mean,
        nc.n_out / nc.n_current AS out_of_range_share
 FROM e, nc, p"""
+
+
+def _long_by_band(where: str) -> str:
+    cols = ", ".join(f"{c}::DOUBLE AS {c}" for c in _FEATURES)
+    return (f"(UNPIVOT (SELECT income_band AS segment, {cols} FROM clean WHERE income_band IS NOT NULL AND {where}) "
+            f"ON {', '.join(_FEATURES)} INTO NAME feature VALUE value)")
+
+
+BAND_DRIFT_SQL = f"""WITH {clean_panel_cte()},
+b AS (SELECT * FROM {_long_by_band('month < 4')}), cur AS (SELECT * FROM {_long_by_band('month >= 4')}),
+e AS (SELECT segment, feature, count(value) AS n, avg(value) AS baseline_mean,
+             CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+             CASE WHEN min(value) = max(value) THEN min(value) + 0.5 ELSE max(value) END AS hi
+      FROM b GROUP BY segment, feature),
+bb AS (SELECT b.segment, b.feature, {_bin_expr('b.value', 'e.lo', 'e.hi')} AS bin FROM b JOIN e USING (segment, feature)),
+ref AS (SELECT e.segment, e.feature, g.range AS bin,
+               coalesce((SELECT count(*) FROM bb WHERE bb.segment = e.segment AND bb.feature = e.feature
+                         AND bb.bin = g.range), 0) / e.n AS share FROM e, range(10) g),
+cb AS (SELECT cur.segment, cur.feature, {_bin_expr('cur.value', 'e.lo', 'e.hi')} AS bin
+       FROM cur JOIN e USING (segment, feature)),
+tot AS (SELECT segment, feature, count(*) AS n_current, count(*) FILTER (WHERE bin IS NULL) AS n_out
+        FROM cb GROUP BY segment, feature),
+cc AS (SELECT segment, feature, bin, count(*) AS c FROM cb WHERE bin IS NOT NULL GROUP BY segment, feature, bin),
+cells AS (SELECT ref.segment, ref.feature, greatest(coalesce(cc.c, 0) / tot.n_current, 1e-4) AS cs,
+                 greatest(ref.share, 1e-4) AS rs
+          FROM ref JOIN tot USING (segment, feature) LEFT JOIN cc USING (segment, feature, bin)),
+p AS (SELECT cells.segment, cells.feature, sum((cs - rs) * ln(cs / rs)) AS psi,
+             first(tot.n_out) / first(tot.n_current) AS out_of_range_share
+      FROM cells JOIN tot USING (segment, feature) GROUP BY cells.segment, cells.feature),
+cm AS (SELECT segment, feature, avg(value) AS current_mean FROM cur GROUP BY segment, feature)
+SELECT p.segment, p.feature, psi, out_of_range_share, psi > 0.2 AS drift,
+       CASE WHEN psi > 0.2 THEN 'warning' ELSE 'ok' END AS status,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi <= 0.2 THEN 'moderate' ELSE 'significant' END AS band,
+       e.baseline_mean, cm.current_mean
+FROM p JOIN e USING (segment, feature) LEFT JOIN cm USING (segment, feature)"""

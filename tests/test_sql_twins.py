@@ -56,6 +56,7 @@ CASES_3 = [
     ("baseline_histogram", drift.baseline_histogram, drift.FEATURE_HISTOGRAM_SQL),
     ("psi", drift.psi, drift.FEATURE_PSI_SQL),
     ("drift_check", drift.drift_check, drift.FEATURE_DRIFT_SQL),
+    ("drift_by_segment", drift.drift_by_segment, drift.BAND_DRIFT_SQL),
     ("drift_summary", drift.drift_summary, drift.DRIFT_COUNTS_SQL),
     ("score_drift", drift.score_drift, drift.PROPENSITY_SCORE_DRIFT_SQL),
 ]
