@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlift.operators.bootstrap import percentile_interval, replicate_weights
-from credlift.sources.ingest import TREATMENT_START_MONTH
+from credlift.sources.ingest import TREATMENT_START_MONTH, band_code, band_label
 
 PERIODS = ("pre", "post")
 
@@ -132,9 +132,16 @@ def did_placebo(panel: DataFrame, start_month: int = TREATMENT_START_MONTH, lead
 
 
 def latest_segment(panel: DataFrame, segment_col: str = "income_band") -> DataFrame:
-    """Each account's segment: its value in the latest month where it is non-null."""
-    return (panel.filter(F.col(segment_col).isNotNull()).groupBy("account_id")
-            .agg(F.max_by(F.col(segment_col), F.col("month")).alias("segment")))
+    """Each account's segment: its value in the latest month where it is non-null.
+
+    Income bands are carried as small integer codes through the aggregate so it stays a
+    hash aggregate; any other segment column is aggregated as it is.
+    """
+    rows = panel.filter(F.col(segment_col).isNotNull())
+    if segment_col != "income_band":
+        return rows.groupBy("account_id").agg(F.max_by(F.col(segment_col), F.col("month")).alias("segment"))
+    agg = rows.groupBy("account_id").agg(F.max_by(band_code(F.col(segment_col)), F.col("month")).alias("code"))
+    return agg.select("account_id", band_label(F.col("code")).alias("segment"))
 
 
 def did_effect_by_segment(panel: DataFrame, segment_col: str = "income_band",

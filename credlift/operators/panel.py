@@ -16,7 +16,7 @@ from credlift.functions.text import INCOME_BANDS
 from credlift.operators.quantiles import exact_quantiles
 from credlift.operators.selection import select_smallest
 from credlift.sources.dims import checked_broadcast
-from credlift.sources.ingest import TREATMENT_START_MONTH
+from credlift.sources.ingest import TREATMENT_START_MONTH, band_code, band_label
 
 
 class DuplicateEdgesError(ValueError):
@@ -169,18 +169,25 @@ def last_month(panel: DataFrame) -> int | None:
 def unit_snapshot(panel: DataFrame) -> DataFrame:
     """Each account's row in the panel's last month, labelled with ever-default.
 
-    One aggregate per account: the latest row by month (``max_by``) and the max flag;
-    accounts whose latest month is not the panel's last are absent.
+    One aggregate per account over fixed-width columns (the band as a small code), so
+    it runs as a hash aggregate: the last-month values (one row per account and month)
+    and the max default flag.  Accounts without a last-month row are absent.
     """
-    last = last_month(panel)
-    fields = ["month", "income", "credit_score", "income_band", "treatment_assigned", "revenue"]
+    last = F.lit(last_month(panel))
+    at_last = F.col("month") == last
+
+    def pick(col):
+        return F.max(F.when(at_last, col))
+
     agg = panel.groupBy("account_id").agg(
-        F.max_by(F.struct(*fields), F.col("month")).alias("r"),
-        F.max("defaulted").alias("ever_default"),
-    )
-    return (agg.filter(F.col("r.month") == F.lit(last))
-            .select("account_id", "r.income", "r.credit_score", "r.income_band", "r.treatment_assigned",
-                    "r.revenue", F.col("ever_default").cast("int").alias("ever_default")))
+        F.max(F.when(at_last, 1)).alias("present"),
+        pick(F.col("income")).alias("income"), pick(F.col("credit_score")).alias("credit_score"),
+        pick(band_code(F.col("income_band"))).alias("band"),
+        pick(F.col("treatment_assigned")).alias("treatment_assigned"), pick(F.col("revenue")).alias("revenue"),
+        F.max("defaulted").alias("ever_default"))
+    return agg.filter(F.col("present") == 1).select(
+        "account_id", "income", "credit_score", band_label(F.col("band")).alias("income_band"),
+        "treatment_assigned", "revenue", F.col("ever_default").cast("int").alias("ever_default"))
 
 
 def panel_summary(panel: DataFrame, raw: DataFrame) -> DataFrame:

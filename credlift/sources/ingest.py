@@ -74,13 +74,14 @@ def latest_per_key(df: DataFrame, key: list[str], order_col: str, columns: list[
     return df.groupBy(*key).agg(*aggs).select(*columns)
 
 
-def _band_code(col: Column) -> Column:
+def band_code(col: Column) -> Column:
     """Folded band to its position in :data:`INCOME_BANDS` (a small integer), NULL stays NULL."""
     mapping = F.create_map(*[x for i, b in enumerate(INCOME_BANDS) for x in (F.lit(b), F.lit(i))])
     return F.try_element_at(mapping, col).cast("tinyint")
 
 
-def _band_label(code: Column) -> Column:
+def band_label(code: Column) -> Column:
+    """Inverse of :func:`band_code`."""
     labels = F.array(*[F.lit(b) for b in INCOME_BANDS])
     return F.when(code.isNotNull(), F.element_at(labels, code.cast("int") + 1))
 
@@ -99,9 +100,9 @@ def latest_valid_rows(rows: DataFrame) -> DataFrame:
     the panel once instead of twice.  Repeats are rare, so little map-side combining
     is lost, and no account holds more than a few rows per month.
     """
-    coded = rows.repartition("account_id").withColumn("income_band", _band_code(F.col("income_band")))
+    coded = rows.repartition("account_id").withColumn("income_band", band_code(F.col("income_band")))
     latest = latest_per_key(coded, PANEL_KEY, "loaded_at", PANEL_COLUMNS)
-    return latest.withColumn("income_band", _band_label(F.col("income_band")))
+    return latest.withColumn("income_band", band_label(F.col("income_band")))
 
 
 def quarantine_panel(raw: DataFrame, start_month: int = TREATMENT_START_MONTH) -> DataFrame:
