@@ -9,7 +9,7 @@ from credlift.operators import panel as panel_ops
 from credlift.operators import policy as ops
 from credlift.plans import inputs
 from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, fold_sql
-from credlift.session import work_dir
+from credlift.session import shared_dir
 from credlift.sources import ingest
 from credlift.sources.tablestore import read_latest, write_version
 
@@ -70,13 +70,14 @@ def decide_requests(requests: DataFrame, effects: DataFrame, terms: dict[str, fl
 def decide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide a folder of requests at once and write one decision per request.
 
-    Each run writes a new version of the decision table and moves its pointer, so a
-    rerun replaces the previous output without deleting it and yields the same rows.
+    The decision table lives at one place in the shared folder; each run writes a new
+    version of it and moves its pointer, so a rerun replaces the previous output
+    without deleting it, and yields the same rows.
     """
     requests = ingest.clean_requests(inputs.raw(spark, data_dir, "decision_requests"))
     effects = inputs.standard_offer(spark, data_dir).select("segment", "cate")
     out = decide_requests(requests, effects, inputs.offer_terms(spark, data_dir))
-    root = work_dir(spark, "decisions")
+    root = f"{shared_dir(spark)}/tables/decisions"
     write_version(out, root, note="batch decisions")
     return read_latest(spark, root).select("request_id", "account_id", "income_band", "cate", "expected_niv",
                                            "recommended_treatment")

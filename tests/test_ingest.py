@@ -110,3 +110,16 @@ def test_merge_rewrites_only_touched_months(spark, sf001):
     fixed = merged.join(late.select("account_id", "month"), ["account_id", "month"])
     valid = ingest.validate_panel(late).filter(F.col("reason").isNull()).count()
     assert fixed.filter(F.col("revenue") == 123.0).count() == valid
+
+
+def test_decide_batch_rerun_replaces_output(spark, sf001):
+    from credlift.plans import policy as policy_plans
+    from credlift.session import shared_dir
+    from credlift.sources.tablestore import manifest
+
+    first = policy_plans.decide_batch(spark, sf001).collect()
+    root = f"{shared_dir(spark)}/tables/decisions"
+    versions = manifest(spark, root).count()
+    second = policy_plans.decide_batch(spark, sf001).collect()
+    assert sorted(first) == sorted(second)
+    assert manifest(spark, root).count() == versions + 1
