@@ -30,6 +30,7 @@ def _reflect_double(cls: str, method: str, *args: Column) -> Column:
 
 
 def erfc(x: Column) -> Column:
+    """Complementary error function (commons-math3, via reflect)."""
     return _reflect_double(_ERF, "erfc", x)
 
 
@@ -94,6 +95,7 @@ def _phi(x: np.ndarray) -> np.ndarray:
 
 
 def t_cdf(c: float, df: float) -> float:
+    """Central t distribution function by quadrature over the chi distribution."""
     s, w = _chi_grid(df)
     return float(np.dot(w, _phi(c * s)))
 
@@ -124,6 +126,7 @@ def _t_ppf(p: float, df: float) -> float:
 
 
 def noncentral_t_sf(c: float, df: float, ncp: float) -> float:
+    """Upper tail of the noncentral t by quadrature over the chi distribution."""
     s, w = _chi_grid(df)
     return float(np.dot(w, 1.0 - _phi(c * s - ncp)))
 

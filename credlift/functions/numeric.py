@@ -12,6 +12,7 @@ def nan_to_null(col: Column) -> Column:
 
 
 def sigmoid(x: Column) -> Column:
+    """The logistic function 1 / (1 + exp(-x))."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 

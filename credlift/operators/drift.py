@@ -23,6 +23,7 @@ PSI_MODERATE = 0.1
 
 
 def numeric_features(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
+    """Names of the numeric columns of ``df`` (the features a profile covers)."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
@@ -101,6 +102,7 @@ def histogram(long: DataFrame, edges: DataFrame, n_bins: int = N_BINS) -> DataFr
 
 def baseline_histogram(df: DataFrame, features: list[str] | None = None, n_bins: int = N_BINS,
                        profile: DataFrame | None = None) -> DataFrame:
+    """Equal-width histogram of every feature of ``df`` over its own range."""
     features = features or numeric_features(df)
     long = to_long(df, features)
     ranges = checked_broadcast(profile if profile is not None else feature_ranges(long))
@@ -153,6 +155,7 @@ def psi(current: DataFrame, hist: DataFrame, features: list[str] | None = None,
 
 
 def band(psi_col: F.Column) -> F.Column:
+    """stable below 0.1, moderate up to 0.2, significant above."""
     return (F.when(psi_col < PSI_MODERATE, "stable").when(psi_col <= PSI_ALERT, "moderate")
             .otherwise("significant"))
 

@@ -36,6 +36,7 @@ def required_per_arm(d: Column, alpha: Column, beta: Column, floor: int = 10) ->
 
 
 def required_per_arm_literal(d: Column, alpha: float, beta: float, floor: int = 10) -> Column:
+    """:func:`required_per_arm` with alpha and beta fixed as literals."""
     z = z_value(1 - alpha / 2) + z_value(1 - beta)
     n = F.ceil(F.lit(2.0 * z * z) / (d * d))
     return F.when(d.isNotNull() & (d != 0), F.greatest(F.lit(floor).cast("long"), n.cast("long")))
@@ -137,6 +138,7 @@ def sprt_columns(n_t: Column, m_t: Column, m_c: Column, n_c: Column, mde_rel: Co
 
 
 def decide(llr: Column, upper: Column, lower: Column) -> Column:
+    """SPRT decision from the log ratio and the two bounds, compared in log space."""
     return (F.when(llr >= F.log(upper), "stop_reject_null").when(llr <= F.log(lower), "stop_accept_null")
             .otherwise("continue"))
 
@@ -157,6 +159,7 @@ def sprt_from_sums(sums: DataFrame, experiments: DataFrame, two_sample: bool = F
 
 
 def arm_sums(obs: DataFrame) -> DataFrame:
+    """Per experiment: count and outcome sum of each arm."""
     t = F.col("arm") == "treatment"
     c = F.col("arm") == "control"
     return obs.groupBy("experiment_id").agg(

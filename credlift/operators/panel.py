@@ -59,6 +59,7 @@ def quantile_bucket(df: DataFrame, col: str = "income", q: int = 5,
 # --------------------------------------------------------------------------- scaling
 
 def column_moments(df: DataFrame, cols: list[str], sample: bool) -> dict[str, tuple[float, float]]:
+    """Mean and (sample or population) sd of each column, in one aggregate."""
     sd = F.stddev_samp if sample else F.stddev_pop
     row = df.agg(*[x for c in cols for x in (F.avg(c).alias(f"m_{c}"), sd(c).alias(f"s_{c}"))]).first()
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
@@ -148,6 +149,7 @@ def expand_panel(units: DataFrame, panel: DataFrame, n_months: int = 12,
 
 
 def treatment_start(panel: DataFrame) -> int | None:
+    """First month in which any row is treated, or None."""
     return panel.agg(F.min(F.when(F.col("treatment_active") == 1, F.col("month")))).first()[0]
 
 
@@ -163,6 +165,7 @@ def analysis_cohort(panel: DataFrame, outcome: str = "revenue", treatment: str =
 
 
 def last_month(panel: DataFrame) -> int | None:
+    """Largest month of the panel."""
     return panel.agg(F.max("month")).first()[0]
 
 

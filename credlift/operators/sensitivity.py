@@ -18,6 +18,7 @@ SIGNIFICANCE = 0.05
 
 
 def gamma_grid(gamma_min: float = 1.0, gamma_max: float = 2.5, steps: int = 10) -> list[float]:
+    """Evenly spaced confounding strengths from gamma_min to gamma_max."""
     return [gamma_min + i * (gamma_max - gamma_min) / (steps - 1) for i in range(steps)]
 
 
@@ -37,6 +38,7 @@ def sensitivity_curve(rows: DataFrame, arm: str = "treatment_active", y: str = "
 
 
 def band(gamma: F.Column) -> F.Column:
+    """sensitive below 1.5, moderate up to 2.0, robust above."""
     return F.when(gamma < 1.5, "sensitive").when(gamma <= 2.0, "moderate").otherwise("robust")
 
 

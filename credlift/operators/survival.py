@@ -62,6 +62,7 @@ def cox_fit_with_fallback(table: DataFrame, covariates: list[str] | None = None,
 
 
 def coefficients(spark, model: CoxModel | None) -> DataFrame:
+    """A Cox model as one row per covariate (no rows without a model)."""
     schema = "covariate string, coef double, se double, hazard_ratio double, n_rows long, n_events long"
     if model is None:
         return spark.createDataFrame([], schema)

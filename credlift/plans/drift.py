@@ -31,21 +31,25 @@ def approx_baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-width bins per numeric panel feature over the pre-treatment months, with shares."""
     base, _, features = _split(spark, data_dir)
     return ops.baseline_histogram(base, features)
 
 
 def psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability index of every numeric panel feature, later months against the pre-treatment bins."""
     base, cur, features = _split(spark, data_dir)
     return ops.psi(cur, ops.baseline_histogram(base, features), features)
 
 
 def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: PSI, out-of-range share, drift verdict and band, and both means (pre vs post)."""
     base, cur, features = _split(spark, data_dir)
     return ops.drift_check(base, cur, features)
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many features drifted, which ones, and whether the models should be retrained."""
     base, cur, features = _split(spark, data_dir)
     return ops.drift_summary(ops.drift_check(base, cur, features))
 

@@ -18,10 +18,12 @@ def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference in mean revenue between treated and untreated cohort rows, with a pooled t-test."""
     return ops.naive_effect(cohort(spark, data_dir))
 
 
 def coefficient_table(spark: SparkSession, model, name: str) -> DataFrame:
+    """A fitted logistic model as rows of (model, term, coefficient) with training sizes."""
     rows = [(name, "intercept", model.intercept, model.n_rows, len(model.features))]
     rows += [(name, f, b, model.n_rows, len(model.features)) for f, b in zip(model.features, model.coefficients)]
     return spark.createDataFrame(rows, "model string, term string, coefficient double, n_training_rows long, "
@@ -38,30 +40,36 @@ def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ipw_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse-probability weights of every cohort row, clipped to [0.1, 100]."""
     c = cohort(spark, data_dir)
     return ops.ipw_weights(ops.propensity_scores(c))
 
 
 def ipw_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-normalized IPW effect of the limit increase on revenue."""
     c = cohort(spark, data_dir)
     return ops.ipw_effect(ops.ipw_weights(ops.propensity_scores(c)))
 
 
 def ipw_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% percentile interval of the IPW effect from 200 row resamples, weights fixed."""
     c = cohort(spark, data_dir)
     w = ops.ipw_weights(ops.propensity_scores(c)).persist()
     return ops.ipw_bootstrap_ci(w, replicates=200)
 
 
 def crossfit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-fold cross-fitted revenue and treatment residuals from boosted trees."""
     return ops.crossfit_residuals(cohort(spark, data_dir))
 
 
 def dml_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Double-ML effect: the residual-on-residual slope over the cross-fitted cohort."""
     return ops.dml_effect(ops.crossfit_residuals(cohort(spark, data_dir)))
 
 
 def dml_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile interval of the double-ML effect from 200 account resamples of fixed residuals."""
     res = ops.crossfit_residuals(cohort(spark, data_dir)).persist()
     return ops.dml_bootstrap_ci(res, replicates=200)
 

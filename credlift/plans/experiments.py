@@ -13,31 +13,38 @@ from credlift.sources.dims import checked_broadcast
 
 
 def control_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sd of pre-period control revenue and the absolute minimum detectable effect."""
     return ops.control_baseline(inputs.panel(spark, data_dir))
 
 
 def sample_size_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts needed per arm and in total for a two-arm revenue test, per income band."""
     return ops.sample_size_by_segment(inputs.panel(spark, data_dir))
 
 
 def power_curve_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power of the two-arm revenue test at 10..4,960 accounts per arm, per income band."""
     sizes = ops.sample_size_by_segment(inputs.panel(spark, data_dir))
     return ops.power_curve(sizes)
 
 
 def randomize_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible treatment or control arm for every (experiment, account)."""
     return ops.randomize_assignment(inputs.accounts(spark, data_dir), inputs.experiments(spark, data_dir))
 
 
 def sprt_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequential probability ratio test of every experiment over all its clean observations."""
     return ops.sprt_decision(inputs.observations(spark, data_dir), inputs.experiments(spark, data_dir))
 
 
 def sprt_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of each experiment as SPRT looks every 10 per arm, up to the first crossing."""
     return ops.sprt_trajectory(inputs.observations(spark, data_dir), inputs.experiments(spark, data_dir))
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-horizon readout per experiment: arm sizes and means, lift, t-test, size reached."""
     return ops.experiment_readout(inputs.observations(spark, data_dir), inputs.experiments(spark, data_dir))
 
 
@@ -55,6 +62,7 @@ def experiment_readout_by_segment(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def experiment_design_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment: control baseline, required size per arm and whether data suffice."""
     return ops.experiment_design_report(inputs.observations(spark, data_dir), inputs.experiments(spark, data_dir))
 
 

@@ -34,29 +34,35 @@ def scored_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and TPR/FPR per band for the production risk score at its median."""
     return ops.group_confusion(scored_snapshot(spark, data_dir))
 
 
 def disparity_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile intervals of the TPR and FPR spreads across bands from 200 resamples."""
     snap = scored_snapshot(spark, data_dir)
     th = ops.median(snap)
     return ops.disparity_bootstrap(snap, F.col("score") > F.lit(th), replicates=200)
 
 
 def equalized_odds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TPR and FPR disparities with intervals and the violation flag, at the median threshold."""
     return ops.equalized_odds_audit(scored_snapshot(spark, data_dir))
 
 
 def group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band, the grid threshold whose TPR is nearest the mean band TPR."""
     return ops.group_thresholds(scored_snapshot(spark, data_dir))
 
 
 def mitigated_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-band rates and disparities after predicting with each band's own threshold."""
     snap = scored_snapshot(spark, data_dir)
     return ops.mitigated_audit(snap, ops.group_thresholds(snap))
 
 
 def fairness_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band, TPR and FPR before and after mitigation and the drop in disparity."""
     snap = scored_snapshot(spark, data_dir)
     before = ops.group_confusion(snap)
     after = ops.mitigated_audit(snap, ops.group_thresholds(snap))
@@ -64,14 +70,17 @@ def fairness_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the production risk score against ever-default."""
     return ops.roc_auc(scored_snapshot(spark, data_dir))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and observed default rate in five score-quantile bins."""
     return ops.calibration_bins(scored_snapshot(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin score density for defaulters and non-defaulters, each over its own range."""
     return ops.score_histogram(scored_snapshot(spark, data_dir))
 
 
@@ -100,6 +109,7 @@ def risk_scores_of(panel: DataFrame, test_share: float = 0.3) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit a logistic default model on a stratified 70% split and score every snapshot account."""
     return risk_scores_of(inputs.panel(spark, data_dir))
 
 

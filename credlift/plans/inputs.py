@@ -12,6 +12,7 @@ STANDARD_OFFER_ID = 1
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as delivered, read with its declared schema."""
     return read_table(spark, data_dir, name)
 
 
@@ -21,10 +22,12 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned account table: impossible covariates as NULL, labels folded."""
     return ingest.clean_accounts(raw(spark, data_dir, "accounts"))
 
 
 def experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment catalogue."""
     return raw(spark, data_dir, "experiments")
 
 
@@ -34,10 +37,12 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean production scores: one row per account, month, model and version, probabilities only."""
     return ingest.clean_scores(raw(spark, data_dir, "score_log"))
 
 
 def offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offer catalogue: effect per segment and the offer's costs."""
     return raw(spark, data_dir, "offer_effects")
 
 

@@ -112,22 +112,27 @@ def expand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows from the first treated month with outcome, treatment and covariates present."""
     return ops.analysis_cohort(inputs.panel(spark, data_dir))
 
 
 def unit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's last-month row labelled with whether it ever defaulted."""
     return ops.unit_snapshot(inputs.panel(spark, data_dir))
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, rows, default events and defaulting accounts, with the raw row count."""
     return ops.panel_summary(inputs.panel(spark, data_dir), inputs.raw(spark, data_dir, "account_months"))
 
 
 def events_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and default events per month, and whether events precede the last month."""
     return ops.events_by_period(inputs.panel(spark, data_dir))
 
 
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account counts and covariate means per assigned arm, exposing confounding."""
     return ops.covariate_balance(inputs.accounts(spark, data_dir), inputs.panel(spark, data_dir))
 
 
@@ -147,11 +152,13 @@ def segment_effect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 70/30 train/test split of snapshot accounts keeping the defaulter share."""
     snap = ops.unit_snapshot(inputs.panel(spark, data_dir)).select("account_id", "ever_default")
     return ops.stratified_split(snap).select("account_id", "ever_default", "split")
 
 
 def capped_group_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 2,000 panel rows per treatment arm, drawn without replacement."""
     out = ops.capped_group_sample(inputs.panel(spark, data_dir), cap=2000)
     return out.select("account_id", "month", "treatment_active", "revenue")
 

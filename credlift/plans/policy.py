@@ -19,6 +19,7 @@ SWEEP_LOSSES = [float(v) for v in range(100, 1001, 50)]
 
 
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard-offer decisions for every cleaned account (all columns)."""
     terms = inputs.offer_terms(spark, data_dir)
     effects = inputs.standard_offer(spark, data_dir).select("segment", "cate")
     return ops.apply_policy(inputs.accounts(spark, data_dir), effects, terms["risk"], terms["loss"], terms["cost"])
@@ -31,14 +32,17 @@ def apply_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio totals of the standard-offer policy over all and over treated accounts."""
     return ops.policy_summary(decisions(spark, data_dir))
 
 
 def policy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: accounts, share treated and mean and total net value, best first."""
     return ops.policy_by_segment(decisions(spark, data_dir))
 
 
 def gross_vs_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: mean gross effect against mean net value, highest effect first."""
     return ops.gross_vs_net(decisions(spark, data_dir))
 
 

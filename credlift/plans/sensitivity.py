@@ -14,4 +14,5 @@ def sensitivity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def critical_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest hidden-confounding strength that makes the revenue effect insignificant."""
     return ops.critical_gamma(ops.sensitivity_curve(inputs.panel(spark, data_dir)))

@@ -27,11 +27,13 @@ BANDS_SQL = "('low', 'medium_low', 'medium', 'medium_high', 'high')"
 
 
 def band_sql(expr: str) -> str:
+    """Folded label kept only if it is an income band."""
     folded = fold_sql(expr)
     return f"CASE WHEN {folded} IN {BANDS_SQL} THEN {folded} END"
 
 
 def nan_sql(expr: str) -> str:
+    """NaN as NULL."""
     return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
 
 

@@ -12,6 +12,7 @@ from credlift.sources.tablestore import write_version
 
 
 def survival_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One right-censored time-to-default row per account."""
     return ops.survival_table(inputs.panel(spark, data_dir))
 
 
@@ -29,11 +30,13 @@ def cox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hazard_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default hazard ratio of assigned accounts with its 95% Wald interval."""
     _, model = _fit(spark, data_dir)
     return ops.hazard_ratio(ops.coefficients(spark, model))
 
 
 def baseline_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breslow cumulative baseline hazard at mean covariates, per observed duration."""
     table, model = _fit(spark, data_dir)
     if model is None:
         return spark.createDataFrame([], "duration double, n_at_risk long, n_events long, cumulative_hazard double")
@@ -41,6 +44,7 @@ def baseline_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model survival curves per assigned arm at mean income and score, from 1 at time 0."""
     table, model = _fit(spark, data_dir)
     if model is None:
         return spark.createDataFrame([], "arm int, duration double, survival double, survival_centered double")
@@ -48,6 +52,7 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival curve of time to default per assigned arm."""
     return ops.kaplan_meier(ops.survival_table(inputs.panel(spark, data_dir)))
 
 

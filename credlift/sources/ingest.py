@@ -164,6 +164,7 @@ SCORE_KEY = ["account_id", "month", "model_name", "model_version"]
 
 
 def validate_scores(raw: DataFrame) -> DataFrame:
+    """Production scores once per key, NaN as NULL, with the reject reason."""
     df = raw.dropDuplicates(SCORE_KEY).withColumn("score", nan_to_null(F.col("score")))
     reason = _reasons((F.col("score").isNull(), "missing_score"),
                       (~F.col("score").between(0.0, 1.0), "score_not_a_probability"))
@@ -176,6 +177,7 @@ def clean_scores(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_scores(raw: DataFrame) -> DataFrame:
+    """Scores that are missing or not probabilities, with their reason."""
     return validate_scores(raw).filter(F.col("reason").isNotNull())
 
 
@@ -216,6 +218,7 @@ def clean_observations(obs: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def quarantine_observations(obs: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Observations with an unknown arm, no outcome or a time outside the run."""
     return validate_observations(obs.dropDuplicates(["obs_id"]), experiments).filter(F.col("reason").isNotNull())
 
 

@@ -8,6 +8,7 @@ from credlift.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -58,10 +58,12 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed version of a table."""
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{_MANIFEST}")
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Newest committed version of a table, or None."""
     try:
         row = manifest(spark, root).agg(F.max("version").alias("v")).first()
     except Exception:
@@ -70,6 +72,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows of the newest committed version."""
     version = latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
