@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from credlift.sources.tablestore import latest_version, read_latest, write_version
@@ -65,3 +66,45 @@ def upsert_versions(table_root: str, key: list[str], project: Callable[[DataFram
         write_version(merged.coalesce(1), table_root, note=f"batch {batch_id}")
 
     return merge
+
+
+BATCH_LOG_SCHEMA = "batch_id long, attempt string, saved_at timestamp"
+
+
+def committed_batches_sink(out_root: str, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
+    """A ``foreachBatch`` function writing several outputs of one batch, exactly once.
+
+    Each output of batch N goes to ``<out_root>/<name>/batch=<N>/attempt=<id>``; when all
+    are written, one row (N, id) is appended to ``<out_root>/_batches``, which commits
+    them together.  A batch replayed after a failure writes a new attempt; readers use
+    the newest committed attempt of each batch, so nothing is counted twice and a
+    half-written attempt is never read.
+    """
+    import uuid
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        attempt = uuid.uuid4().hex
+        batch = batch.persist()
+        for name, select in outputs.items():
+            select(batch).write.mode("errorifexists").parquet(
+                f"{out_root}/{name}/batch={batch_id}/attempt={attempt}")
+        log = spark.createDataFrame([(int(batch_id), attempt, None)], BATCH_LOG_SCHEMA) \
+            .withColumn("saved_at", F.current_timestamp())
+        log.coalesce(1).write.mode("append").parquet(f"{out_root}/_batches")
+        batch.unpersist()
+
+    return write
+
+
+def read_committed(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
+    """Rows of one output over the newest committed attempt of every batch."""
+    try:
+        log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{out_root}/_batches")
+        latest = log.groupBy("batch_id").agg(F.max_by("attempt", "saved_at").alias("attempt")).collect()
+    except Exception:
+        latest = []
+    paths = [f"{out_root}/{name}/batch={r['batch_id']}/attempt={r['attempt']}" for r in latest]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -11,7 +11,8 @@ from credlift.operators import experiments as exp_ops
 from credlift.sources import ingest
 from credlift.sources.schemas import EXPERIMENT_OBSERVATIONS
 from credlift.sources.tablestore import read_latest
-from credlift.streaming.common import LATE_HORIZON, append_parquet, read_stream, run_to_end, upsert_versions
+from credlift.streaming.common import (LATE_HORIZON, committed_batches_sink, read_committed, read_stream,
+                                       run_to_end, upsert_versions)
 
 
 def validated_stream(spark: SparkSession, source: str, experiments: DataFrame,
@@ -31,16 +32,19 @@ def ingest_observations(spark: SparkSession, source: str, experiments: DataFrame
                         max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Append clean observations to ``out_root/clean`` and rejects to ``out_root/quarantine``.
 
-    Each sink is its own exactly-once streaming query with its own checkpoint, so
-    rerunning after a stop resumes where each left off.
+    One streaming query reads the source and keeps the de-duplication state; each
+    batch writes both outputs and commits them together (see
+    :func:`~credlift.streaming.common.committed_batches_sink`), so rerunning after a stop
+    resumes from the checkpoint without loss or repeats.
     """
-    clean = validated_stream(spark, source, experiments, max_files_per_trigger, glob)
-    append_parquet(clean.filter(F.col("reason").isNull()).drop("reason"), f"{out_root}/clean",
-                   f"{out_root}/_checkpoints/clean")
-    rejected = validated_stream(spark, source, experiments, max_files_per_trigger, glob)
-    append_parquet(rejected.filter(F.col("reason").isNotNull()), f"{out_root}/quarantine",
-                   f"{out_root}/_checkpoints/quarantine")
-    return spark.read.schema(EXPERIMENT_OBSERVATIONS).parquet(f"{out_root}/clean")
+    validated = validated_stream(spark, source, experiments, max_files_per_trigger, glob)
+    sink = committed_batches_sink(out_root, {
+        "clean": lambda b: b.filter(F.col("reason").isNull()).drop("reason"),
+        "quarantine": lambda b: b.filter(F.col("reason").isNotNull()),
+    })
+    writer = validated.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_root}/_checkpoints/ingest")
+    run_to_end(writer)
+    return read_committed(spark, out_root, "clean", EXPERIMENT_OBSERVATIONS)
 
 
 def sprt_stream(spark: SparkSession, source: str, experiments: DataFrame, out_root: str,

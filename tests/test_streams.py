@@ -112,3 +112,18 @@ def test_latched_stream_keeps_a_stop(spark, sf001, obs_files):
     assert latched.keys() == free.keys()
     # a latched experiment may only differ from the final free-running one by having stopped earlier
     assert all(latched[k] == free[k] or latched[k] != "continue" for k in free)
+
+
+def test_batch_replay_and_partial_attempt_are_not_read_twice(spark):
+    from credlift.streaming.common import committed_batches_sink, read_committed
+
+    out = tempfile.mkdtemp(prefix="credlift-commit-")
+    sink = committed_batches_sink(out, {"rows": lambda b: b})
+    batch = spark.range(10).withColumnRenamed("id", "x")
+    sink(batch, 0)
+    sink(batch, 0)  # the same batch replayed after a failure
+    sink(spark.range(10, 15).withColumnRenamed("id", "x"), 1)
+    # an attempt whose commit record was never written, as after a crash mid-batch
+    spark.range(100, 200).withColumnRenamed("id", "x").write.parquet(f"{out}/rows/batch=2/attempt=unfinished")
+    got = sorted(r["x"] for r in read_committed(spark, out, "rows", "x long").collect())
+    assert got == list(range(15))
