@@ -36,13 +36,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage.  When it is unset (a local
-    session, a test) a fresh folder is made under the system temp folder and
-    recorded in the session so later calls agree.
+    On a cluster this setting names shared storage and is required: a folder on one
+    machine's disk would be invisible to the other executors and lost with that
+    machine.  Only a local session (tests, a laptop) that leaves the setting unset gets
+    a fresh folder of its own, recorded in the session so later calls agree.
     """
     sc = spark.sparkContext
-    value = spark.conf.get(_LOCAL_KEY, None) or sc.getConf().get(_SHARED_DIR_KEY, None)
+    value = sc.getConf().get(_SHARED_DIR_KEY, None) or sc.getCheckpointDir() or spark.conf.get(_LOCAL_KEY, None)
     if not value:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_SHARED_DIR_KEY} to a folder on shared storage before running credlift jobs")
         value = tempfile.mkdtemp(prefix="credlift-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(value)

@@ -25,8 +25,8 @@ def sf_dir(sf: str = "0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app="credlift-tests")
-    if not session.conf.get("credlift.shared.dir", None):
-        session.conf.set("credlift.shared.dir", tempfile.mkdtemp(prefix="credlift-test-"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="credlift-test-"))
     yield session
 
 
