@@ -205,3 +205,36 @@ def dml_bootstrap_ci(residuals: DataFrame, replicates: int = 200, level: float =
     return ci.select(F.lit("dml").alias("method"), est.alias("ate"),
                      F.coalesce("ci_lower", est).alias("ci_lower"), F.coalesce("ci_upper", est).alias("ci_upper"),
                      "n_replicates")
+
+
+def dml_effect_by_segment(residuals: DataFrame, segments: DataFrame, replicates: int = 200, level: float = 0.95,
+                          seed: str = "dml-segment") -> DataFrame:
+    """Double-ML slope within each segment, with a percentile interval from account resamples.
+
+    ``segments`` maps ``account_id`` to ``segment`` (one segment per account, so an
+    account's rows never split across segments); accounts without one are left out.
+    Residuals are reduced to two sums per account, joined to the account's segment, and
+    every replicate of every segment is built by one aggregate keyed by (segment,
+    replicate).  A segment whose treatment residuals are all zero has no slope (NULL);
+    replicates with a zero denominator are skipped, and with none left the interval
+    collapses to the estimate.
+    """
+    per_unit = residuals.groupBy("account_id").agg(
+        F.sum(F.col("y_res") * F.col("t_res")).alias("num"), F.sum(F.col("t_res") ** 2).alias("den"),
+        F.count(F.lit(1)).alias("n_rows"))
+    units = per_unit.join(segments.select("account_id", "segment"), "account_id").persist()
+    est = units.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.sum("n_rows").alias("n_rows"),
+        F.try_divide(F.sum("num"), F.sum("den")).alias("ate"))
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    reps = replicate_weights(units, ["account_id"], replicates, seed)
+    per = reps.groupBy("segment", "replicate").agg(F.sum(F.col("w") * F.col("num")).alias("num"),
+                                                   F.sum(F.col("w") * F.col("den")).alias("den"))
+    slope = F.col("num") / F.col("den")
+    ci = per.filter(F.col("den") != 0).groupBy("segment").agg(
+        F.percentile(slope, lo).alias("ci_lower"), F.percentile(slope, hi).alias("ci_upper"),
+        F.count(F.lit(1)).cast("int").alias("n_replicates"))
+    out = est.join(ci, "segment", "left")
+    return out.select("segment", F.col("n_accounts").cast("long"), F.col("n_rows").cast("long"), "ate",
+                      F.coalesce("ci_lower", "ate").alias("ci_lower"), F.coalesce("ci_upper", "ate").alias("ci_upper"),
+                      F.coalesce("n_replicates", F.lit(0)).alias("n_replicates")).orderBy("segment")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credlift.operators import did as did_ops
 from credlift.operators import effects as ops
 from credlift.operators import panel as panel_ops
 from credlift.plans import inputs
@@ -74,6 +75,18 @@ def dml_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dml_bootstrap_ci(res, replicates=200)
 
 
+def cate_by_segment_dml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Double-ML effect within each income band, with 200-replicate account-bootstrap intervals.
+
+    A second estimate of the band effects besides the DiD one: the cross-fitted
+    residuals of the whole cohort are split by each account's band (its latest
+    non-null band in the clean panel, as for the DiD band effects).
+    """
+    panel = inputs.panel(spark, data_dir)
+    res = ops.crossfit_residuals(panel_ops.analysis_cohort(panel).persist())
+    return ops.dml_effect_by_segment(res, did_ops.latest_segment(panel), replicates=200)
+
+
 def compare_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive, IPW and double-ML estimates with intervals, over one persisted cohort.
 

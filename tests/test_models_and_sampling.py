@@ -240,3 +240,31 @@ def test_distributed_tie_sum_equals_local(spark, monkeypatch):
     dist = models.fit_cox(df, ["a", "b"], penalizer=0.1)
     assert dist.coef == pytest.approx(local.coef, rel=1e-9)
     assert dist.se == pytest.approx(local.se, rel=1e-9)
+
+
+def test_dml_by_segment_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for acct in range(60):
+        for month in range(int(rng.integers(1, 5))):
+            rows.append((acct, month, float(rng.normal(5, 3)), float(rng.normal(0, 0.5))))
+    # odd rows: an account without a segment, and a segment whose treatment residuals are all zero
+    rows += [(100, 0, 7.0, 0.4), (101, 0, 3.0, 0.0), (101, 1, -2.0, 0.0)]
+    res = spark.createDataFrame(rows, "account_id long, month int, y_res double, t_res double")
+    seg_of = {a: ("a" if a % 3 == 0 else "b" if a % 3 == 1 else "c") for a in range(60)}
+    seg_of[101] = "flat"
+    segments = spark.createDataFrame(sorted(seg_of.items()), "account_id long, segment string")
+    got = {r["segment"]: r for r in effects.dml_effect_by_segment(res, segments, replicates=50).collect()}
+    assert set(got) == {"a", "b", "c", "flat"}
+    for name in ("a", "b", "c"):
+        mine = [r for r in rows if seg_of.get(r[0]) == name]
+        want = sum(y * t for _, _, y, t in mine) / sum(t * t for _, _, _, t in mine)
+        r = got[name]
+        assert r["ate"] == pytest.approx(want, rel=1e-12)
+        assert r["n_rows"] == len(mine) and r["n_accounts"] == len({m[0] for m in mine})
+        assert r["ci_lower"] <= r["ci_upper"] and r["n_replicates"] == 50
+    flat = got["flat"]
+    assert flat["ate"] is None and flat["n_replicates"] == 0 and flat["n_accounts"] == 1
+    again = {r["segment"]: r["ci_lower"] for r in effects.dml_effect_by_segment(res.repartition(7), segments,
+                                                                                    replicates=50).collect()}
+    assert again["a"] == pytest.approx(got["a"]["ci_lower"], rel=1e-12)
