@@ -5,39 +5,59 @@ spread over the cluster, every unit is repeated once per replicate with a Poisso
 weight drawn from ``hash(seed, unit, replicate)``, and one aggregate per replicate
 builds all replicate statistics in a single pass with map-side partial sums
 (Hanley and MacGibbon, 2006).  Draws are reproducible and independent of partitioning.
+
+The original sample can ride along as replicate ``FULL_SAMPLE`` (every weight 1), so the
+point estimate comes out of the same pass as its replicates instead of a second read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credlift.functions.random import keyed_uniform, poisson_weight
 
+# Replicate id of the original sample when it is carried with the replicates.
+FULL_SAMPLE = -1
+
 
 def replicate_weights(units: DataFrame, unit_cols: list[str], replicates: int, seed: str,
-                      distinct_draws: bool = False, partitions: int | None = None) -> DataFrame:
+                      distinct_draws: bool = False, partitions: int | None = None,
+                      with_full_sample: bool = False) -> DataFrame:
     """Repeat every unit once per replicate with columns ``replicate`` and ``w``.
 
     ``distinct_draws`` caps each weight at 1, so a unit drawn several times counts once,
-    as a resample filtered by membership would.
+    as a resample filtered by membership would.  ``with_full_sample`` adds replicate
+    ``FULL_SAMPLE`` with weight 1 for every unit.
     """
     spark = units.sparkSession
     n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                 spark.sparkContext.defaultParallelism)
     spread = units.repartition(n_parts, *unit_cols)
-    reps = spread.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    first = FULL_SAMPLE if with_full_sample else 0
+    reps = spread.withColumn("replicate", F.explode(F.sequence(F.lit(first), F.lit(replicates - 1))))
     w = poisson_weight(keyed_uniform(seed, *[F.col(c) for c in unit_cols], F.col("replicate")))
     if distinct_draws:
         w = F.least(w, F.lit(1))
+    if with_full_sample:
+        w = F.when(F.col("replicate") == FULL_SAMPLE, F.lit(1)).otherwise(w)
     return reps.withColumn("w", w.cast("double")).filter(F.col("w") > 0)
 
 
-def percentile_interval(stats: DataFrame, col: str, level: float = 0.95) -> DataFrame:
-    """Lower and upper percentile of a replicate statistic (exact, linear interpolation)."""
+def estimate_and_interval(per_replicate: DataFrame, estimate: Column, statistic: Column,
+                          level: float = 0.95) -> DataFrame:
+    """One row from per-replicate rows that include ``FULL_SAMPLE``.
+
+    ``estimate`` is taken from the full-sample row; ``statistic`` of the other rows gives
+    the percentile interval (exact, linear interpolation) and ``n_replicates``, its
+    NULLs (replicates without a statistic) skipped.
+    """
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    return stats.agg(
-        F.percentile(F.col(col), lo).alias("ci_lower"),
-        F.percentile(F.col(col), hi).alias("ci_upper"),
-        F.count(F.col(col)).cast("int").alias("n_replicates"),
+    full = F.col("replicate") == FULL_SAMPLE
+    stat = F.when(~full, statistic)
+    return per_replicate.agg(
+        F.max(F.when(full, estimate)).alias("estimate"),
+        F.percentile(stat, lo).alias("ci_lower"),
+        F.percentile(stat, hi).alias("ci_upper"),
+        F.count(stat).cast("int").alias("n_replicates"),
     )

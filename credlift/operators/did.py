@@ -7,10 +7,10 @@ test all read that reduction, so the fact table is scanned and shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credlift.operators.bootstrap import percentile_interval, replicate_weights
+from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, replicate_weights
 from credlift.sources.ingest import TREATMENT_START_MONTH, band_code, band_label
 
 PERIODS = ("pre", "post")
@@ -70,8 +70,11 @@ def did_effect(cells: DataFrame, by: list[str] | None = None, method: str = "did
 
 
 def _replicate_ate(units: DataFrame, replicates: int, seed: str, distinct_draws: bool) -> DataFrame:
-    """DiD estimate of every replicate; units are resampled within their arm."""
-    reps = replicate_weights(units, ["account_id"], replicates, seed, distinct_draws)
+    """DiD estimate of every replicate and of the full sample (``FULL_SAMPLE``).
+
+    Units are resampled within their arm; an empty cell makes that replicate's estimate NULL.
+    """
+    reps = replicate_weights(units, ["account_id"], replicates, seed, distinct_draws, with_full_sample=True)
     def mean(arm: int, p: str):
         num = F.sum(F.when(F.col("arm") == arm, F.col("w") * F.col(f"{p}_sum")))
         den = F.sum(F.when(F.col("arm") == arm, F.col("w") * F.col(f"{p}_n")))
@@ -89,11 +92,10 @@ def did_bootstrap_ci(units: DataFrame, replicates: int = 500, level: float = 0.9
     Poisson weights resample every account independently, so each arm is resampled on
     its own.  ``distinct_draws`` counts a repeatedly drawn account once.
     """
-    ate = did_effect(did_cells(units)).first()["ate"]
     reps = _replicate_ate(units, replicates, seed, distinct_draws)
-    ci = percentile_interval(reps.filter(F.col("ate").isNotNull()), "ate", level)
-    return ci.select(F.lit("did").alias("method"), F.lit(ate).cast("double").alias("ate"), "ci_lower", "ci_upper",
-                     "n_replicates")
+    ci = estimate_and_interval(reps, F.col("ate"), F.col("ate"), level)
+    return ci.select(F.lit("did").alias("method"), F.col("estimate").cast("double").alias("ate"), "ci_lower",
+                     "ci_upper", "n_replicates")
 
 
 def did_placebo(panel: DataFrame, start_month: int = TREATMENT_START_MONTH, lead: int = 2,
@@ -115,22 +117,25 @@ def did_placebo(panel: DataFrame, start_month: int = TREATMENT_START_MONTH, lead
             F.lit(None).cast("double").alias("p_value"), F.lit(None).cast("double").alias("p_value_centered"),
             F.lit(None).cast("boolean").alias("parallel_trends"), F.lit(0).alias("n_replicates"))
     units = account_periods(pre_rows, start_month=false_start)
-    est = did_effect(did_cells(units)).first()["ate"]
-    reps = _replicate_ate(units, replicates, seed, distinct_draws).filter(F.col("ate").isNotNull())
-    placebo = F.lit(est).cast("double")
-    tests = reps.agg(
-        F.avg(F.when(F.abs("ate") >= F.abs(placebo), 1.0).otherwise(0.0)).alias("p_value"),
-        F.avg(F.when(F.abs(F.col("ate") - placebo) >= F.abs(placebo), 1.0).otherwise(0.0)).alias("p_value_centered"),
-        F.count(F.lit(1)).cast("int").alias("n_replicates"),
+    reps = _replicate_ate(units, replicates, seed, distinct_draws)
+    # the window spans one row per replicate
+    est = F.max(F.when(F.col("replicate") == FULL_SAMPLE, F.col("ate"))).over(Window.partitionBy(F.lit(0)))
+    rows = reps.withColumn("_est", est)
+    counted = (F.col("replicate") != FULL_SAMPLE) & F.col("ate").isNotNull()
+
+    def share(cond):
+        return F.avg(F.when(counted & F.col("_est").isNotNull(), F.when(cond, 1.0).otherwise(0.0)))
+
+    tests = rows.agg(
+        F.max(F.when(F.col("replicate") == FULL_SAMPLE, F.col("ate"))).cast("double").alias("placebo_ate"),
+        share(F.abs("ate") >= F.abs("_est")).alias("p_value"),
+        share(F.abs(F.col("ate") - F.col("_est")) >= F.abs("_est")).alias("p_value_centered"),
+        F.count(F.when(counted, 1)).cast("int").alias("n_replicates"),
     )
-    if est is None:
-        tests = tests.withColumn("p_value", F.lit(None).cast("double")) \
-            .withColumn("p_value_centered", F.lit(None).cast("double"))
     return tests.select(
-        F.lit(false_start).alias("false_start"), placebo.alias("placebo_ate"), "p_value", "p_value_centered",
+        F.lit(false_start).alias("false_start"), "placebo_ate", "p_value", "p_value_centered",
         (F.col("p_value") > alpha).alias("parallel_trends"), "n_replicates")
 
-
 def latest_segment(panel: DataFrame, segment_col: str = "income_band") -> DataFrame:
     """Each account's segment: its value in the latest month where it is non-null.
 

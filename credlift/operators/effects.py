@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from credlift.functions.distributions import t_two_sided_p
 from credlift.functions.numeric import clip
 from credlift.functions.random import keyed_uniform
-from credlift.operators.bootstrap import percentile_interval, replicate_weights
+from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, replicate_weights
 from credlift.operators.models import LogisticModel, fit_logistic
 from credlift.operators.panel import standardize
 
@@ -108,7 +108,6 @@ def ipw_bootstrap_ci(weights: DataFrame, replicates: int = 200, level: float = 0
     whole accounts instead, which respects within-account correlation.  An arm empty
     in a replicate counts as mean 0.
     """
-    ate = ipw_effect(weights).first()["ate"]
     units = ["account_id", "month"] if cluster is None else [cluster]
     treated = F.col("treatment_active") == 1
     if cluster is None:
@@ -118,15 +117,15 @@ def ipw_bootstrap_ci(weights: DataFrame, replicates: int = 200, level: float = 0
     else:
         reduced = weights.groupBy(cluster, F.when(treated, 1).otherwise(0).alias("t")).agg(
             F.sum(F.col("weight") * F.col("revenue")).alias("wy"), F.sum("weight").alias("ww"))
-    reps = replicate_weights(reduced, units, replicates, seed)
+    reps = replicate_weights(reduced, units, replicates, seed, with_full_sample=True)
     tt = F.col("t") == 1
     per = reps.groupBy("replicate").agg(
-        F.coalesce(F.try_divide(F.sum(F.when(tt, F.col("w") * F.col("wy"))), F.sum(F.when(tt, F.col("w") * F.col("ww")))),
-                   F.lit(0.0)).alias("tm"),
-        F.coalesce(F.try_divide(F.sum(F.when(~tt, F.col("w") * F.col("wy"))),
-                                F.sum(F.when(~tt, F.col("w") * F.col("ww")))), F.lit(0.0)).alias("cm"))
-    ci = percentile_interval(per.select((F.col("tm") - F.col("cm")).alias("ate")), "ate", level)
-    return ci.select(F.lit("ipw").alias("method"), F.lit(ate).cast("double").alias("ate"), "ci_lower", "ci_upper",
+        F.try_divide(F.sum(F.when(tt, F.col("w") * F.col("wy"))), F.sum(F.when(tt, F.col("w") * F.col("ww")))).alias("tm"),
+        F.try_divide(F.sum(F.when(~tt, F.col("w") * F.col("wy"))), F.sum(F.when(~tt, F.col("w") * F.col("ww")))).alias("cm"))
+    # the estimate is NULL with an empty arm; a replicate's empty arm counts as mean 0
+    replicate_ate = F.coalesce("tm", F.lit(0.0)) - F.coalesce("cm", F.lit(0.0))
+    ci = estimate_and_interval(per, F.col("tm") - F.col("cm"), replicate_ate, level)
+    return ci.select(F.lit("ipw").alias("method"), F.col("estimate").cast("double").alias("ate"), "ci_lower", "ci_upper",
                      "n_replicates")
 
 
@@ -193,20 +192,18 @@ def dml_bootstrap_ci(residuals: DataFrame, replicates: int = 200, level: float =
     Residuals are reduced to two sums per account before resampling; replicates with a
     zero denominator are skipped, and with none left the interval collapses to the estimate.
     """
-    ate = dml_effect(residuals).first()["ate"]
     per_unit = residuals.groupBy("account_id").agg(F.sum(F.col("y_res") * F.col("t_res")).alias("num"),
                                                    F.sum(F.col("t_res") ** 2).alias("den"))
-    reps = replicate_weights(per_unit, ["account_id"], replicates, seed, distinct_draws)
+    reps = replicate_weights(per_unit, ["account_id"], replicates, seed, distinct_draws, with_full_sample=True)
     per = reps.groupBy("replicate").agg(F.sum(F.col("w") * F.col("num")).alias("num"),
                                         F.sum(F.col("w") * F.col("den")).alias("den"))
-    ci = percentile_interval(per.filter(F.col("den") != 0).select((F.col("num") / F.col("den")).alias("ate")),
-                             "ate", level)
-    est = F.lit(ate).cast("double")
+    slope = F.when(F.col("den") != 0, F.col("num") / F.col("den"))
+    ci = estimate_and_interval(per, F.coalesce(slope, F.lit(0.0)), slope, level)
+    est = F.col("estimate").cast("double")
     return ci.select(F.lit("dml").alias("method"), est.alias("ate"),
                      F.coalesce("ci_lower", est).alias("ci_lower"), F.coalesce("ci_upper", est).alias("ci_upper"),
                      "n_replicates")
 
-
 def dml_effect_by_segment(residuals: DataFrame, segments: DataFrame, replicates: int = 200, level: float = 0.95,
                           seed: str = "dml-segment") -> DataFrame:
     """Double-ML slope within each segment, with a percentile interval from account resamples.
@@ -214,27 +211,27 @@ def dml_effect_by_segment(residuals: DataFrame, segments: DataFrame, replicates:
     ``segments`` maps ``account_id`` to ``segment`` (one segment per account, so an
     account's rows never split across segments); accounts without one are left out.
     Residuals are reduced to two sums per account, joined to the account's segment, and
-    every replicate of every segment is built by one aggregate keyed by (segment,
-    replicate).  A segment whose treatment residuals are all zero has no slope (NULL);
-    replicates with a zero denominator are skipped, and with none left the interval
-    collapses to the estimate.
+    every replicate of every segment, with the full sample as one more replicate, is
+    built by one aggregate keyed by (segment, replicate).  A segment whose treatment
+    residuals are all zero has no slope (NULL); replicates with a zero denominator are
+    skipped, and with none left the interval collapses to the estimate.
     """
     per_unit = residuals.groupBy("account_id").agg(
         F.sum(F.col("y_res") * F.col("t_res")).alias("num"), F.sum(F.col("t_res") ** 2).alias("den"),
         F.count(F.lit(1)).alias("n_rows"))
-    units = per_unit.join(segments.select("account_id", "segment"), "account_id").persist()
-    est = units.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n_accounts"), F.sum("n_rows").alias("n_rows"),
-        F.try_divide(F.sum("num"), F.sum("den")).alias("ate"))
+    units = per_unit.join(segments.select("account_id", "segment"), "account_id")
+    reps = replicate_weights(units, ["account_id"], replicates, seed, with_full_sample=True)
+    per = reps.groupBy("segment", "replicate").agg(
+        F.sum(F.col("w") * F.col("num")).alias("num"), F.sum(F.col("w") * F.col("den")).alias("den"),
+        F.count(F.lit(1)).alias("n_accounts"), F.sum("n_rows").alias("n_rows"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    reps = replicate_weights(units, ["account_id"], replicates, seed)
-    per = reps.groupBy("segment", "replicate").agg(F.sum(F.col("w") * F.col("num")).alias("num"),
-                                                   F.sum(F.col("w") * F.col("den")).alias("den"))
-    slope = F.col("num") / F.col("den")
-    ci = per.filter(F.col("den") != 0).groupBy("segment").agg(
-        F.percentile(slope, lo).alias("ci_lower"), F.percentile(slope, hi).alias("ci_upper"),
-        F.count(F.lit(1)).cast("int").alias("n_replicates"))
-    out = est.join(ci, "segment", "left")
+    full = F.col("replicate") == FULL_SAMPLE
+    slope = F.when(F.col("den") != 0, F.col("num") / F.col("den"))
+    stat = F.when(~full, slope)
+    out = per.groupBy("segment").agg(
+        F.max(F.when(full, F.col("n_accounts"))).alias("n_accounts"), F.max(F.when(full, F.col("n_rows"))).alias("n_rows"),
+        F.max(F.when(full, slope)).alias("ate"), F.percentile(stat, lo).alias("ci_lower"),
+        F.percentile(stat, hi).alias("ci_upper"), F.count(stat).cast("int").alias("n_replicates"))
     return out.select("segment", F.col("n_accounts").cast("long"), F.col("n_rows").cast("long"), "ate",
                       F.coalesce("ci_lower", "ate").alias("ci_lower"), F.coalesce("ci_upper", "ate").alias("ci_upper"),
-                      F.coalesce("n_replicates", F.lit(0)).alias("n_replicates")).orderBy("segment")
+                      "n_replicates").orderBy("segment")
