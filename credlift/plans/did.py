@@ -43,6 +43,8 @@ def did_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     ci = ops.did_bootstrap_ci(units, replicates=500).first()
     placebo = ops.did_placebo(panel, lead=2, replicates=500).first()
     cells = ops.did_effect(ops.did_cells(units)).first()
+    units.unpersist()
+    panel.unpersist()
     row = [("did", cells["treated_pre"], cells["treated_post"], cells["control_pre"], cells["control_post"],
             ci["ate"], ci["ci_lower"], ci["ci_upper"], ci["n_replicates"], placebo["false_start"],
             placebo["placebo_ate"], placebo["p_value"], placebo["p_value_centered"], placebo["parallel_trends"])]

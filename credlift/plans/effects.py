@@ -55,8 +55,7 @@ def ipw_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def ipw_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% percentile interval of the IPW effect from 200 row resamples, weights fixed."""
     c = cohort(spark, data_dir)
-    w = ops.ipw_weights(ops.propensity_scores(c)).persist()
-    return ops.ipw_bootstrap_ci(w, replicates=200)
+    return ops.ipw_bootstrap_ci(ops.ipw_weights(ops.propensity_scores(c)), replicates=200)
 
 
 def crossfit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +70,7 @@ def dml_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dml_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile interval of the double-ML effect from 200 account resamples of fixed residuals."""
-    res = ops.crossfit_residuals(cohort(spark, data_dir)).persist()
-    return ops.dml_bootstrap_ci(res, replicates=200)
+    return ops.dml_bootstrap_ci(ops.crossfit_residuals(cohort(spark, data_dir)), replicates=200)
 
 
 def cate_by_segment_dml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +93,13 @@ def compare_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     c = cohort(spark, data_dir)
     naive = ops.naive_effect(c).first()
-    w = ops.ipw_weights(ops.propensity_scores(c)).persist()
-    ipw = ops.ipw_bootstrap_ci(w, replicates=200).first()
-    res = ops.crossfit_residuals(c).persist()
-    dml = ops.dml_bootstrap_ci(res, replicates=200).first()
+    ipw = ops.ipw_bootstrap_ci(ops.ipw_weights(ops.propensity_scores(c)), replicates=200).first()
+    dml = ops.dml_bootstrap_ci(ops.crossfit_residuals(c), replicates=200).first()
     rows = [("naive", naive["ate"], None, None, naive["p_value"], naive["n_treated"] + naive["n_control"]),
             ("ipw", ipw["ate"], ipw["ci_lower"], ipw["ci_upper"], None, None),
             ("dml", dml["ate"], dml["ci_lower"], dml["ci_upper"], None, None)]
     n = c.count()
+    c.unpersist()
     rows = [(m, a, lo, hi, p, n) for m, a, lo, hi, p, _ in rows]
     return spark.createDataFrame(rows, "method string, ate double, ci_lower double, ci_upper double, "
                                        "p_value double, n_rows long")

@@ -43,11 +43,9 @@ def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = panel_ops.analysis_cohort(panel).persist()
     naive = eff_ops.naive_effect(cohort).first()
     rows.append(("effects", "naive_ate", naive["ate"], None, None, None))
-    weights = eff_ops.ipw_weights(eff_ops.propensity_scores(cohort)).persist()
-    ipw = eff_ops.ipw_bootstrap_ci(weights, replicates=200).first()
+    ipw = eff_ops.ipw_bootstrap_ci(eff_ops.ipw_weights(eff_ops.propensity_scores(cohort)), replicates=200).first()
     rows.append(("effects", "ipw_ate", ipw["ate"], ipw["ci_lower"], ipw["ci_upper"], None))
-    residuals = eff_ops.crossfit_residuals(cohort).persist()
-    dml = eff_ops.dml_bootstrap_ci(residuals, replicates=200).first()
+    dml = eff_ops.dml_bootstrap_ci(eff_ops.crossfit_residuals(cohort), replicates=200).first()
     rows.append(("effects", "dml_ate", dml["ate"], dml["ci_lower"], dml["ci_upper"], None))
 
     units = did_ops.account_periods(panel).persist()
@@ -104,6 +102,8 @@ def evidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     review = bool(max_psi is not None and max_psi > REVIEW_PSI)
     rows.append(("governance", "pause", 1.0 if pause else 0.0, None, None, "pause" if pause else "ok"))
     rows.append(("governance", "review", 1.0 if review else 0.0, None, None, "review" if review else "ok"))
+    for cached in (check, table, snap, units, cohort, panel):
+        cached.unpersist()
     return spark.createDataFrame(rows, EVIDENCE_SCHEMA)
 
 
