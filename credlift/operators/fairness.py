@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credlift.operators.bootstrap import replicate_weights
+from credlift.operators.bootstrap import FULL_SAMPLE, replicate_weights
 from credlift.operators.quantiles import exact_quantiles
 from credlift.sources.dims import checked_broadcast
 
@@ -56,24 +56,44 @@ def group_confusion(scored: DataFrame, threshold: float | None = None, group: st
                       *[F.col(c).cast("long") for c in ("tp", "fp", "fn", "tn")], "tpr", "fpr")
 
 
-def disparity_bootstrap(scored: DataFrame, predicted: Column, replicates: int = 200, level: float = 0.95,
-                        seed: str = "fair", group: str = "segment") -> DataFrame:
-    """Percentile intervals of max - min TPR and FPR across groups over row resamples.
+def _disparities(scored: DataFrame, predicted: Column, replicates: int, level: float, seed: str,
+                 group: str) -> DataFrame:
+    """The TPR and FPR spreads of the full sample and their replicate intervals, in one pass.
 
-    Predictions stay fixed; a replicate in which some group has no rows is dropped.
+    The full sample rides along as replicate ``FULL_SAMPLE``; it also fixes the number
+    of groups, and a replicate in which some group has no rows is dropped.
     """
-    n_groups = scored.select(group).distinct().count()
     rows = scored.select("account_id", group, "label", predicted.alias("pred"))
-    reps = replicate_weights(rows, ["account_id"], replicates, seed)
+    reps = replicate_weights(rows, ["account_id"], replicates, seed, with_full_sample=True)
     per = confusion(reps, F.col("pred"), group, weight=F.col("w"), keys=["replicate"])
     spread = per.groupBy("replicate").agg(
         F.count(F.lit(1)).alias("g"), (F.max("tpr") - F.min("tpr")).alias("tpr_disp"),
-        (F.max("fpr") - F.min("fpr")).alias("fpr_disp")).filter(F.col("g") == n_groups)
+        (F.max("fpr") - F.min("fpr")).alias("fpr_disp"))
+    full = F.col("replicate") == FULL_SAMPLE
+    # the window spans one row per replicate
+    n_groups = F.max(F.when(full, F.col("g"))).over(Window.partitionBy(F.lit(0)))
+    kept = spread.withColumn("_keep", ~full & (F.col("g") == n_groups))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    return spread.agg(
-        F.percentile("tpr_disp", lo).alias("tpr_ci_lower"), F.percentile("tpr_disp", hi).alias("tpr_ci_upper"),
-        F.percentile("fpr_disp", lo).alias("fpr_ci_lower"), F.percentile("fpr_disp", hi).alias("fpr_ci_upper"),
-        F.count(F.lit(1)).cast("int").alias("n_replicates"))
+
+    def rep(col):
+        return F.when(F.col("_keep"), F.col(col))
+
+    return kept.agg(
+        F.max(F.when(full, F.col("tpr_disp"))).alias("tpr_disparity"),
+        F.max(F.when(full, F.col("fpr_disp"))).alias("fpr_disparity"),
+        F.percentile(rep("tpr_disp"), lo).alias("tpr_ci_lower"), F.percentile(rep("tpr_disp"), hi).alias("tpr_ci_upper"),
+        F.percentile(rep("fpr_disp"), lo).alias("fpr_ci_lower"), F.percentile(rep("fpr_disp"), hi).alias("fpr_ci_upper"),
+        F.count_if(F.col("_keep")).cast("int").alias("n_replicates"))
+
+
+def disparity_bootstrap(scored: DataFrame, predicted: Column, replicates: int = 200, level: float = 0.95,
+                        seed: str = "fair", group: str = "segment") -> DataFrame:
+    """Percentile intervals of max - min TPR and FPR across groups over row resamples.
+
+    Predictions stay fixed; a replicate in which some group has no rows is dropped.
+    """
+    out = _disparities(scored, predicted, replicates, level, seed, group)
+    return out.select("tpr_ci_lower", "tpr_ci_upper", "fpr_ci_lower", "fpr_ci_upper", "n_replicates")
 
 
 def equalized_odds_audit(scored: DataFrame, threshold: float | None = None, replicates: int = 200,
@@ -89,15 +109,11 @@ def equalized_odds_audit(scored: DataFrame, threshold: float | None = None, repl
         df = scored
         th = median(scored) if threshold is None else threshold
         predicted = F.col("score") > F.lit(th)
-    per = confusion(df, predicted)
-    disp = per.agg((F.max("tpr") - F.min("tpr")).alias("tpr_disparity"),
-                   (F.max("fpr") - F.min("fpr")).alias("fpr_disparity")).first()
-    ci = disparity_bootstrap(df, predicted, replicates)
+    out = _disparities(df, predicted, replicates, 0.95, "fair", "segment")
     violated = (F.col("tpr_ci_lower") > VIOLATION_LEVEL) | (F.col("fpr_ci_lower") > VIOLATION_LEVEL)
-    return ci.select(F.lit(policy).alias("policy"), F.lit(disp["tpr_disparity"]).cast("double").alias("tpr_disparity"),
-                     "tpr_ci_lower", "tpr_ci_upper",
-                     F.lit(disp["fpr_disparity"]).cast("double").alias("fpr_disparity"), "fpr_ci_lower",
-                     "fpr_ci_upper", F.coalesce(violated, F.lit(False)).alias("violation"), "n_replicates")
+    return out.select(F.lit(policy).alias("policy"), F.col("tpr_disparity").cast("double"), "tpr_ci_lower",
+                      "tpr_ci_upper", F.col("fpr_disparity").cast("double"), "fpr_ci_lower", "fpr_ci_upper",
+                      F.coalesce(violated, F.lit(False)).alias("violation"), "n_replicates")
 
 
 def group_thresholds(scored: DataFrame, target_tpr: float | None = None, steps: int = GRID_STEPS,
