@@ -203,6 +203,36 @@ def test_bracketed_quantiles_equal_exact(spark):
         assert got[g] == pytest.approx(list(want), abs=1e-9)
 
 
+def test_narrowed_bracket_holds_the_ranks(spark):
+    """Histogram narrowing from the whole range finds ranks k and k+1 or a small bracket holding them."""
+    from credlift.operators.quantiles import narrow_bracket
+
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([np.zeros(3000), np.round(rng.lognormal(2, 2, 7000), 3), [1e9]])  # a heavy tie and a far outlier
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    ordered = np.sort(vals)
+    for k in (0, 2999, 3000, 5000, 9998, 9999, 10000):
+        k1 = min(k + 1, len(vals) - 1)
+        lo, hi, below, found = narrow_bracket(df, "v", k, k1, float(vals.min()), float(vals.max()), 0, rank_limit=40)
+        if found is not None:
+            assert found == (ordered[k], ordered[k1])
+        else:
+            assert below == int((vals < lo).sum())
+            assert lo <= ordered[k] <= hi and lo <= ordered[k1] <= hi
+            assert int(((vals >= lo) & (vals <= hi)).sum()) <= 40
+
+
+def test_quantiles_of_a_large_tie_equal_exact(spark):
+    """A quantile that falls inside a block of equal values is read off without ranking the block."""
+    from credlift.operators.quantiles import exact_quantiles
+
+    vals = np.concatenate([np.zeros(6000), np.arange(1, 4001, dtype=float)])
+    df = spark.createDataFrame([(1, float(v)) for v in vals], "g long, v double")
+    probs = [0.1, 0.5, 0.6, 0.61, 0.99]
+    got = exact_quantiles(df, ["g"], "v", probs, small_group_limit=0, accuracy=1000).first()
+    assert list(got["q"]) == pytest.approx(list(np.quantile(vals, probs)), abs=1e-9)
+
+
 def test_compare_estimators_recovers_planted_effect(spark, sf001):
     """Naive is biased upward by confounding; IPW and double ML land near the configured mean effect of 86."""
     from credlift.plans import effects as plans
