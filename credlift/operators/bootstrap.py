@@ -40,7 +40,10 @@ def replicate_weights(units: DataFrame, unit_cols: list[str], replicates: int, s
     if distinct_draws:
         w = F.least(w, F.lit(1))
     if with_full_sample:
-        w = F.when(F.col("replicate") == FULL_SAMPLE, F.lit(1)).otherwise(w)
+        # blended arithmetically, not by a CASE around w: expressions inside a conditional
+        # branch are not shared, and the draw would be hashed once per CDF step
+        is_full = (F.col("replicate") == FULL_SAMPLE).cast("int")
+        w = is_full + (F.lit(1) - is_full) * w
     return reps.withColumn("w", w.cast("double")).filter(F.col("w") > 0)
 
 
