@@ -176,13 +176,22 @@ def roc_auc(scored: DataFrame, buckets: int = 4096) -> DataFrame:
     Rows are reduced to positive and negative counts per distinct score.  The running
     count of negatives below each score is a two-level prefix sum: totals per score
     bucket (a small window over buckets) plus a window within each bucket, so no window
-    ever spans all scores.  Scores must lie in [0, 1].
+    ever spans all scores.  Buckets are equal-frequency score ranges (edges from a
+    sketch, assigned by binary search), so however tightly the scores cluster, a bucket
+    holds about 1/``buckets`` of the rows and so at most that many distinct scores.
     """
+    from pyspark.ml.feature import Bucketizer
+
     per_score = scored.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("pos"),
                                             F.count_if(F.col("label") != 1).alias("neg"))
-    b = F.least(F.floor(F.col("score") * buckets), F.lit(buckets - 1)).cast("int")
-    per_score = per_score.withColumn("bucket", b)
+    probs = [i / buckets for i in range(1, buckets)]
+    # equal-frequency in rows, so at most about n/buckets distinct scores per bucket
+    edges = scored.agg(F.percentile_approx("score", probs, 10 * buckets)).first()[0] or []
+    splits = [float("-inf"), *sorted({float(e) for e in edges}), float("inf")]
+    per_score = Bucketizer(splits=splits, inputCol="score", outputCol="_b", handleInvalid="keep").transform(
+        per_score).withColumn("bucket", F.col("_b").cast("int")).drop("_b")
     tot = per_score.groupBy("bucket").agg(F.sum("neg").alias("bneg"))
+    # the window spans one row per bucket
     wb = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = tot.withColumn("neg_before_bucket", F.coalesce(F.sum("bneg").over(wb), F.lit(0))).select(
         "bucket", "neg_before_bucket")

@@ -103,6 +103,21 @@ def test_roc_auc_ties_count_half(spark):
     assert out["auc"] == pytest.approx(0.875)
 
 
+def test_roc_auc_of_clustered_scores_matches_pair_count(spark):
+    """Scores packed into a range narrower than one equal-width bucket, with ties, against all-pairs counting."""
+    import numpy as np
+
+    rng = np.random.default_rng(23)
+    scores = np.round(0.05 + rng.uniform(0, 1e-4, 3000), 9)
+    scores[:500] = 0.05  # a block of ties
+    labels = (rng.uniform(size=3000) < 0.1 + 2000 * (scores - 0.05)).astype(int)
+    pos, neg = scores[labels == 1], scores[labels == 0]
+    want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    got = fairness.roc_auc(_scored(spark, [(float(s), int(y)) for s, y in zip(scores, labels)]), buckets=64).first()
+    assert got["n_pos"] == len(pos) and got["n_neg"] == len(neg)
+    assert got["auc"] == pytest.approx(want, abs=1e-12)
+
+
 def test_roc_auc_invariant_to_monotone_transform(spark):
     rows = [(0.05 * i, i % 3 == 0) for i in range(1, 20)]
     a = fairness.roc_auc(_scored(spark, [(s, int(y)) for s, y in rows])).first()["auc"]
