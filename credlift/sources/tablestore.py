@@ -12,7 +12,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,13 +103,33 @@ def write_partitions(df: DataFrame, root: str, partition_col: str, note: str = "
     version = new_version()
     path = f"{root.rstrip('/')}/v={version}"
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    values = [str(r[0]) for r in spark.read.parquet(path).select(partition_col).distinct().collect()]
+    values = written_partition_values(spark, path, partition_col)
     entries = spark.createDataFrame([(version, v, None) for v in values], PARTITION_MANIFEST_SCHEMA) \
         .withColumn("saved_at", F.current_timestamp())
     entries.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{_PARTS}")
     return version
 
 
+def written_partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """The partition folder values present under ``path``, read from its file names.
+
+    Spark names each partition folder ``<col>=<value>`` (special characters escaped, a
+    NULL as its default-partition name); the listing the reader makes anyway gives the
+    values without reading a single row.  They are kept as written in the folder names,
+    so paths rebuilt from them name the same folders.  A write of no rows leaves no data
+    files and no values.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    prefix = f"{partition_col}="
+    # each data file sits directly in its partition folder; the listing gives URIs, whose
+    # own encoding is undone to get the folder name as it is on storage
+    folders = {unquote(f.rsplit("/", 2)[-2]) for f in files}
+    return sorted(d[len(prefix):] for d in folders if d.startswith(prefix))
+
+
 def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
     """Partition value -> version currently holding it."""
     try:

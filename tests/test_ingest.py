@@ -123,3 +123,17 @@ def test_decide_batch_rerun_replaces_output(spark, sf001):
     second = policy_plans.decide_batch(spark, sf001).collect()
     assert sorted(first) == sorted(second)
     assert manifest(spark, root).count() == versions + 1
+
+
+def test_partitioned_store_round_trips_awkward_values(spark):
+    """Partition values that need escaping, and a NULL, come back from the store unchanged."""
+    from credlift.sources.tablestore import read_partitions, write_partitions
+
+    root = tempfile.mkdtemp(prefix="credlift-parts-")
+    rows = [(1, "x=y"), (2, "a b"), (3, "50%"), (4, None), (5, "x=y")]
+    df = spark.createDataFrame(rows, "id long, part string")
+    write_partitions(df, root, "part")
+    back = sorted((r["id"], r["part"]) for r in read_partitions(spark, root, "part").collect())
+    assert back == sorted(rows, key=lambda r: r[0])
+    empty = write_partitions(df.filter("id < 0"), f"{root}-empty", "part")
+    assert empty
