@@ -27,8 +27,7 @@ def did_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% percentile interval from 500 account resamples."""
-    units = _units(spark, data_dir).persist()
-    return ops.did_bootstrap_ci(units, replicates=500)
+    return ops.did_bootstrap_ci(_units(spark, data_dir), replicates=500)
 
 
 def did_placebo(spark: SparkSession, data_dir: str) -> DataFrame:
