@@ -29,8 +29,8 @@ from credlift.llm.unit_cache import UnitCache, split_units
 # Where a text is cut before merging; tokens never span two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PAIR_MEMO = 1_000_000
-_PIECE_MEMO = 600_000
+_PAIR_MEMO = 500_000
+_PIECE_MEMO = 250_000
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
