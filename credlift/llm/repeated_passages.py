@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlift.llm.storage import saved
+from credlift.llm.storage import cannot_match, may_match, saved, without_keys
 from credlift.llm.words import join_hashes, mix, sequence_hashes, split_words, word_hashes
 
 WINDOW_WORDS = 20
@@ -31,6 +31,8 @@ PHRASE_WORDS = 8
 ROUNDS = 2
 
 _OUTSIDE = np.uint64(1 << 63)
+# Stands for all windows of a text.
+_EVERYWHERE = -1
 
 
 def symbol_starts(hashes: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -104,6 +106,8 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.zeros(len(words) + 1, np.int64)
             if starts.is_valid:
                 at = np.unique(starts.values.to_numpy(zero_copy_only=False))
+                if at[0] == _EVERYWHERE:
+                    at = np.arange(len(words) - WINDOW_WORDS + 1)
                 edges[at] += 1
                 np.subtract.at(edges, at + WINDOW_WORDS, 1)
             keep = np.cumsum(edges[:-1]) == 0
@@ -119,15 +123,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """One row per document: doc_id, n_words, n_removed and kept_text, the kept words joined by one space."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    phrases = saved(known.mapInArrow(_phrases, "doc_id long, phrase long, times int"), "phrases")
+    # all windows of a copied text start earlier in the first document that has it
+    same = known.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("sum_1"),
+                        F.xxhash64(F.lit(1), "text").alias("sum_2"))
+    first = same.where("size > 0").groupBy("size", "sum_1", "sum_2").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    copies = saved(same.join(first, ["size", "sum_1", "sum_2"]).where("doc_id > first").select("doc_id").distinct(), "copied-texts")
+
+    single = without_keys(known, copies, "doc_id")
+    phrases = saved(single.mapInArrow(_phrases, "doc_id long, phrase long, times int"), "phrases")
     repeated = phrases.groupBy("phrase").agg(F.sum("times").alias("times")).where("times > 1").select("phrase")
-    shared = phrases.join(repeated, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
-    windows = saved(known.join(shared, "doc_id").select("doc_id", "text", "phrases").mapInArrow(
+    shared = saved(phrases.join(repeated, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases")), "shared-phrases")
+    windows = saved(may_match(known, shared, "doc_id").join(shared, "doc_id").select("doc_id", "text", "phrases").mapInArrow(
         _windows, "phrase long, window long, doc_id long, start int"), "windows")
     place = F.struct("doc_id", "start")
     firsts = (windows.groupBy("phrase", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
               .where("times > 1").drop("times"))
     later = (windows.join(firsts, ["phrase", "window"]).where(place > F.col("first"))
              .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-    return texts.join(later, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    cut = saved(later.union(copies.select("doc_id", F.array(F.lit(_EVERYWHERE)).alias("starts"))), "repeated-windows")
+    whole = cannot_match(texts, cut, "doc_id").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))
+    return whole.union(may_match(texts, cut, "doc_id").join(cut, "doc_id", "left").select("doc_id", "text", "starts")).mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, kept_text string")

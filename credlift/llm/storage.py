@@ -23,10 +23,25 @@ def bucket_of(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
 
 
+def _with_bucket(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+    buckets = keys.select(bucket_of(column).alias("_bucket")).distinct()
+    return df.withColumn("_bucket", bucket_of(column)).join(F.broadcast(buckets), "_bucket", how).drop("_bucket")
+
+
 def may_match(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in ``keys``: all that do, and few others.
 
     It spares the shuffle of a wide table before an exact join with a small part of its keys.
     """
-    buckets = keys.select(bucket_of(column).alias("_bucket")).distinct()
-    return df.withColumn("_bucket", bucket_of(column)).join(F.broadcast(buckets), "_bucket", "left_semi").drop("_bucket")
+    return _with_bucket(df, keys, column, "left_semi")
+
+
+def cannot_match(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` that ``may_match`` leaves out."""
+    return _with_bucket(df, keys, column, "left_anti")
+
+
+def without_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is not in ``keys``; only rows that may match are shuffled."""
+    checked = may_match(df, keys, column).join(keys.select(column), column, "left_anti").select(*df.columns)
+    return cannot_match(df, keys, column).select(*df.columns).unionByName(checked)
