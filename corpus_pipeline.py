@@ -15,7 +15,7 @@ from credlift.llm.byte_pairs import BytePairCodec
 from credlift.llm.exact_copies import exact_copies
 from credlift.llm.near_copies import near_copies
 from credlift.llm.source_mixing import mix_sources
-from credlift.llm.storage import saved
+from credlift.llm.storage import saved, without_keys
 from credlift.llm.toxicity import score_toxicity
 
 
@@ -25,8 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    dropped = groups.where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, saved(groups.where("NOT kept").select("doc_id"), "dropped"), "doc_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
