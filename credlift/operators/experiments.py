@@ -86,24 +86,15 @@ def power_curve(sizes: DataFrame, alpha: float = 0.05, n_min: int = 10, n_max: i
 
 # --------------------------------------------------------------------------- assignment
 
-MAX_EXPERIMENTS = 100_000
-
-
 def randomize_assignment(units: DataFrame, experiments: DataFrame, seed: str = "assign") -> DataFrame:
     """A reproducible Bernoulli arm for every (experiment, account).
 
     The draw hashes the seed, experiment id and account id, so it ignores partitioning
-    and pairs are independent.  The catalogue is small (size checked) and is inlined as
-    an array, so the fan-out is a generator over the accounts rather than a join.
+    and pairs are independent.  Every pair is part of the result, which makes this a
+    product of the two tables; the catalogue is broadcast while its checked size allows.
     """
-    rows = experiments.select("experiment_id", "treatment_share").limit(MAX_EXPERIMENTS + 1).collect()
-    if len(rows) > MAX_EXPERIMENTS:
-        raise ValueError("experiment catalogue too large to inline")
-    if not rows:
-        return units.sparkSession.createDataFrame([], "experiment_id long, account_id long, arm string")
-    cat = F.array(*[F.struct(F.lit(int(r[0])).cast("long").alias("experiment_id"),
-                             F.lit(float(r[1])).alias("share")) for r in rows])
-    pairs = units.select("account_id", F.explode(cat).alias("e")).select("e.experiment_id", "account_id", "e.share")
+    catalogue = experiments.select("experiment_id", F.col("treatment_share").cast("double").alias("share"))
+    pairs = units.select("account_id").crossJoin(checked_broadcast(catalogue))
     u = keyed_uniform(seed, F.col("experiment_id"), F.col("account_id"))
     return pairs.select("experiment_id", "account_id",
                         F.when(u < F.col("share"), "treatment").otherwise("control").alias("arm"))

@@ -135,7 +135,7 @@ def group_thresholds(scored: DataFrame, target_tpr: float | None = None, steps:
     cells = pos.groupBy("segment", below.alias("cell")).agg(F.count(F.lit(1)).alias("c"))
     groups = scored.groupBy("segment").agg(F.count_if(F.col("label") == 1).alias("n_pos"))
     grid = groups.select("segment", "n_pos", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("i"))
-    above = cells.select("segment", "c", F.explode(F.sequence(F.lit(0), F.col("cell") - 1)).alias("i")) \
+    above = cells.filter("cell > 0").select("segment", "c", F.explode(F.sequence(F.lit(0), F.col("cell") - 1)).alias("i")) \
         .filter(F.col("i") <= steps).groupBy("segment", "i").agg(F.sum("c").alias("k"))
     curve = grid.join(above, ["segment", "i"], "left").select(
         "segment", "i", F.element_at(grid_values, F.col("i") + 1).alias("th"),
@@ -187,7 +187,7 @@ def roc_auc(scored: DataFrame, buckets: int = 4096) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     # equal-frequency in rows, so at most about n/buckets distinct scores per bucket
     edges = scored.agg(F.percentile_approx("score", probs, 10 * buckets)).first()[0] or []
-    splits = [float("-inf"), *sorted({float(e) for e in edges}), float("inf")]
+    splits = [float("-inf"), *sorted({float(e) for e in edges} or {0.5}), float("inf")]
     per_score = Bucketizer(splits=splits, inputCol="score", outputCol="_b", handleInvalid="keep").transform(
         per_score).withColumn("bucket", F.col("_b").cast("int")).drop("_b")
     tot = per_score.groupBy("bucket").agg(F.sum("neg").alias("bneg"))

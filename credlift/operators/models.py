@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+import warnings
 from warnings import warn
 from dataclasses import dataclass, field
 
@@ -87,6 +88,7 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, l2: float = 1.0
         beta = beta + step
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
             return LogisticModel(float(beta[0]), [float(b) for b in beta[1:]], list(features), n_rows, it)
+    warnings.warn(f"the logistic fit still moved after {max_iter} steps", RuntimeWarning, stacklevel=2)
     return LogisticModel(float(beta[0]), [float(b) for b in beta[1:]], list(features), n_rows or 0, max_iter)
 
 
@@ -252,7 +254,8 @@ def fit_cox(df: DataFrame, covariates: list[str], duration: str = "duration", ev
             cand = beta + t * step
             rows_c = _per_duration_sums(df, covariates, cand, means, sds, duration, event)
             ll_c, grad_c, info_c = _efron_terms(rows_c, p, cand, n, penalizer, spark)
-            if ll_c >= ll - 1e-12 or t < 1e-4:
+            # sums over many rows are exact to a share of their size only
+            if ll_c >= ll - 1e-11 * max(1.0, abs(ll)) or t < 1e-4:
                 break
             t *= 0.5
         converged = np.max(np.abs(cand - beta)) < tol

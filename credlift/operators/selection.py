@@ -50,10 +50,12 @@ def select_smallest(df: DataFrame, group_cols: list[str], u_col: str, k: Column,
     # every group gets a row, so groups with k = 0 select nothing
     cut = sizes.join(boundary, group_cols, "left").select(*group_cols, "_bbin", "_need")
     marked = binned.join(checked_broadcast(cut), group_cols, "left")
-    # ranking within (group, bin) keeps every window partition small, hot groups included
+    # bins below the boundary are taken and those above it dropped as they are; only the
+    # boundary's own bin is shuffled and ranked
     tie = order_cols if order_cols is not None else [c for c in df.columns if c != u_col and c not in group_cols]
     order = [F.col(u_col)] + [F.col(c) for c in tie]
     rank = F.row_number().over(Window.partitionBy(*group_cols, "_bin").orderBy(*order))
-    chosen = F.col("_bbin").isNotNull() & ((F.col("_bin") < F.col("_bbin"))
-                                           | ((F.col("_bin") == F.col("_bbin")) & (rank <= F.col("_need"))))
-    return marked.withColumn(flag, chosen).drop("_bin", "_bbin", "_need")
+    on_boundary = F.coalesce(F.col("_bin") == F.col("_bbin"), F.lit(False))
+    clear = marked.filter(~on_boundary).withColumn(flag, F.coalesce(F.col("_bin") < F.col("_bbin"), F.lit(False)))
+    ranked = marked.filter(on_boundary).withColumn(flag, rank <= F.col("_need"))
+    return clear.unionByName(ranked).drop("_bin", "_bbin", "_need")

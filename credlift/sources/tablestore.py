@@ -29,6 +29,20 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if there is no such path; any other failure is raised.
+
+    A manifest that cannot be read must never pass for a table without versions: writers
+    would then replace what it lists.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def new_version() -> str:
     """A version name that sorts in save order: microsecond time, then a random tail."""
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
@@ -66,11 +80,8 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Newest committed version of a table, or None."""
-    try:
-        row = manifest(spark, root).agg(F.max("version").alias("v")).first()
-    except Exception:
-        return None
-    return row["v"] if row else None
+    entries = read_if_exists(spark, f"{root.rstrip('/')}/{_MANIFEST}", MANIFEST_SCHEMA)
+    return None if entries is None else entries.agg(F.max("version").alias("v")).first()["v"]
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -132,9 +143,8 @@ def written_partition_values(spark: SparkSession, path: str, partition_col: str)
 
 def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
     """Partition value -> version currently holding it."""
-    try:
-        m = spark.read.schema(PARTITION_MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{_PARTS}")
-    except Exception:
+    m = read_if_exists(spark, f"{root.rstrip('/')}/{_PARTS}", PARTITION_MANIFEST_SCHEMA)
+    if m is None:
         return {}
     return {r["partition"]: r["v"] for r in m.groupBy("partition").agg(F.max("version").alias("v")).collect()}
 

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from credlift.sources.tablestore import latest_version, read_latest, write_version
+from credlift.sources.tablestore import latest_version, read_if_exists, read_latest, write_version
 
-# How far behind the newest event time a copy or a late row may still arrive.
-LATE_HORIZON = "6 days"
+# Files that one batch takes, so the first run over a long backlog stays bounded.
+FILES_PER_BATCH = 256
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None,
                 glob: str | None = None) -> DataFrame:
-    """A Parquet folder (or file) as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """A Parquet folder (or a pattern of files and folders) as a stream, with the declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
@@ -99,11 +97,8 @@ def committed_batches_sink(out_root: str, outputs: dict[str, Callable[[DataFrame
 
 def read_committed(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
     """Rows of one output over the newest committed attempt of every batch."""
-    try:
-        log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{out_root}/_batches")
-        latest = log.groupBy("batch_id").agg(F.max_by("attempt", "saved_at").alias("attempt")).collect()
-    except Exception:
-        latest = []
+    log = read_if_exists(spark, f"{out_root}/_batches", BATCH_LOG_SCHEMA)
+    latest = [] if log is None else log.groupBy("batch_id").agg(F.max_by("attempt", "saved_at").alias("attempt")).collect()
     paths = [f"{out_root}/{name}/batch={r['batch_id']}/attempt={r['attempt']}" for r in latest]
     if not paths:
         return spark.createDataFrame([], schema)

@@ -10,8 +10,8 @@ from credlift.operators import drift as drift_ops
 from credlift.operators import experiments as exp_ops
 from credlift.sources import ingest
 from credlift.sources.schemas import EXPERIMENT_OBSERVATIONS
-from credlift.sources.tablestore import read_latest
-from credlift.streaming.common import (LATE_HORIZON, committed_batches_sink, read_committed, read_stream,
+from credlift.sources.tablestore import read_latest, write_version
+from credlift.streaming.common import (committed_batches_sink, read_committed, read_stream,
                                        run_to_end, upsert_versions)
 
 
@@ -19,13 +19,11 @@ def validated_stream(spark: SparkSession, source: str, experiments: DataFrame,
                      max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Observations as a stream: one row per obs_id, arms folded, each row with its reject reason.
 
-    Copies are identical rows, so de-duplicating on (obs_id, observed_at) under a
-    watermark on observed_at drops them wherever they fall, while the state for an
-    obs_id is released once the watermark has passed it.
+    The state keeps every obs_id, with no watermark: files may arrive in any order of time,
+    and a row is never too late to count.
     """
     raw = read_stream(spark, source, EXPERIMENT_OBSERVATIONS, max_files_per_trigger, glob)
-    unique = raw.withWatermark("observed_at", LATE_HORIZON).dropDuplicates(["obs_id", "observed_at"])
-    return ingest.validate_observations(unique, experiments)
+    return ingest.validate_observations(raw.dropDuplicates(["obs_id"]), experiments)
 
 
 def ingest_observations(spark: SparkSession, source: str, experiments: DataFrame, out_root: str,
@@ -88,9 +86,9 @@ def drift_stream(spark: SparkSession, source: str, experiments: DataFrame, basel
     """Per UTC day of observed_at, the stability index of outcomes against a frozen baseline.
 
     Outcomes are binned on the baseline edges as they arrive and counted per (day, bin)
-    in streaming state; a watermark bounds the state while still counting rows that
-    arrive up to the late horizon after they were observed.  Each batch's updated days
-    are merged into a versioned table of counts, from which the index is computed.
+    in streaming state, a few rows per day.  After each batch the updated counts are
+    merged into one versioned table and the index of every day so far is written to
+    another, ``out_root/index``: a day's value is there as soon as its rows are.
     """
     hist = drift_ops.checked_broadcast(baseline)
     edges = [r["bin_lo"] for r in hist.orderBy("bin").collect()]
@@ -103,13 +101,19 @@ def drift_stream(spark: SparkSession, source: str, experiments: DataFrame, basel
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       F.coalesce(F.col("bin"), F.lit(-1)).alias("bin"), "count"))
-    sink = upsert_versions(f"{out_root}/counts", ["window_start", "bin"])
-    writer = (counts.writeStream.outputMode("update").foreachBatch(sink)
+    merge_counts = upsert_versions(f"{out_root}/counts", ["window_start", "bin"])
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        merge_counts(batch, batch_id)
+        table = read_latest(batch.sparkSession, f"{out_root}/counts").withColumn("feature", F.lit("outcome")) \
+            .withColumn("bin", F.when(F.col("bin") >= 0, F.col("bin")))
+        psi = drift_ops.psi_from_counts(table, hist.withColumn("feature", F.lit("outcome")),
+                                        keys=["window_start", "window_end"])
+        days = psi.select("window_start", "window_end", F.col("n_current").alias("n"), "psi", "out_of_range_share",
+                          (F.col("psi") > drift_ops.PSI_ALERT).alias("drift"))
+        write_version(days.coalesce(1), f"{out_root}/index", note=f"batch {batch_id}")
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", f"{out_root}/_checkpoints/drift"))
     run_to_end(writer)
-    table = read_latest(spark, f"{out_root}/counts").withColumn("feature", F.lit("outcome")) \
-        .withColumn("bin", F.when(F.col("bin") >= 0, F.col("bin")))
-    psi = drift_ops.psi_from_counts(table, hist.withColumn("feature", F.lit("outcome")),
-                                    keys=["window_start", "window_end"])
-    return psi.select("window_start", "window_end", F.col("n_current").alias("n"), "psi", "out_of_range_share",
-                      (F.col("psi") > drift_ops.PSI_ALERT).alias("drift")).orderBy("window_start")
+    return read_latest(spark, f"{out_root}/index").orderBy("window_start")
