@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from credlift.operators import fairness as ops
@@ -84,6 +84,32 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.score_histogram(scored_snapshot(spark, data_dir))
 
 
+def audit_groups(snapshot: DataFrame, attribute: str) -> DataFrame:
+    """Rates of each group before and after mitigation, their gaps, and the audit's verdict before it."""
+    before = ops.group_confusion(snapshot)
+    after = ops.mitigated_audit(snapshot, ops.group_thresholds(snapshot)).select(
+        "segment", "threshold", F.col("tpr").alias("tpr_after"), F.col("fpr").alias("fpr_after"))
+    verdict = ops.equalized_odds_audit(snapshot).select("violation")  # one row
+    rates = before.select(
+        "segment", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_accounts"),
+        (F.col("tp") + F.col("fn")).alias("n_defaulters"), F.col("tpr").alias("tpr_before"), F.col("fpr").alias("fpr_before"))
+    groups = Window.partitionBy(F.lit(0))  # one row per group
+    gaps = {f"{rate}_gap_{when}": F.max(f"{rate}_{when}").over(groups) - F.min(f"{rate}_{when}").over(groups)
+            for when in ("before", "after") for rate in ("tpr", "fpr")}
+    return rates.join(after, "segment").crossJoin(F.broadcast(verdict)).select(
+        F.lit(attribute).alias("attribute"), F.col("segment").alias("group_value"), "n_accounts", "n_defaulters", "threshold",
+        "tpr_before", "fpr_before", "tpr_after", "fpr_after", *[gap.alias(name) for name, gap in gaps.items()], "violation")
+
+
+def fairness_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equalized-odds audit of the production risk score by region and by employment."""
+    accounts = inputs.accounts(spark, data_dir).select("account_id", "region", "employment")
+    snapshot = scored_snapshot(spark, data_dir).drop("segment").join(accounts, "account_id", "left").persist()
+    region, employment = (audit_groups(snapshot.withColumn("segment", F.coalesce(name, F.lit(UNKNOWN))), name)
+                          for name in ("region", "employment"))
+    return region.unionByName(employment)
+
+
 # --------------------------------------------------------------------------- refitted model
 
 def risk_scores_of(panel: DataFrame, test_share: float = 0.3) -> DataFrame:
