@@ -30,7 +30,7 @@ from credlift.llm.unit_cache import UnitCache, split_units
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PAIR_MEMO = 500_000
-_PIECE_MEMO = 250_000
+_PIECE_MEMO = 150_000
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -156,6 +156,13 @@ def _encoder(rank_file: bytes) -> tuple[PrefixEncoder, UnitCache]:
     return encoder, UnitCache(encoder.encode_units)
 
 
+@lru_cache(maxsize=2)
+def _token_table(rank_file: bytes) -> list[bytes]:
+    """Token bytes by id; all that decoding needs."""
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
 class BytePairCodec:
     """Column functions that encode and decode with one rank file, read once on the driver and broadcast."""
 
@@ -171,8 +178,7 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _encoder(ranks.value)[0].tokens
-            table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+            table = _token_table(ranks.value)
             for rows in batches:
                 yield pa.array([b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist()))
                                 for ids in rows], pa.binary())

@@ -11,7 +11,7 @@ _CUT = re.compile(r"(?<!\s) ")
 _RUN = re.compile(r"\s ")
 
 # Units a worker remembers before it starts afresh, and the longest unit worth keeping.
-CACHE_UNITS = 400_000
+CACHE_UNITS = 300_000
 CACHE_UNIT_CHARS = 48
 
 
