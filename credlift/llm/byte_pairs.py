@@ -21,7 +21,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credlift.llm.unit_cache import UnitCache, split_units
@@ -31,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PAIR_MEMO = 500_000
 _PIECE_MEMO = 150_000
+# Texts whose ids leave a worker together.
+_PASSED_TEXTS = 64
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -183,7 +185,17 @@ class BytePairCodec:
                 yield pa.array([b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist()))
                                 for ids in rows], pa.binary())
 
-        self._encode, self._decode = encode, decode
+        def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder, cache = _encoder(ranks.value)
+            for batch in batches:
+                for at in range(0, batch.num_rows, _PASSED_TEXTS):
+                    part = batch.slice(at, _PASSED_TEXTS)
+                    ids = [cache.encode(text.as_py() or "") for text in part["text"]]
+                    back = [b"".join(map(encoder.tokens.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in ids]
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary()), "decoded": pa.array(back, pa.binary())})
+
+        self._encode, self._decode, self._encode_and_decode = encode, decode, encode_and_decode
 
     def encode(self, text: Column | str) -> Column:
         """Ids of a text column, as binary of little-endian unsigned 32-bit integers."""
@@ -192,3 +204,12 @@ class BytePairCodec:
     def decode(self, ids: Column | str) -> Column:
         """Bytes that the ids stand for; the UTF-8 text when the ids came from a whole text."""
         return self._decode(ids)
+
+    def round_trips(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """One row per document: doc_id, ids and ``decoded``, the bytes that these ids stand for.
+
+        One worker does both, so a large text is neither sent twice nor held by two of them.
+        """
+        rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        kind = rows.schema["doc_id"].dataType.simpleString()
+        return rows.mapInArrow(self._encode_and_decode, f"doc_id {kind}, ids binary, decoded binary")

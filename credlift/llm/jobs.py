@@ -18,8 +18,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     codec = byte_pairs.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = _table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return ids.withColumn("decoded", codec.decode("ids")).select(
+    return codec.round_trips(_table(spark, data_dir, "documents")).select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

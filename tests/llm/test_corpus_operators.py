@@ -22,7 +22,7 @@ from credlift.llm.toxicity import fit_classifier, score_toxicity
 from credlift.session import work_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-PARTS = ["a", "the", " ", "  ", "\n", "\t ", "é", "日本", "42", "'s", "...", "aaaa", "ing", "\x1c", "²", "🙂", "\r\n", "Zug"]
+PARTS = ["a", "the", " ", "  ", "\n", "\t ", "é", "日本", "42", "'s", "...", "aaaa", "ing", "\x1c", "²", "🙂", "\r\n", "Zug", " Zug,", " it's.", " 42).", "!?"]
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
 
 
@@ -51,6 +51,8 @@ def test_byte_pairs_match_merging_and_decode_back(spark, docs, texts, plain):
         text = texts[row.doc_id // 3] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode_ordinary(text)
         assert row.back.decode() == text
+    both = codec.round_trips(docs).collect()
+    assert sorted((row.doc_id, row.ids, row.decoded) for row in both) == sorted((row.doc_id, row.ids, row.back) for row in rows)
 
 
 def test_edited_texts_stay_exact(texts, plain):
