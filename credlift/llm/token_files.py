@@ -12,6 +12,7 @@ first and is read back as null; rows that repeat are all written.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +33,12 @@ END_ID = 0
 # A file is closed after so many ids.
 FILE_IDS = 4_000_000
 SELECT_STEP = 64
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
+# Words given to the tokenizer in one string.
+JOINED_WORDS = 256
 _NO_ID = np.iinfo(np.int64).min
+_BLANK = re.compile(r"\s")
 
 
 class EliasFano:
@@ -123,10 +129,25 @@ def _cache(tokenizer_json: str) -> tuple[UnitCache, int]:
     tokenizer.encode_special_tokens = True
     id_bytes = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
+    # whether an id's token begins with a space
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[at for token, at in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def whole(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(text.ids, f"<u{id_bytes}") for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(units: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(units, add_special_tokens=False) if len(units) > 1 else [
-            tokenizer.encode(units[0], add_special_tokens=False)]
-        return [np.array(unit.ids, f"<u{id_bytes}").tobytes() for unit in found]
+        # words with a space before them and none inside go to the library side by side, as a text would hold them
+        words = [unit for unit in units if unit[:1] == " " and len(unit) > 1 and not _BLANK.search(unit, 1)]
+        found: dict[str, bytes] = {}
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at:at + JOINED_WORDS]
+            ids = whole(["".join(part)])[0]
+            data, cuts = ids.tobytes(), (np.flatnonzero(spaced[ids]) * id_bytes).tolist()
+            found.update(zip(part, (data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])), strict=True))
+        others = [unit for unit in units if unit not in found]
+        found.update(zip(others, (ids.tobytes() for ids in whole(others))))
+        return [found[unit] for unit in units]
 
     return UnitCache(encode), id_bytes
 
