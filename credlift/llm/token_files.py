@@ -12,7 +12,6 @@ first and is read back as null; rows that repeat are all written.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from credlift.llm.storage import saved
 from credlift.llm.unit_cache import UnitCache
+from credlift.sources.dims import checked_broadcast
 
 MAGIC = b"TOKENSEF"
 # magic, bytes per id, documents, ids
@@ -38,7 +39,6 @@ SPACE = "\u0120"
 # Words given to the tokenizer in one string.
 JOINED_WORDS = 256
 _NO_ID = np.iinfo(np.int64).min
-_BLANK = re.compile(r"\s")
 
 
 class EliasFano:
@@ -138,7 +138,7 @@ def _cache(tokenizer_json: str) -> tuple[UnitCache, int]:
 
     def encode(units: list[str]) -> list[bytes]:
         # words with a space before them and none inside go to the library side by side, as a text would hold them
-        words = [unit for unit in units if unit[:1] == " " and len(unit) > 1 and not _BLANK.search(unit, 1)]
+        words = [unit for unit in units if unit.isprintable() and unit.rfind(" ") == 0 and len(unit) > 1]
         found: dict[str, bytes] = {}
         for at in range(0, len(words), JOINED_WORDS):
             part = words[at:at + JOINED_WORDS]
@@ -204,7 +204,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # the writer numbers partitions, and files within one, in the order of their documents
     order = Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("long"), F.regexp_extract("file", r"-c(\d+)", 1).cast("long"))
     heads = files.select("path", F.substring("content", 1, HEADER_BYTES).alias("head")).mapInArrow(sizes, "file string, total long")
-    offsets = heads.select("file", (F.sum("total").over(order) - F.col("total")).alias("offset"))
+    # a short row per file; written first, so that its size is known before the join and the ids need no shuffle
+    offsets = saved(heads.select("file", (F.sum("total").over(order) - F.col("total")).alias("offset")), "file-offsets")
     rows = files.select("path", "content").mapInArrow(
         documents, "file string, doc_id long, before long, n_tokens long, ids binary")
-    return rows.join(offsets, "file").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(checked_broadcast(offsets), "file").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
