@@ -12,6 +12,7 @@ first and is read back as null; rows that repeat are all written.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -125,6 +126,7 @@ class TokenFile:
 
 @lru_cache(maxsize=2)
 def _cache(tokenizer_json: str) -> tuple[UnitCache, int]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and the library's idle threads would spin on others
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     id_bytes = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
