@@ -139,14 +139,20 @@ def _cache(tokenizer_json: str) -> tuple[UnitCache, int]:
         return [np.array(text.ids, f"<u{id_bytes}") for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(units: list[str]) -> list[bytes]:
-        # words with a space before them and none inside go to the library side by side, as a text would hold them
-        words = [unit for unit in units if unit.isprintable() and unit.rfind(" ") == 0 and len(unit) > 1]
-        found: dict[str, bytes] = {}
+        # units whose only space is before them, with no white space next to it or at their end, go to the library
+        # side by side, as a text would hold them; line breaks inside are no matter
+        words = [unit for unit in units if unit.rfind(" ") == 0 and len(unit) > 1 and len(unit.strip()) == len(unit) - 1]
+        made: list[bytes] = []
         for at in range(0, len(words), JOINED_WORDS):
             part = words[at:at + JOINED_WORDS]
             ids = whole(["".join(part)])[0]
             data, cuts = ids.tobytes(), (np.flatnonzero(spaced[ids]) * id_bytes).tolist()
-            found.update(zip(part, (data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])), strict=True))
+            made += [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
+        if len(made) != len(words):
+            raise ValueError("the vocabulary does not start a token at every space")
+        if len(words) == len(units):
+            return made
+        found = dict(zip(words, made))
         others = [unit for unit in units if unit not in found]
         found.update(zip(others, (ids.tobytes() for ids in whole(others))))
         return [found[unit] for unit in units]

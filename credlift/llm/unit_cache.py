@@ -11,6 +11,7 @@ _CUT = re.compile(r"(?<!\s) ")
 _RUN = re.compile(r"\s ")
 # Closing marks after a letter or digit are tokens of their own, so "word," needs no entry beside "word".
 _CLOSED = re.compile(r"(.*[A-Za-z0-9])([.,;:!?)\"]{1,2})", re.DOTALL)
+_MARKS = frozenset('.,;:!?)"')
 
 # Units a worker remembers before it starts afresh, and the longest unit worth keeping.
 CACHE_UNITS = 300_000
@@ -33,7 +34,7 @@ class UnitCache:
 
     def _learn(self, units: set[str]) -> dict[str, bytes]:
         known, marks = self.known, self.marks
-        closed = {unit: found.groups() for unit in units if (found := _CLOSED.fullmatch(unit))}
+        closed = {unit: found.groups() for unit in units if unit[-1:] in _MARKS and (found := _CLOSED.fullmatch(unit))}
         plain = {closed[unit][0] if unit in closed else unit for unit in units}
         new = [unit for unit in plain if unit not in known]
         made = dict(zip(new, self.encode_units([" " + unit for unit in new]))) if new else {}
