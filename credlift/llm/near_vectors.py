@@ -2,7 +2,8 @@
 
 Lists of nearest neighbours start from vectors that random hyperplanes leave together.
 Each round lets all vectors that list the same neighbour meet, and keeps the best they find.
-Lists that fill up with close vectors are enlarged to all vectors they reach.  An audit
+Lists may fill up with close vectors; links seen beyond them are kept as ties, and each
+vector is compared with all that lists and ties reach.  An audit
 compares a sample of vectors with the whole table; while it misses links, more starts are
 drawn.  What is left counts as a link by its cosine in double precision.
 
@@ -14,6 +15,7 @@ lengths than a cell's first never link with it.  Rows that share an id count as
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +74,7 @@ def _buckets(tables: int, bits: int, seed: int):
 
 
 def _nearest(cell: pa.Table) -> dict[str, np.ndarray] | None:
-    """The best useful neighbours of each member among the others in its cell."""
+    """The best useful neighbours of each member in its cell, and a tie to the first member that its links reach."""
     vectors, members = _matrix(cell["vector"]).astype(np.float32), cell["member"].to_numpy()
     found = vectors @ vectors.T
     found[members[:, None] == members] = -1
@@ -81,7 +83,11 @@ def _nearest(cell: pa.Table) -> dict[str, np.ndarray] | None:
     row, rank = np.nonzero(value >= USEFUL_COSINE - 1e-5)
     if not len(row):
         return None
-    return {"a": members[row], "b": members[best[row, rank]], "millionths": (value[row, rank] * 1e6).astype(np.int64)}
+    first = group_by_links(found >= LINK_COSINE - 1e-5)
+    tied = np.flatnonzero(first != np.arange(len(first)))
+    return {"a": members[np.concatenate([row, tied])], "b": members[np.concatenate([best[row, rank], first[tied]])],
+            "millionths": np.concatenate([(value[row, rank] * 1e6).astype(np.int64), np.zeros(len(tied), np.int64)]),
+            "tie": np.repeat([0, 1], [len(row), len(tied)])}
 
 
 def _count_links(cell: pa.Table) -> dict[str, np.ndarray] | None:
@@ -126,21 +132,27 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         F.min("vec_id").alias("member"), F.count(F.lit(1)).alias("copies")), "vectors")
     total = vectors.count()
     bits = max(1, round(np.log2(max(2, total / BUCKET_ROWS))))
-    schema = "a long, b long, millionths long"
+    ties: list[DataFrame] = []
+
+    def improved(graph: DataFrame | None, cells: DataFrame, count: int) -> DataFrame:
+        """The lists after the members of each cell met; links that find no place in them become ties."""
+        found = saved(map_cells(cells, count, _nearest, "a long, b long, millionths long, tie long"), "met")
+        ties.append(found.where("tie = 1").select("a", "b"))
+        listed = found.where("tie = 0").drop("tie")
+        return saved(_best(listed if graph is None else listed.union(graph)), "neighbours")
 
     graph, seed, links, met = None, 0, 1, 0
     while met < LEAST_RECALL * links:
         start = vectors.select("member", "vector").mapInArrow(_buckets(START_TABLES, bits, seed), "member long, bucket long")
         cells = into_cells(start, "bucket", "member").select("member", "cell").join(vectors, "member")
-        found = map_cells(cells, total * START_TABLES, _nearest, schema)
-        graph, before = saved(_best(found if graph is None else found.union(graph)), "neighbours"), -1
+        graph, before = improved(graph, cells, total * START_TABLES), -1
         while (size := graph.agg(F.coalesce(F.sum("millionths"), F.lit(0))).first()[0]) > before * 1.001:
             # all that list the same vector, and what it lists itself, meet there
             meeting = (graph.select(F.col("b").alias("pivot"), F.col("a").alias("member"))
                        .union(graph.select("a", "b")).distinct())
             cells = into_cells(meeting, "pivot", "member").select("member", "cell").join(vectors, "member")
-            graph, before = saved(_best(map_cells(cells, graph.count() * 2, _nearest, schema).union(graph)), "neighbours"), size
-        reach = connected_components(graph).toDF("member", "component")
+            graph, before = improved(graph, cells, graph.count() * 2), size
+        reach = connected_components(reduce(DataFrame.union, ties, graph.select("a", "b"))).toDF("member", "component")
         links, met = _audit(vectors, reach)
         seed += 1
 

@@ -35,3 +35,14 @@ def test_links_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tight_groups_keep_the_links_between_them(spark):
+    draw = np.random.default_rng(5)
+    first, second, far = np.linalg.qr(draw.standard_normal((32, 3)))[0].T
+    centres = [first] * 20 + [0.97 * first + np.sqrt(1 - 0.97**2) * second] * 20 + [far] * 300
+    vectors = np.array(centres) + draw.standard_normal((340, 32)) * 0.003
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found if r.vec_id < 40} == {(39, 0)}
+    assert {(r.n_links, r.component_id) for r in found if r.vec_id >= 40} == {(299, 40)}
