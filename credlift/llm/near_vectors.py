@@ -3,9 +3,10 @@
 Lists of nearest neighbours start from vectors that random hyperplanes leave together.
 Each round lets all vectors that list the same neighbour meet, and keeps the best they find.
 Lists may fill up with close vectors; links seen beyond them are kept as ties, and each
-vector is compared with all that lists and ties reach.  An audit
-compares a sample of vectors with the whole table; while it misses links, more starts are
-drawn.  What is left counts as a link by its cosine in double precision.
+vector is compared with all that lists and ties reach.  The number of starts grows with the
+table, so that a link is equally unlikely to be missed at any size.  An audit lets all
+vectors meet by hyperplanes of its own; while it sees links that were missed, more starts
+are drawn.  What is left counts as a link by its cosine in double precision.
 
 Vectors that are null, zero, or hold null or non-finite components link with nothing.
 Equal vectors are compared once and counted as often as they occur.  Vectors of other
@@ -32,9 +33,10 @@ LINK_COSINE = 0.95
 # Neighbours less alike than this cannot lead to a link: two steps of the link angle.
 USEFUL_COSINE = 2 * LINK_COSINE**2 - 1
 LIST_LENGTH = 8
-START_TABLES = 14
+START_TABLES = 14  # at least
+# Chance that two vectors at the link cosine never share a start bucket, at most.
+MISSED_LINKS = 1e-4
 BUCKET_ROWS = 256
-AUDIT_ROWS = 1024
 LEAST_RECALL = 0.99
 
 
@@ -106,22 +108,33 @@ def _best(edges: DataFrame) -> DataFrame:
         F.col("rank") <= LIST_LENGTH).drop("rank")
 
 
-def _audit(vectors: DataFrame, labelled: DataFrame) -> tuple[int, int]:
-    """Links of a sample with the whole table, and how many of them the graph lets meet."""
-    rows = vectors.join(labelled, "member", "left").select("vector", F.coalesce("component", "member").alias("component"), "member")
-    sample = rows.orderBy(F.xxhash64("member")).limit(AUDIT_ROWS).toArrow()
-    queries, groups = _matrix(sample["vector"]), sample["component"].to_numpy()
+def _start_tables(bits: int) -> int:
+    """How many tables of ``bits`` hyperplanes keep the chance of a missed link under ``MISSED_LINKS``."""
+    together = (1 - np.arccos(LINK_COSINE) / np.pi) ** bits
+    return max(START_TABLES, int(np.ceil(np.log(MISSED_LINKS) / np.log1p(-together))))
+
+
+def _started(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
+    """``vectors`` in the cells of their start buckets."""
+    start = vectors.select("member", "vector").mapInArrow(_buckets(_start_tables(bits), bits, seed), "member long, bucket long")
+    return into_cells(start, "bucket", "member").select("member", "cell").join(vectors, "member")
+
+
+def _leaving(cell: pa.Table) -> dict[str, np.ndarray] | None:
+    """The members with links to others in the cell, and whether any leads out of their component."""
+    vectors, members, component = _matrix(cell["vector"]), cell["member"].to_numpy(), cell["component"].to_numpy()
+    linked = (vectors @ vectors.T >= LINK_COSINE) & (members[:, None] != members)
+    some = linked.any(axis=1)
+    missed = (linked & (component[:, None] != component)).any(axis=1)
+    return {"a": members[some], "missed": missed[some].astype(np.int64)} if some.any() else None
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = _matrix(batch["vector"])
-            if len(own) and own.shape[1] == queries.shape[1]:
-                linked = own @ queries.T >= LINK_COSINE
-                met = linked & (batch["component"].to_numpy()[:, None] == groups)
-                yield pa.RecordBatch.from_pydict({"links": [int(linked.sum())], "met": [int(met.sum())]})
 
-    links, met = rows.mapInArrow(compare, "links long, met long").agg(F.sum("links"), F.sum("met")).first()
-    return links or 0, met or 0
+def _audit(vectors: DataFrame, reach: DataFrame, bits: int, seed: int) -> tuple[int, int]:
+    """How many vectors have links in newly drawn buckets, and for how many ``reach`` holds all of these."""
+    labelled = vectors.join(reach, "member", "left").select("member", "vector", F.coalesce("component", "member").alias("component"))
+    found = map_cells(_started(labelled, bits, seed), vectors.count() * _start_tables(bits), _leaving, "a long, missed long")
+    linked, missed = found.groupBy("a").agg(F.max("missed").alias("missed")).agg(F.count("a"), F.sum("missed")).first()
+    return linked, linked - (missed or 0)
 
 
 def near_vectors(embeddings: DataFrame) -> DataFrame:
@@ -141,20 +154,19 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         listed = found.where("tie = 0").drop("tie")
         return saved(_best(listed if graph is None else listed.union(graph)), "neighbours")
 
-    graph, seed, links, met = None, 0, 1, 0
-    while met < LEAST_RECALL * links:
-        start = vectors.select("member", "vector").mapInArrow(_buckets(START_TABLES, bits, seed), "member long, bucket long")
-        cells = into_cells(start, "bucket", "member").select("member", "cell").join(vectors, "member")
-        graph, before = improved(graph, cells, total * START_TABLES), -1
+    graph, seed, linked, met = None, 0, 1, 0
+    while met < LEAST_RECALL * linked:
+        graph, before = improved(graph, _started(vectors, bits, seed), total * _start_tables(bits)), -1
         while (size := graph.agg(F.coalesce(F.sum("millionths"), F.lit(0))).first()[0]) > before * 1.001:
             # all that list the same vector, and what it lists itself, meet there
             meeting = (graph.select(F.col("b").alias("pivot"), F.col("a").alias("member"))
                        .union(graph.select("a", "b")).distinct())
             cells = into_cells(meeting, "pivot", "member").select("member", "cell").join(vectors, "member")
             graph, before = improved(graph, cells, graph.count() * 2), size
-        reach = connected_components(reduce(DataFrame.union, ties, graph.select("a", "b"))).toDF("member", "component")
-        links, met = _audit(vectors, reach)
+        reach = saved(connected_components(reduce(DataFrame.union, ties, graph.select("a", "b"))).toDF("member", "component"), "reach")
+        # if the audit fails, the next start draws the same buckets and takes up what was missed
         seed += 1
+        linked, met = _audit(vectors, reach, bits, seed)
 
     full = into_cells(vectors.join(reach, "member"), "component", "member")
     counted = saved(map_cells(full, reach.count(), _count_links, "a long, b long, links long"), "links")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from credlift.llm import near_vectors as module
 from credlift.llm.near_vectors import near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -46,3 +47,19 @@ def test_tight_groups_keep_the_links_between_them(spark):
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {(r.n_links, r.component_id) for r in found if r.vec_id < 40} == {(39, 0)}
     assert {(r.n_links, r.component_id) for r in found if r.vec_id >= 40} == {(299, 40)}
+
+
+def test_audit_counts_only_links_with_others(spark):
+    draw = np.random.default_rng(9)
+    vectors = draw.standard_normal((1000, 32))
+    vectors[10:20] = vectors[:10] + draw.standard_normal((10, 32)) * 0.01
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "member long, vector binary")
+    pairs = [(i, i % 10) for i in range(20)]
+    assert module._audit(table, spark.createDataFrame([], "member long, component long"), 2, 1) == (20, 0)
+    assert module._audit(table, spark.createDataFrame(pairs[:5] + pairs[10:15], "member long, component long"), 2, 1) == (20, 10)
+
+
+def test_links_are_as_unlikely_to_be_missed_in_large_tables():
+    together = 1 - np.arccos(module.LINK_COSINE) / np.pi
+    assert all((1 - together**bits) ** module._start_tables(bits) <= 1e-4 for bits in range(1, 30))
