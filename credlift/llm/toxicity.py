@@ -146,8 +146,9 @@ class TextClassifier:
 def fit_classifier(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> TextClassifier:
     """Train on at most ``fit_rows`` texts of either label, chosen by a hash of the id.
 
-    ``labelled`` has doc_id, text, lang and toxic.  A fifth of the chosen texts only sets the
-    languages' thresholds.  Without texts of both labels every score is the untrained one.
+    ``labelled`` has doc_id, text, lang and toxic.  A fifth of the chosen texts is not fitted, so
+    that some are left for the languages' thresholds, which follow from all clean texts that were
+    not fitted.  Without texts of both labels every score is the untrained one.
     """
     known = labelled.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     rank = F.xxhash64(F.lit(1), "doc_id")
@@ -157,18 +158,27 @@ def fit_classifier(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> TextClassif
     rows = sorted(known.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .select("doc_id", "text", "lang", "toxic").collect())
     model = TextClassifier.new()
-    apart = [xxhash.xxh3_64_intdigest(str(row.doc_id)) % 5 == 0 for row in rows]
-    fitted = [row for row, is_apart in zip(rows, apart) if not is_apart]
+    fitted = [row for row in rows if xxhash.xxh3_64_intdigest(str(row.doc_id)) % 5]
     if len({row.toxic for row in fitted}) == 2:
         model.fit([row.text for row in fitted], [row.toxic for row in fitted])
-    clean: dict[str, list[float]] = {}
-    for row, is_apart in zip(rows, apart):
-        if is_apart and row.toxic == 0:
-            clean.setdefault(row.lang or "", []).extend(model.score([row.text]))
-    model.thresholds = {lang: max(0.5, float(np.quantile(scores, 1 - CLEAN_REJECTED))) for lang, scores in clean.items()}
+    used = F.broadcast(labelled.sparkSession.createDataFrame([(row.doc_id,) for row in fitted], "doc_id long"))
+    model.thresholds = clean_thresholds(known.where("toxic = 0").join(used, "doc_id", "left_anti"), model)
     return model
 
 
+def clean_thresholds(clean: DataFrame, model: TextClassifier) -> dict[str, float]:
+    """Per language, the least score from 0.5 on that at most ``CLEAN_REJECTED`` of its clean texts pass.
+
+    Languages with too few texts for a single one to be rejected are left out.
+    """
+    scored = score_toxicity(clean.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")), model)
+    # scores under 0.5 count as one value, so a language's distinct values stay few
+    scores = scored.select("doc_id", "lang", F.greatest("toxicity", F.lit(0.5)).alias("score")).distinct()
+    limit = F.expr(f"percentile_disc({1 - CLEAN_REJECTED}) WITHIN GROUP (ORDER BY score)")
+    rows = scores.groupBy("lang").agg(F.count("doc_id").alias("texts"), limit.alias("limit"))
+    return {row.lang: row.limit for row in rows.where(F.col("texts") * CLEAN_REJECTED >= 1).collect()}
+
+
 def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``rejected``: whether it passes its language's threshold.
 
