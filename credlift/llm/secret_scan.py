@@ -1,8 +1,9 @@
 """Secrets in texts: a wide search for candidates, then a random forest that drops false alarms.
 
-Any long run of key-like characters with a digit is a candidate.  The forest judges it by
-its length, how its characters change in kind, how much of it dictionary words cover, and
-by the path and the words around it.  It is trained from labelled findings.  Everything
+Candidates are all values assigned to a name that speaks of a secret, long runs of key-like
+characters with a digit, and keys with a known beginning.  The forest judges them by their
+length, how their characters change in kind, how much of them dictionary words cover, and
+by the path and the words around them.  It is trained from labelled findings.  Everything
 runs as DataFrame functions and MLlib, inside the JVM.
 
 Null and empty texts have no findings.  A null path counts as empty.  Repeated rows give
@@ -18,15 +19,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sixteen or more key-like characters, a digit among the first forty.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]{0,39}[0-9])[A-Za-z0-9+/_=.-]{16,}"
+_SECRET_WORDS = "key|secret|token|password|passwd|pwd|credential|auth|bearer|private"
+_KEY_BEGINNINGS = "AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_"
+# Where a value assigned to a secret's name begins; the short look back spares most places the long one.
+_ASSIGNED = (r"""(?<=[=:>][ \t]{0,4}["'`]?)"""
+             rf"""(?<=(?i:{_SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}["'`]?\]?[ \t]{{0,4}}(?:=|:|:=|=>)[ \t]{{0,4}}["'`]?)""")
+CANDIDATE = "|".join([
+    # name=value in one piece
+    rf"""(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9_.-]{{0,40}}(?i:{_SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}=[^\s"'`=]\S*""",
+    # a quoted value up to its closing quote, with spaces and escaped quotes
+    *[rf"(?<={q}){_ASSIGNED}(?=[^{q}\n])[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,200}}+(?={q})" for q in "\"'`"],
+    rf"""{_ASSIGNED}[^\s"'`=:>]\S*""",
+    # sixteen or more key-like characters, a digit among the first forty
+    r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]{0,39}[0-9])[A-Za-z0-9+/_=.-]{16,}",
+    rf"(?<![A-Za-z0-9])(?:{_KEY_BEGINNINGS})[A-Za-z0-9_-]{{16,}}",
+])
 # Characters read on either side of a candidate.
 CONTEXT = 40
 # Labelled findings used for training, at most.
 TRAINING_ROWS = 20_000
 DICTIONARY_WORDS = 150
 
-_SECRET_WORDS = "key|secret|token|password|passwd|pwd|credential|auth|bearer|private"
 _PLAIN_WORDS = "commit|revision|sha|md5|checksum|digest|hash|uuid|id|version|build|order|invoice|phone|isbn|url|http"
 _PLAIN_PATHS = "test|spec|example|sample|fixture|doc|mock|vendor|lock"
 
