@@ -1,6 +1,6 @@
-"""Remove word passages that already occur earlier in the corpus, found by recompression.
+"""Remove word passages that already occur earlier in the corpus, found by winnowing phrases.
 
-Rounds of recompression name runs and adjacent pairs of words.  A name is the hash of what
+Rounds within each text name runs and adjacent pairs of words.  A name is the hash of what
 it stands for, so equal passages get equal names and equal cuts between them everywhere,
 except next to their ends, without a shared dictionary.  In every window of words the
 phrase around the least of its cuts then represents the window:
