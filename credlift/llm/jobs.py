@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlift.llm import byte_pairs, exact_copies, near_copies, near_vectors, repeated_passages, shard_cuts, source_mixing, token_files, toxicity
+from credlift.llm import byte_pairs, exact_copies, near_copies, near_vectors, repeated_passages, shard_cuts, source_mixing, token_alignment, token_files, toxicity
 from credlift.session import work_dir
 
 
@@ -63,6 +63,15 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual their links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokenizers(
+        _table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
+        groups=lambda text: F.when(text == "", text).otherwise(F.sha2(text, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.TextClassifier:
     """The classifier fitted on the labelled documents outside the held-out fifth."""
     labelled = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out())
