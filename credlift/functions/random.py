@@ -32,12 +32,3 @@ def poisson_cdf_table(mean: float = 1.0, tail: float = 1e-12) -> list[float]:
             return out
         k += 1
         p *= mean / k
-
-
-def poisson_weight(u: Column, mean: float = 1.0) -> Column:
-    """Poisson(mean) count from a uniform draw by inverse CDF: the number of CDF steps below u."""
-    steps = [F.when(u > F.lit(c), 1).otherwise(0) for c in poisson_cdf_table(mean)]
-    total = steps[0]
-    for s in steps[1:]:
-        total = total + s
-    return total

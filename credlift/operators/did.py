@@ -7,10 +7,10 @@ test all read that reduction, so the fact table is scanned and shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, replicate_weights
+from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, resampled_sums
 from credlift.sources.ingest import TREATMENT_START_MONTH, band_code, band_label
 
 PERIODS = ("pre", "post")
@@ -74,15 +74,15 @@ def _replicate_ate(units: DataFrame, replicates: int, seed: str, distinct_draws:
 
     Units are resampled within their arm; an empty cell makes that replicate's estimate NULL.
     """
-    reps = replicate_weights(units, ["account_id"], replicates, seed, distinct_draws, with_full_sample=True)
-    def mean(arm: int, p: str):
-        num = F.sum(F.when(F.col("arm") == arm, F.col("w") * F.col(f"{p}_sum")))
-        den = F.sum(F.when(F.col("arm") == arm, F.col("w") * F.col(f"{p}_n")))
-        return F.try_divide(num, den)
-    agg = reps.groupBy("replicate").agg(
-        mean(1, "post").alias("tp"), mean(1, "pre").alias("tq"), mean(0, "post").alias("cp"),
-        mean(0, "pre").alias("cq"))
-    return agg.select("replicate", ((F.col("tp") - F.col("tq")) - (F.col("cp") - F.col("cq"))).alias("ate"))
+    sums = {f"{p}_{part}_{arm}": F.when(F.col("arm") == arm, F.col(f"{p}_{part}"))
+            for p in PERIODS for part in ("sum", "n") for arm in (0, 1)}
+    per = resampled_sums(units, ["account_id"], sums, replicates, seed, distinct_draws=distinct_draws)
+
+    def gain(arm: int) -> Column:
+        """Change of the arm's row-weighted mean revenue."""
+        return F.try_divide(f"post_sum_{arm}", f"post_n_{arm}") - F.try_divide(f"pre_sum_{arm}", f"pre_n_{arm}")
+
+    return per.select("replicate", (gain(1) - gain(0)).alias("ate"))
 
 
 def did_bootstrap_ci(units: DataFrame, replicates: int = 500, level: float = 0.95, seed: str = "did",

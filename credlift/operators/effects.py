@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from credlift.functions.distributions import t_two_sided_p
 from credlift.functions.numeric import clip
 from credlift.functions.random import keyed_uniform
-from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, replicate_weights
+from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, resampled_sums
 from credlift.operators.models import LogisticModel, fit_logistic
 from credlift.operators.panel import standardize
 
@@ -117,11 +117,10 @@ def ipw_bootstrap_ci(weights: DataFrame, replicates: int = 200, level: float = 0
     else:
         reduced = weights.groupBy(cluster, F.when(treated, 1).otherwise(0).alias("t")).agg(
             F.sum(F.col("weight") * F.col("revenue")).alias("wy"), F.sum("weight").alias("ww"))
-    reps = replicate_weights(reduced, units, replicates, seed, with_full_sample=True)
-    tt = F.col("t") == 1
-    per = reps.groupBy("replicate").agg(
-        F.try_divide(F.sum(F.when(tt, F.col("w") * F.col("wy"))), F.sum(F.when(tt, F.col("w") * F.col("ww")))).alias("tm"),
-        F.try_divide(F.sum(F.when(~tt, F.col("w") * F.col("wy"))), F.sum(F.when(~tt, F.col("w") * F.col("ww")))).alias("cm"))
+    arms = {"t": F.col("t") == 1, "c": F.col("t") == 0}
+    sums = {f"{arm}_{part}": F.when(chosen, F.col(part)) for arm, chosen in arms.items() for part in ("wy", "ww")}
+    per = resampled_sums(reduced, units, sums, replicates, seed).select(
+        "replicate", F.try_divide("t_wy", "t_ww").alias("tm"), F.try_divide("c_wy", "c_ww").alias("cm"))
     # the estimate is NULL with an empty arm; a replicate's empty arm counts as mean 0
     replicate_ate = F.coalesce("tm", F.lit(0.0)) - F.coalesce("cm", F.lit(0.0))
     ci = estimate_and_interval(per, F.col("tm") - F.col("cm"), replicate_ate, level)
@@ -194,9 +193,8 @@ def dml_bootstrap_ci(residuals: DataFrame, replicates: int = 200, level: float =
     """
     per_unit = residuals.groupBy("account_id").agg(F.sum(F.col("y_res") * F.col("t_res")).alias("num"),
                                                    F.sum(F.col("t_res") ** 2).alias("den"))
-    reps = replicate_weights(per_unit, ["account_id"], replicates, seed, distinct_draws, with_full_sample=True)
-    per = reps.groupBy("replicate").agg(F.sum(F.col("w") * F.col("num")).alias("num"),
-                                        F.sum(F.col("w") * F.col("den")).alias("den"))
+    per = resampled_sums(per_unit, ["account_id"], {name: F.col(name) for name in ("num", "den")}, replicates, seed,
+                         distinct_draws=distinct_draws)
     slope = F.when(F.col("den") != 0, F.col("num") / F.col("den"))
     ci = estimate_and_interval(per, F.coalesce(slope, F.lit(0.0)), slope, level)
     est = F.col("estimate").cast("double")
@@ -220,10 +218,8 @@ def dml_effect_by_segment(residuals: DataFrame, segments: DataFrame, replicates:
         F.sum(F.col("y_res") * F.col("t_res")).alias("num"), F.sum(F.col("t_res") ** 2).alias("den"),
         F.count(F.lit(1)).alias("n_rows"))
     units = per_unit.join(segments.select("account_id", "segment"), "account_id")
-    reps = replicate_weights(units, ["account_id"], replicates, seed, with_full_sample=True)
-    per = reps.groupBy("segment", "replicate").agg(
-        F.sum(F.col("w") * F.col("num")).alias("num"), F.sum(F.col("w") * F.col("den")).alias("den"),
-        F.count(F.lit(1)).alias("n_accounts"), F.sum("n_rows").alias("n_rows"))
+    sums = {"num": F.col("num"), "den": F.col("den"), "n_accounts": F.lit(1), "n_rows": F.col("n_rows")}
+    per = resampled_sums(units, ["account_id"], sums, replicates, seed, by="segment")
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     full = F.col("replicate") == FULL_SAMPLE
     slope = F.when(F.col("den") != 0, F.col("num") / F.col("den"))

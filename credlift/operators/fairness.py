@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credlift.operators.bootstrap import FULL_SAMPLE, replicate_weights
+from credlift.operators.bootstrap import FULL_SAMPLE, resampled_sums
 from credlift.operators.quantiles import exact_quantiles
 from credlift.sources.dims import checked_broadcast
 
@@ -33,19 +33,17 @@ def _rates(tp: Column, fp: Column, fn: Column, tn: Column) -> tuple[Column, Colu
     return tpr, fpr
 
 
-def confusion(scored: DataFrame, predicted: Column, group: str = "segment", weight: Column | None = None,
-              keys: list[str] | None = None) -> DataFrame:
-    """tp, fp, fn, tn, tpr and fpr per group (and per ``keys``, a replicate say)."""
-    keys = keys or []
-    w = weight if weight is not None else F.lit(1)
+def _cells(predicted: Column) -> dict[str, Column]:
+    """Whether a row is a true or false positive or negative."""
     y = F.col("label") == 1
-    agg = scored.groupBy(*keys, group).agg(
-        F.sum(F.when(predicted & y, w).otherwise(0)).alias("tp"),
-        F.sum(F.when(predicted & ~y, w).otherwise(0)).alias("fp"),
-        F.sum(F.when(~predicted & y, w).otherwise(0)).alias("fn"),
-        F.sum(F.when(~predicted & ~y, w).otherwise(0)).alias("tn"))
-    tpr, fpr = _rates(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))
-    return agg.withColumn("tpr", tpr).withColumn("fpr", fpr)
+    return {"tp": predicted & y, "fp": predicted & ~y, "fn": ~predicted & y, "tn": ~predicted & ~y}
+
+
+def confusion(scored: DataFrame, predicted: Column, group: str = "segment") -> DataFrame:
+    """tp, fp, fn, tn, tpr and fpr per group."""
+    counts = {name: F.count_if(cell).alias(name) for name, cell in _cells(predicted).items()}
+    tpr, fpr = _rates(*[F.col(name) for name in counts])
+    return scored.groupBy(group).agg(*counts.values()).withColumn("tpr", tpr).withColumn("fpr", fpr)
 
 
 def group_confusion(scored: DataFrame, threshold: float | None = None, group: str = "segment") -> DataFrame:
@@ -63,9 +61,11 @@ def _disparities(scored: DataFrame, predicted: Column, replicates: int, level: f
     The full sample rides along as replicate ``FULL_SAMPLE``; it also fixes the number
     of groups, and a replicate in which some group has no rows is dropped.
     """
+    counts = {name: F.when(cell, 1) for name, cell in _cells(F.col("pred")).items()}
     rows = scored.select("account_id", group, "label", predicted.alias("pred"))
-    reps = replicate_weights(rows, ["account_id"], replicates, seed, with_full_sample=True)
-    per = confusion(reps, F.col("pred"), group, weight=F.col("w"), keys=["replicate"])
+    per = resampled_sums(rows, ["account_id"], counts | {"drawn": F.lit(1)}, replicates, seed, by=group).where("drawn > 0")
+    tpr, fpr = _rates(*[F.col(name) for name in counts])
+    per = per.withColumn("tpr", tpr).withColumn("fpr", fpr)
     spread = per.groupBy("replicate").agg(
         F.count(F.lit(1)).alias("g"), (F.max("tpr") - F.min("tpr")).alias("tpr_disp"),
         (F.max("fpr") - F.min("fpr")).alias("fpr_disp"))
