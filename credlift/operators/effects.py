@@ -2,14 +2,13 @@
 
 ``T`` is ``treatment_active``, ``Y`` is revenue and ``X`` the standardized income and
 credit score.  Fits run as distributed aggregates (:mod:`credlift.operators.models`)
-or as MLlib boosted trees; bootstrap intervals reduce the data to one row per
-resampling unit first and then build every replicate in one aggregate.
+or on a grid of the covariates (:mod:`credlift.operators.boosting`); bootstrap intervals
+build every replicate in one pass over the resampling units.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from credlift.functions.distributions import t_two_sided_p
 from credlift.functions.numeric import clip
 from credlift.functions.random import keyed_uniform
 from credlift.operators.bootstrap import FULL_SAMPLE, estimate_and_interval, resampled_sums
+from credlift.operators.boosting import BINS, boosted_mean, boosted_probability, cell_of, cut_points
 from credlift.operators.models import LogisticModel, fit_logistic
 from credlift.operators.panel import standardize
 
@@ -136,44 +136,33 @@ def crossfit_residuals(cohort: DataFrame, covariates: tuple[str, ...] = ("income
     """Out-of-fold residuals ``y_res = Y - g(X)`` and ``t_res = T - m(X)`` from boosted trees.
 
     Folds are drawn per ``fold_by`` (per account by default, so an account's months never
-    sit on both sides of a split).  For each fold, a GBT regressor of revenue and a GBT
-    classifier of treatment are trained on the other folds and applied to this one.
+    sit on both sides of a split).  For each fold, revenue and treatment are learned on the
+    other folds and predicted for this one.  One aggregate over the cells of the covariates'
+    grid feeds all trees.
     """
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.regression import GBTRegressor
-
-    design = standardize(cohort, covariates)
-    design = design.withColumn("fold", F.floor(keyed_uniform(seed, fold_by) * folds).cast("int"))
-    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in covariates], outputCol="features")
-    data = assembler.transform(design).withColumn("t_label", F.col("treatment_active").cast("double")).persist()
-    def fit(k: int, learner: str):
-        train = data.filter(F.col("fold") != k)
-        if learner == "outcome":
-            return GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=trees, maxDepth=depth,
-                                stepSize=step, seed=7 + k).fit(train)
-        return GBTClassifier(featuresCol="features", labelCol="t_label", maxIter=trees, maxDepth=depth,
-                             stepSize=step, seed=11 + k).fit(train)
-
-    # the four fits are independent Spark jobs; submitting them together keeps the cluster busy
-    with ThreadPoolExecutor(max_workers=2 * folds) as pool:
-        futures = {(k, lr): pool.submit(fit, k, lr) for k in range(folds) for lr in ("outcome", "treatment")}
-        fitted = {key: f.result() for key, f in futures.items()}
-    parts = []
-    for k in range(folds):
-        test = data.filter(F.col("fold") == k)
-        scored = fitted[(k, "treatment")].transform(
-            fitted[(k, "outcome")].transform(test).withColumnRenamed("prediction", "y_hat")
-            .drop("rawPrediction", "probability"))
-        parts.append(scored.select("account_id", "month", "fold", "treatment_active", "revenue", "y_hat",
-                                   vector_to_array("probability")[1].alias("t_hat")))
-    out = parts[0]
-    for p_ in parts[1:]:
-        out = out.unionByName(p_)
-    return out.select("account_id", "month", "fold", "treatment_active", "revenue", "y_hat", "t_hat",
-                      (F.col("revenue") - F.col("y_hat")).alias("y_res"),
-                      (F.col("treatment_active") - F.col("t_hat")).alias("t_res"))
+    rows = cohort.withColumn("fold", F.floor(keyed_uniform(seed, fold_by) * folds).cast("int"))
+    rows = rows.withColumn("_cell", cell_of(cut_points(cohort, covariates)))
+    sums = rows.groupBy("fold", "_cell").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("y"), F.sum("treatment_active").alias("t")).collect()
+    cells = sorted({r["_cell"] for r in sums})
+    at = {cell: i for i, cell in enumerate(cells)}
+    n, y, t = np.zeros((3, folds, len(cells)))
+    for r in sums:
+        i = r["fold"], at[r["_cell"]]
+        n[i], y[i], t[i] = r["n"], r["y"], r["t"]
+    places = np.stack([np.array(cells, np.int64) // BINS**i % BINS for i in range(len(covariates))], axis=1)
+
+    predicted = []
+    for fold in range(folds):
+        others = np.arange(folds) != fold
+        weight = n[others].sum(axis=0)
+        y_hat = boosted_mean(places, weight, y[others].sum(axis=0), trees, depth, step)
+        t_hat = boosted_probability(places, weight, t[others].sum(axis=0), trees, depth, step)
+        predicted += zip([fold] * len(cells), cells, y_hat.tolist(), t_hat.tolist())
+    # a row per fold and cell, of which the grid has few
+    table = F.broadcast(cohort.sparkSession.createDataFrame(predicted, "fold int, _cell int, y_hat double, t_hat double"))
+    return rows.join(table, ["fold", "_cell"]).select(
+        "account_id", "month", "fold", "treatment_active", "revenue", "y_hat", "t_hat",
+        (F.col("revenue") - F.col("y_hat")).alias("y_res"), (F.col("treatment_active") - F.col("t_hat")).alias("t_res"))
 
 
 def dml_effect(residuals: DataFrame) -> DataFrame:
