@@ -128,10 +128,8 @@ def _per_duration_sums(df: DataFrame, covs: list[str], beta_std: np.ndarray, mea
     return df.groupBy(duration).agg(*aggs).orderBy(duration).collect()
 
 
-# Largest number of events whose Efron tie sum is evaluated on the driver; above it the
-# sum runs as a Spark aggregate over generated (duration, tie index) rows.
-DRIVER_EFRON_LIMIT = 5_000_000
-_CHUNK = 1 << 16
+# Terms of a sum over tied events that are added up before the closed form takes over.
+_DIRECT_TERMS = 24
 
 
 def _risk_sets(rows, p: int):
@@ -156,64 +154,55 @@ def _risk_sets(rows, p: int):
     return S0, S1, S2, D0, D1, D2, X, d
 
 
-def _tie_sums_local(S0, S1, S2, D0, D1, D2, d, p):
-    """Sum over tied events l = 0..d-1 of log phi_l, m_l and the information terms."""
-    log_phi, m_sum, info = 0.0, np.zeros(p), np.zeros((p, p))
-    for i in range(len(d)):
-        for start in range(0, d[i], _CHUNK):
-            f = np.arange(start, min(d[i], start + _CHUNK), dtype=float) / d[i]
-            phi = S0[i] - f * D0[i]
-            m = (S1[i][None, :] - f[:, None] * D1[i][None, :]) / phi[:, None]
-            num2 = S2[i][None, :, :] - f[:, None, None] * D2[i][None, :, :]
-            log_phi += float(np.log(phi).sum())
-            m_sum += m.sum(axis=0)
-            info += (num2 / phi[:, None, None]).sum(axis=0) - np.einsum("lj,lk->jk", m, m)
-    return log_phi, m_sum, info
+def tie_sums(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of log x, 1/x and 1/x^2 over x = first + 1, ..., first + count, for each pair of values.
 
+    The first terms are added up one by one; Euler and Maclaurin's formula gives the others,
+    so the work does not depend on ``count``.
+    """
+    steps = np.arange(1, _DIRECT_TERMS + 1)
+    x = first[:, None] + steps
+    direct = steps <= count[:, None]
+    logs, ones, squares = ((direct * part).sum(axis=1) for part in (np.log(x), 1 / x, 1 / x**2))
 
-def _tie_sums_spark(spark, S0, S1, S2, D0, D1, D2, d, p):
-    """The same sums as :func:`_tie_sums_local`, as one Spark aggregate.
+    n = np.maximum(count - _DIRECT_TERMS, 0)
+    low = first + _DIRECT_TERMS
+    high = low + n
+    growth, inverse = np.log1p(n / low), n / (low * high)  # of the logarithm, and by how much 1/x falls
 
-    Each duration with events becomes a row carrying its risk-set sums; chunks of tie
-    indices are generated, spread over the cluster, expanded to one row per tied
-    event and summed.  Only p + p^2 + 1 numbers return to the driver.
-    """
-    rows = [(int(d[i]), float(S0[i]), [float(v) for v in S1[i]], [float(v) for v in S2[i].ravel()],
-             float(D0[i]), [float(v) for v in D1[i]], [float(v) for v in D2[i].ravel()])
-            for i in range(len(d)) if d[i] > 0]
-    schema = "d long, s0 double, s1 array<double>, s2 array<double>, d0 double, d1 array<double>, d2 array<double>"
-    df = spark.createDataFrame(rows, schema)
-    chunks = df.select("*", F.explode(F.sequence(F.lit(0), F.ceil(F.col("d") / _CHUNK).cast("long") - 1)).alias("c"))
-    n_parts = max(spark.sparkContext.defaultParallelism, 1)
-    ties = chunks.repartition(n_parts).select(
-        "*", F.explode(F.sequence(F.col("c") * _CHUNK, F.least((F.col("c") + 1) * _CHUNK, F.col("d")) - 1)).alias("l"))
-    f = F.col("l") / F.col("d")
-    phi = F.col("s0") - f * F.col("d0")
-    m = [(F.col("s1")[j] - f * F.col("d1")[j]) / phi for j in range(p)]
-    aggs = [F.sum(F.log(phi)).alias("lp")] + [F.sum(m[j]).alias(f"m{j}") for j in range(p)]
-    aggs += [F.sum((F.col("s2")[j * p + k] - f * F.col("d2")[j * p + k]) / phi - m[j] * m[k]).alias(f"i{j}_{k}")
-             for j in range(p) for k in range(p)]
-    r = ties.agg(*aggs).first()
-    info = np.array([[r[f"i{j}_{k}"] for k in range(p)] for j in range(p)], dtype=float)
-    return float(r["lp"]), np.array([r[f"m{j}"] for j in range(p)], dtype=float), info
-
-
-def _efron_terms(rows, p: int, beta_std: np.ndarray, n: int, penalizer: float, spark=None):
+    def falls(power: int) -> np.ndarray:
+        return low**-float(power) - high**-float(power)
+
+    logs += n * np.log(high) + low * growth - n + growth / 2 - inverse / 12 + falls(3) / 360 - falls(5) / 1260
+    ones += growth - inverse / 2 + falls(2) / 12 - falls(4) / 120 + falls(6) / 252
+    squares += inverse - falls(2) / 2 + falls(3) / 6 - falls(5) / 30 + falls(7) / 42
+    return logs, ones, squares
+
+
+def _efron_terms(rows, p: int, beta_std: np.ndarray, n: int, penalizer: float):
     """Penalized Efron log-likelihood, gradient and information from per-duration sums.
 
-    Risk-set sums are reverse running sums over the (few) distinct durations.  The sum
-    over each duration's tied events is evaluated on the driver up to
-    ``DRIVER_EFRON_LIMIT`` events and by a Spark aggregate beyond it.
+    Risk-set sums are reverse running sums over the (few) distinct durations.  For the l-th
+    of d tied events, l/d of their own sums are taken off the risk set's; with
+    x = d * S0 / D0 - l all terms are constants plus multiples of 1/x and 1/x^2, which
+    :func:`tie_sums` adds up.
     """
     S0, S1, S2, D0, D1, D2, X, d = _risk_sets(rows, p)
-    if spark is not None and int(d.sum()) > DRIVER_EFRON_LIMIT:
-        log_phi, m_sum, tie_info = _tie_sums_spark(spark, S0, S1, S2, D0, D1, D2, d, p)
-    else:
-        log_phi, m_sum, tie_info = _tie_sums_local(S0, S1, S2, D0, D1, D2, d, p)
     lam = n * penalizer
-    loglik = float((X.sum(axis=0) * beta_std).sum()) - log_phi - 0.5 * lam * float((beta_std ** 2).sum())
-    grad = X.sum(axis=0) - m_sum - lam * beta_std
-    info = tie_info + lam * np.eye(p)
+    loglik = float((X.sum(axis=0) * beta_std).sum()) - 0.5 * lam * float((beta_std ** 2).sum())
+    grad, info = X.sum(axis=0) - lam * beta_std, lam * np.eye(p)
+    tied = d > 0
+    S0, S1, S2, D0, D1, D2, d = (part[tied] for part in (S0, S1, S2, D0, D1, D2, d.astype(float)))
+    # never negative: the events' own sum is part of the risk set's
+    logs, ones, squares = tie_sums(np.maximum(d * (S0 - D0) / D0, 0.0), d)
+    own, own_2 = D1 / D0[:, None], D2 / D0[:, None, None]
+    rest = (d / D0)[:, None] * (S1 - S0[:, None] * own)
+    rest_2 = (d / D0)[:, None, None] * (S2 - S0[:, None, None] * own_2)
+    loglik -= float((logs + d * np.log(D0 / d)).sum())
+    grad -= ones @ rest + d @ own
+    mixed = np.einsum("i,ij,ik->jk", ones, rest, own)
+    info += (np.einsum("i,ijk->jk", ones, rest_2) + np.einsum("i,ijk->jk", d, own_2) - mixed - mixed.T
+             - np.einsum("i,ij,ik->jk", squares, rest, rest) - np.einsum("i,ij,ik->jk", d, own, own))
     return loglik, grad, info
 
 
@@ -245,15 +234,14 @@ def fit_cox(df: DataFrame, covariates: list[str], duration: str = "duration", ev
         raise FitError("a covariate is constant")
     beta = np.zeros(p)
     rows = _per_duration_sums(df, covariates, beta, means, sds, duration, event)
-    spark = df.sparkSession
-    ll, grad, info = _efron_terms(rows, p, beta, n, penalizer, spark)
+    ll, grad, info = _efron_terms(rows, p, beta, n, penalizer)
     for it in range(1, max_iter + 1):
         step = np.linalg.solve(info, grad)
         t = 1.0
         while True:
             cand = beta + t * step
             rows_c = _per_duration_sums(df, covariates, cand, means, sds, duration, event)
-            ll_c, grad_c, info_c = _efron_terms(rows_c, p, cand, n, penalizer, spark)
+            ll_c, grad_c, info_c = _efron_terms(rows_c, p, cand, n, penalizer)
             # sums over many rows are exact to a share of their size only
             if ll_c >= ll - 1e-11 * max(1.0, abs(ll)) or t < 1e-4:
                 break

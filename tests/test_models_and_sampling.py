@@ -255,21 +255,12 @@ def test_cox_warns_with_few_events(spark):
     assert m.n_events == 5 and m.warnings
 
 
-def test_distributed_tie_sum_equals_local(spark, monkeypatch):
-    """Forcing the Spark path for the Efron tie sum gives the same fit as the driver path."""
-    rng = np.random.default_rng(8)
-    n = 300
-    x = np.column_stack([rng.integers(0, 2, n), rng.normal(0, 1, n)]).astype(float)
-    t = rng.integers(1, 5, n).astype(float)
-    e = (rng.uniform(size=n) < 0.5).astype(int)
-    df = spark.createDataFrame([(float(a), float(b), float(c), int(k)) for (a, b), c, k in zip(x, t, e)],
-                               "a double, b double, duration double, event_observed int")
-    local = models.fit_cox(df, ["a", "b"], penalizer=0.1)
-    monkeypatch.setattr(models, "DRIVER_EFRON_LIMIT", 0)
-    monkeypatch.setattr(models, "_CHUNK", 7)
-    dist = models.fit_cox(df, ["a", "b"], penalizer=0.1)
-    assert dist.coef == pytest.approx(local.coef, rel=1e-9)
-    assert dist.se == pytest.approx(local.se, rel=1e-9)
+def test_sums_over_ties_match_adding_up():
+    first, count = np.array([0.0, 0.0, 0.3, 7.5, 1e3, 1e9, 2.5, 4e6]), np.array([1, 200_000, 24, 25, 5_000, 3, 1, 100_000.0])
+    logs, ones, squares = models.tie_sums(first, count)
+    for i, (low, n) in enumerate(zip(first, count)):
+        x = low + np.arange(1, int(n) + 1)
+        assert (logs[i], ones[i], squares[i]) == pytest.approx([math.fsum(part) for part in (np.log(x), 1 / x, 1 / x**2)], rel=1e-12)
 
 
 def test_dml_by_segment_matches_brute_force(spark):
