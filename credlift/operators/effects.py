@@ -69,12 +69,13 @@ def propensity_model(cohort: DataFrame, covariates: tuple[str, ...] = ("income",
 
 
 def propensity_scores(cohort: DataFrame, bounds: tuple[float, float] = PROPENSITY_BOUNDS,
-                      model: LogisticModel | None = None, design: DataFrame | None = None) -> DataFrame:
-    """Cohort rows with ``e`` = fitted propensity clipped to ``bounds``."""
+                      model: LogisticModel | None = None, design: DataFrame | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cohort rows with ``e`` = fitted propensity clipped to ``bounds``, and the columns in ``keep``."""
     if model is None or design is None:
         model, design = propensity_model(cohort)
     e = clip(model.probability(), *bounds)
-    return design.select("account_id", "month", "treatment_active", "revenue", e.alias("e"))
+    return design.select("account_id", "month", "treatment_active", "revenue", e.alias("e"), *keep)
 
 
 def ipw_weights(scores: DataFrame, bounds: tuple[float, float] = WEIGHT_BOUNDS) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credlift.functions.distributions import norm_ppf, power_udf, z_value
+from credlift.functions.distributions import norm_ppf, norm_two_sided_p, power_udf, z_value
 from credlift.functions.random import keyed_uniform
 from credlift.operators.effects import arm_moments, pooled_t
 from credlift.operators.selection import select_smallest
@@ -249,3 +249,36 @@ def experiment_design_report(obs: DataFrame, experiments: DataFrame) -> DataFram
         F.when(F.col("n0") >= 2, sd).alias("control_sd"), mde_abs.alias("mde_abs"), need.alias("n_per_arm"),
         (need * 2).alias("n_total"),
         F.when(need.isNotNull(), (F.col("n1") >= need) & (F.col("n0") >= need)).alias("enough"))
+
+
+def split_check(observations: DataFrame, experiments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Whether each experiment's arms can be compared: their sizes against the planned share, and their covariates.
+
+    ``observations`` has experiment_id, account_id and arm (treatment or control).  Accounts seen in
+    both arms are counted as switched and left out of the rest.  A small ``p_value`` says that the
+    split is not the planned one; it is NULL without a planned share between 0 and 1.  The
+    standardized mean differences are NULL where an arm has fewer than two values or none vary.
+    """
+    seen = observations.groupBy("experiment_id", "account_id").agg(F.min("arm").alias("arm"), F.max("arm").alias("other"))
+    rows = seen.join(accounts.select("account_id", "income", "credit_score"), "account_id", "left")
+    stayed = F.col("arm") == F.col("other")
+    arms = {"t": stayed & (F.col("arm") == "treatment"), "c": stayed & (F.col("arm") == "control")}
+    covariates = ("income", "credit_score")
+    moments = [function(F.when(chosen, F.col(x))).alias(f"{name}_{arm}_{x}") for arm, chosen in arms.items() for x in covariates
+               for name, function in (("mean", F.avg), ("var", F.var_samp), ("n", F.count))]
+    found = rows.groupBy("experiment_id").agg(
+        F.count_if(arms["t"]).cast("long").alias("n_treatment"), F.count_if(arms["c"]).cast("long").alias("n_control"),
+        F.count_if(~stayed).cast("long").alias("n_switched"), *moments)
+
+    def difference(x: str) -> Column:
+        spread = F.sqrt((F.col(f"var_t_{x}") + F.col(f"var_c_{x}")) / 2)
+        enough = (F.col(f"n_t_{x}") >= 2) & (F.col(f"n_c_{x}") >= 2) & (spread > 0)
+        return F.when(enough, (F.col(f"mean_t_{x}") - F.col(f"mean_c_{x}")) / spread).alias(f"smd_{x}")
+
+    planned = checked_broadcast(experiments.select("experiment_id", "treatment_share", "alpha"))
+    total, share = F.col("n_treatment") + F.col("n_control"), F.col("treatment_share")
+    variance = total * share * (1 - share)
+    chi2 = F.when(variance > 0, (F.col("n_treatment") - total * share) ** 2 / variance)
+    return (found.join(planned, "experiment_id", "left").withColumn("chi2", chi2).withColumn("p_value", norm_two_sided_p(F.sqrt("chi2")))
+            .select("experiment_id", "n_treatment", "n_control", "n_switched", "chi2", "p_value",
+                    (F.col("p_value") < F.col("alpha")).alias("mismatch"), *map(difference, covariates)))

@@ -237,3 +237,28 @@ def score_histogram(scored: DataFrame, n_bins: int = 30) -> DataFrame:
                       (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_lo"),
                       (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_hi"),
                       c.cast("long").alias("count"), (c / (F.col("n") * F.col("w"))).alias("density"))
+
+
+def score_backtest(scores: DataFrame, panel: DataFrame, horizon: int = 4) -> DataFrame:
+    """How well each scoring run foresaw the defaults of the ``horizon`` months after it.
+
+    A run is one model_version and month of ``scores``, judged once the panel covers its whole
+    horizon.  It is judged on accounts that had not defaulted by then and were seen in the horizon:
+    mean score against default rate, Brier score, and the area under the ROC curve.
+    """
+    standing = panel.groupBy("account_id").agg(
+        F.min(F.when(F.col("defaulted") == 1, F.col("month"))).alias("default_month"), F.collect_set("month").alias("seen")).persist()
+    last = standing.agg(F.max(F.array_max("seen"))).first()[0]
+    run, until = ["model_version", "month"], F.col("month") + horizon
+    judged = scores.where(until <= F.lit(last)).join(standing, "account_id").where(
+        (F.col("default_month").isNull() | (F.col("default_month") > F.col("month")))
+        & F.exists("seen", lambda month: (month > F.col("month")) & (month <= until)))
+    judged = judged.select(*run, "score", F.coalesce(F.col("default_month") <= until, F.lit(False)).cast("int").alias("label")).persist()
+    figures = judged.groupBy(*run).agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.sum("label").cast("long").alias("n_defaults"), F.avg("label").alias("default_rate"),
+        F.avg("score").alias("mean_score"), F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"))
+    # models are run monthly at most, so there are few runs
+    areas = [(*key, roc_auc(judged.where((F.col("model_version") == key[0]) & (F.col("month") == key[1]))).first()["auc"])
+             for key in judged.select(*run).distinct().collect()]
+    table = judged.sparkSession.createDataFrame(areas, "model_version string, month int, auc double")
+    return figures.join(F.broadcast(table), run)

@@ -164,31 +164,26 @@ def analysis_cohort(panel: DataFrame, outcome: str = "revenue", treatment: str =
     return df.dropna(subset=[outcome, treatment, *covariates]).select(*COHORT_COLUMNS)
 
 
-def last_month(panel: DataFrame) -> int | None:
-    """Largest month of the panel."""
-    return panel.agg(F.max("month")).first()[0]
-
-
 def unit_snapshot(panel: DataFrame) -> DataFrame:
     """Each account's row in the panel's last month, labelled with ever-default.
 
     One aggregate per account over fixed-width columns (the band as a small code), so
-    it runs as a hash aggregate: the last-month values (one row per account and month)
-    and the max default flag.  Accounts without a last-month row are absent.
+    it runs as a hash aggregate: the values of the account's last month and the max
+    default flag.  It also tells the panel's last month, so the panel is read once.
+    Accounts without a row in that month are absent.
     """
-    last = F.lit(last_month(panel))
-    at_last = F.col("month") == last
 
     def pick(col):
-        return F.max(F.when(at_last, col))
+        return F.max_by(col, F.col("month"))
 
     agg = panel.groupBy("account_id").agg(
-        F.max(F.when(at_last, 1)).alias("present"),
+        F.max("month").alias("last"),
         pick(F.col("income")).alias("income"), pick(F.col("credit_score")).alias("credit_score"),
         pick(band_code(F.col("income_band"))).alias("band"),
         pick(F.col("treatment_assigned")).alias("treatment_assigned"), pick(F.col("revenue")).alias("revenue"),
-        F.max("defaulted").alias("ever_default"))
-    return agg.filter(F.col("present") == 1).select(
+        F.max("defaulted").alias("ever_default")).persist()
+    last = agg.agg(F.max("last")).first()[0]
+    return agg.filter(F.col("last") == F.lit(last)).select(
         "account_id", "income", "credit_score", band_label(F.col("band")).alias("income_band"),
         "treatment_assigned", "revenue", F.col("ever_default").cast("int").alias("ever_default"))
 

@@ -28,7 +28,6 @@ def survival_table(panel: DataFrame, censor: str = "panel") -> DataFrame:
     month.  Covariates come from the earliest month where they are non-null.  Accounts
     with a missing value or a duration of 0 or less are dropped.
     """
-    last = panel.agg(F.max("month")).first()[0]
     month = F.col("month")
     agg = panel.groupBy("account_id").agg(
         F.max("defaulted").alias("event_observed"),
@@ -36,8 +35,9 @@ def survival_table(panel: DataFrame, censor: str = "panel") -> DataFrame:
         F.max(month).alias("own_last"),
         F.min_by(F.col("income"), F.when(F.col("income").isNotNull(), month)).alias("income"),
         F.min_by(F.col("credit_score"), F.when(F.col("credit_score").isNotNull(), month)).alias("credit_score"),
-        F.max("treatment_assigned").alias("treatment_assigned"))
-    censor_at = F.lit(last) if censor == "panel" else F.col("own_last")
+        F.max("treatment_assigned").alias("treatment_assigned")).persist()
+    # the accounts' last months tell the panel's, so the panel is read once
+    censor_at = F.lit(agg.agg(F.max("own_last")).first()[0]) if censor == "panel" else F.col("own_last")
     duration = F.coalesce(F.col("event_month"), censor_at).cast("double")
     out = agg.select("account_id", "income", "credit_score", F.col("treatment_assigned").cast("int"),
                      duration.alias("duration"), F.col("event_observed").cast("int"))

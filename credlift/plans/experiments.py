@@ -10,6 +10,16 @@ from credlift.functions.distributions import z_value
 from credlift.plans import inputs
 from credlift.plans.sql_common import CLEAN_OBSERVATIONS_CTE, clean_panel_cte
 from credlift.sources.dims import checked_broadcast
+from credlift.sources.ingest import fold_arm
+
+
+def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment split its accounts as planned, and into comparable arms.
+
+    Every observation tells an account's arm, also one whose outcome or time is of no use.
+    """
+    seen = inputs.raw(spark, data_dir, "experiment_observations").withColumn("arm", fold_arm(F.col("arm")))
+    return ops.split_check(seen.filter(F.col("arm").isin("treatment", "control")), inputs.experiments(spark, data_dir), inputs.accounts(spark, data_dir))
 
 
 def control_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,12 @@ def fairness_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return region.unionByName(employment)
 
 
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each production run of the default-risk model, judged by the defaults of the four months after it."""
+    runs = inputs.scores(spark, data_dir).filter(F.col("model_name") == "default_risk")
+    return ops.score_backtest(runs, inputs.panel(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- refitted model
 
 def risk_scores_of(panel: DataFrame, test_share: float = 0.3) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credlift.operators import effects as effect_ops
 from credlift.operators import panel as panel_ops
 from credlift.operators import policy as ops
 from credlift.plans import inputs
 from credlift.plans.sql_common import CLEAN_ACCOUNTS_CTE, OFFER1_CTE, fold_sql
-from credlift.session import shared_dir
+from credlift.session import shared_dir, work_dir
 from credlift.sources import ingest
 from credlift.sources.tablestore import read_latest, write_version
 
@@ -64,6 +65,26 @@ def segment_population_effect(spark: SparkSession, data_dir: str) -> float | Non
     return panel_ops.population_effect(lookup)
 
 
+def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the recommended policy would have earned per account and month, against simpler policies and the past."""
+    cohort = panel_ops.analysis_cohort(inputs.panel(spark, data_dir)).persist()
+    model, design = effect_ops.propensity_model(cohort)
+    weighted = effect_ops.ipw_weights(effect_ops.propensity_scores(cohort, model=model, design=design, keep=("income_band",)))
+    return ops.policy_backtest(weighted, inputs.standard_offer(spark, data_dir).select("segment", "cate"), **inputs.offer_terms(spark, data_dir))
+
+
+def campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts to contact now, stored as files that the view ``campaign_list`` shows from then on.
+
+    Each run writes new files and points the view at them, so readers see a whole list at any time.
+    """
+    risk = inputs.scores(spark, data_dir).filter(F.col("model_name") == "default_risk")
+    path = work_dir(spark, "campaign_list")
+    ops.campaign_list(decisions(spark, data_dir), inputs.panel(spark, data_dir), risk).write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW campaign_list AS SELECT * FROM parquet.`{path}`")
+    return spark.table("campaign_list")
+
+
 def decide_requests(requests: DataFrame, effects: DataFrame, terms: dict[str, float]) -> DataFrame:
     """Decision per request: folded band, cate (0 if NULL or unknown), NIV and the decision."""
     out = ops.apply_policy(requests, effects, terms["risk"], terms["loss"], terms["cost"])
