@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,6 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def source_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared folder that a job keeps for one source, the same in every run."""
+    return f"{shared_dir(spark)}/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"

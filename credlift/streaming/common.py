@@ -13,10 +13,21 @@ from credlift.sources.tablestore import latest_version, read_if_exists, read_lat
 # Files that one batch takes, so the first run over a long backlog stays bounded.
 FILES_PER_BATCH = 256
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STORES = "org.apache.spark.sql.execution.streaming.state"
+# Spark's default, and the one that keeps state on disk.
+HEAP_STORE, ROCKSDB_STORE = f"{_STORES}.HDFSBackedStateStoreProvider", f"{_STORES}.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None,
                 glob: str | None = None) -> DataFrame:
-    """A Parquet folder (or a pattern of files and folders) as a stream, with the declared schema."""
+    """A Parquet folder (or a pattern of files and folders) as a stream, with the declared schema.
+
+    State goes to RocksDB unless the session names another store: the ids kept against repeated
+    deliveries grow with the source and would not fit an executor's heap.
+    """
+    if spark.conf.get(STATE_STORE, None) in (None, HEAP_STORE):
+        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

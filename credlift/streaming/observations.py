@@ -10,7 +10,7 @@ from credlift.operators import drift as drift_ops
 from credlift.operators import experiments as exp_ops
 from credlift.sources import ingest
 from credlift.sources.schemas import EXPERIMENT_OBSERVATIONS
-from credlift.sources.tablestore import read_latest, write_version
+from credlift.sources.tablestore import read_if_exists, read_latest, write_version
 from credlift.streaming.common import (committed_batches_sink, read_committed, read_stream,
                                        run_to_end, upsert_versions)
 
@@ -80,6 +80,15 @@ def baseline_bins(observations: DataFrame, start: str = BASELINE_START, end: str
     return drift_ops.baseline_histogram(week.select("outcome"), ["outcome"])
 
 
+def frozen(baseline: DataFrame, path: str) -> DataFrame:
+    """The baseline stored at ``path``; the first run stores the given one there."""
+    stored = read_if_exists(baseline.sparkSession, path, baseline.schema)
+    if stored is None:
+        baseline.coalesce(1).write.parquet(path)
+        stored = baseline.sparkSession.read.schema(baseline.schema).parquet(path)
+    return stored
+
+
 def drift_stream(spark: SparkSession, source: str, experiments: DataFrame, baseline: DataFrame, out_root: str,
                  max_files_per_trigger: int | None = None, glob: str | None = None,
                  windows_from: str = BASELINE_END) -> DataFrame:

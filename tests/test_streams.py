@@ -15,6 +15,7 @@ from credlift.functions.time import utc_instant
 from credlift.operators import experiments as exp_ops
 from credlift.plans import inputs
 from credlift.plans import policy as policy_plans
+from credlift.plans import streams
 from credlift.sources import ingest
 from credlift.streaming import decisions, observations
 
@@ -127,3 +128,20 @@ def test_batch_replay_and_partial_attempt_are_not_read_twice(spark):
     spark.range(100, 200).withColumnRenamed("id", "x").write.parquet(f"{out}/rows/batch=2/attempt=unfinished")
     got = sorted(r["x"] for r in read_committed(spark, out, "rows", "x long").collect())
     assert got == list(range(15))
+
+
+def test_registered_jobs_take_up_where_they_stopped(spark, sf001, tmp_path):
+    """A second run decides only the requests that came since, and a third one nothing."""
+    for table in ("offer_effects", "decision_requests"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    spark.read.parquet(f"{sf001}/offer_effects.parquet").write.mode("append").parquet(str(tmp_path / "offer_effects.parquet"))
+    requests = spark.read.parquet(f"{sf001}/decision_requests.parquet").dropDuplicates(["request_id"])
+    early, target = F.col("request_id") % 3 != 0, str(tmp_path / "decision_requests.parquet")
+
+    requests.where(early).coalesce(1).write.mode("append").parquet(target)
+    first = {r.request_id: r.decided_at for r in streams.decision_stream(spark, str(tmp_path)).collect()}
+    requests.where(~early).union(requests.where(early).limit(50)).coalesce(1).write.mode("append").parquet(target)
+    second = {r.request_id: r.decided_at for r in streams.decision_stream(spark, str(tmp_path)).collect()}
+    assert 0 < len(first) < len(second) == requests.count()
+    assert all(second[request] == at for request, at in first.items())
+    assert {r.request_id: r.decided_at for r in streams.decision_stream(spark, str(tmp_path)).collect()} == second
