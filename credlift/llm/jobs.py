@@ -75,7 +75,7 @@ def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.TextClassifier:
     """The classifier fitted on the labelled documents outside the held-out fifth."""
     labelled = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    return toxicity.fit_classifier(_table(spark, data_dir, "documents").join(labelled, "doc_id"))
+    return toxicity.fit_classifier(_table(spark, data_dir, "documents"), labelled)
 
 
 def _held_out() -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from credlift.llm.cells import into_cells, map_cells
 from credlift.llm.components import connected_components
 from credlift.llm.storage import may_match, saved
-from credlift.llm.words import mix, sequence_hashes, split_words, word_hashes
+from credlift.llm.words import few_at_once, mix, sequence_hashes, split_words, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -53,7 +53,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_at_once(batches):
         sets = [shingles(text.as_py()) for text in batch["text"]]
         sums = np.array([[s.sum(), mix(s).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_pydict({
@@ -63,7 +63,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_at_once(batches):
         yield pa.RecordBatch.from_pydict({
             "member": batch["doc_id"], "items": pa.array([shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())})
 

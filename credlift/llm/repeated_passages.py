@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlift.llm.storage import cannot_match, may_match, saved, without_keys
-from credlift.llm.words import join_hashes, mix, sequence_hashes, split_words, word_hashes
+from credlift.llm.words import few_at_once, join_hashes, mix, sequence_hashes, split_words, word_hashes
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 8
@@ -70,7 +70,7 @@ def window_phrases(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_at_once(batches):
         ids, keys, counts = [], [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             phrases, chosen = window_phrases(word_hashes(split_words(text.as_py())))
@@ -85,7 +85,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_at_once(batches):
         for doc_id, text, shared in zip(batch["doc_id"].to_pylist(), batch["text"], batch["phrases"]):
             hashes = word_hashes(split_words(text.as_py()))
             phrases, chosen = window_phrases(hashes)
@@ -99,7 +99,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_at_once(batches):
         sizes, removed, texts = [], [], []
         for text, starts in zip(batch["text"], batch["starts"]):
             words = split_words(text.as_py())

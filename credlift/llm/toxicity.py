@@ -33,7 +33,8 @@ SCORED_TEXTS = 16
 CLEAN_REJECTED = 0.002
 
 _MARKS = b".,;:!?\"'()[]{}<>*#%&$|-_"
-_KNOWN_WORDS = 1_000_000
+# Words a worker remembers, about 16 MB.
+_KNOWN_WORDS = 100_000
 
 
 class _Keys(dict):
@@ -143,37 +144,40 @@ class TextClassifier:
                         np.subtract.at(self.embedding, column, rate * step / np.sqrt(row_sums[column] + small)[:, None])
 
 
-def fit_classifier(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> TextClassifier:
+def fit_classifier(docs: DataFrame, labels: DataFrame | None = None, fit_rows: int = FIT_ROWS) -> TextClassifier:
     """Train on at most ``fit_rows`` texts of either label, chosen by a hash of the id.
 
-    ``labelled`` has doc_id, text, lang and toxic.  A fifth of the chosen texts is not fitted, so
-    that some are left for the languages' thresholds, which follow from all clean texts that were
-    not fitted.  Without texts of both labels every score is the untrained one.
+    ``docs`` has doc_id, text and lang; ``labels`` has doc_id and toxic, or ``docs`` has that too.  A
+    fifth of the chosen texts is not fitted, so that some are left for the languages' thresholds,
+    which follow from all clean texts that were not fitted.  Without texts of both labels every
+    score is the untrained one.  Texts are scored where they are read: only ids are shuffled.
     """
-    known = labelled.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text", "lang")
+    known = (docs if labels is None else labels).select("doc_id", "toxic").where("toxic IN (0, 1) AND doc_id IS NOT NULL").join(
+        docs.select("doc_id"), "doc_id", "left_semi")
     rank = F.xxhash64(F.lit(1), "doc_id")
-    ids = [row for label in (0, 1) for row in known.where(F.col("toxic") == label).select("doc_id").distinct()
-           .orderBy(rank, "doc_id").limit(fit_rows).collect()]
-    chosen = F.broadcast(labelled.sparkSession.createDataFrame(ids, "doc_id long"))  # 2 * fit_rows at most
-    rows = sorted(known.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .select("doc_id", "text", "lang", "toxic").collect())
+    chosen = {row.doc_id: label for label in (0, 1) for row in known.where(F.col("toxic") == label).select("doc_id").distinct()
+              .orderBy(rank, "doc_id").limit(fit_rows).collect()}
+    few = F.broadcast(spark.createDataFrame(list(chosen.items()), "doc_id long, toxic int"))  # 2 * fit_rows at most
+    rows = sorted(texts.join(few, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").collect(), key=lambda row: row.doc_id)
     model = TextClassifier.new()
     fitted = [row for row in rows if xxhash.xxh3_64_intdigest(str(row.doc_id)) % 5]
     if len({row.toxic for row in fitted}) == 2:
         model.fit([row.text for row in fitted], [row.toxic for row in fitted])
-    used = F.broadcast(labelled.sparkSession.createDataFrame([(row.doc_id,) for row in fitted], "doc_id long"))
-    model.thresholds = clean_thresholds(known.where("toxic = 0").join(used, "doc_id", "left_anti"), model)
+    used = F.broadcast(spark.createDataFrame([(row.doc_id,) for row in fitted], "doc_id long"))
+    clean = known.where("toxic = 0").select("doc_id").distinct().join(used, "doc_id", "left_anti")
+    model.thresholds = clean_thresholds(score_toxicity(texts, model).select("doc_id", "lang", "toxicity").join(clean, "doc_id"))
     return model
 
 
-def clean_thresholds(clean: DataFrame, model: TextClassifier) -> dict[str, float]:
+def clean_thresholds(clean: DataFrame) -> dict[str, float]:
     """Per language, the least score from 0.5 on that at most ``CLEAN_REJECTED`` of its clean texts pass.
 
-    Languages with too few texts for a single one to be rejected are left out.
+    ``clean`` has doc_id, lang and toxicity.  Languages with too few texts for a single one to be
+    rejected are left out.
     """
-    scored = score_toxicity(clean.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")), model)
     # scores under 0.5 count as one value, so a language's distinct values stay few
-    scores = scored.select("doc_id", "lang", F.greatest("toxicity", F.lit(0.5)).alias("score")).distinct()
+    scores = clean.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.greatest("toxicity", F.lit(0.5)).alias("score")).distinct()
     limit = F.expr(f"percentile_disc({1 - CLEAN_REJECTED}) WITHIN GROUP (ORDER BY score)")
     rows = scores.groupBy("lang").agg(F.count("doc_id").alias("texts"), limit.alias("limit"))
     return {row.lang: row.limit for row in rows.where(F.col("texts") * CLEAN_REJECTED >= 1).collect()}

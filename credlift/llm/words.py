@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-_KNOWN_WORDS = 1_000_000
+# Words a worker remembers, about 13 MB, and texts whose results leave it together.
+_KNOWN_WORDS = 100_000
+_PASSED_TEXTS = 64
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -20,6 +25,13 @@ class _Hashes(dict):
 _hashes = _Hashes()
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that no more than their results are held."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _PASSED_TEXTS):
+            yield batch.slice(at, _PASSED_TEXTS)
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """Words between ASCII white space (bytes 9 to 13 and 32); ``lower`` changes A-Z only."""
     data = (text or "").encode("utf-8")
