@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from credlift.llm.cells import into_cells, map_cells
 from credlift.llm.components import connected_components
-from credlift.llm.storage import may_match, saved
+from credlift.llm.storage import in_text_batches, may_match, saved
 from credlift.llm.words import few_at_once, mix, sequence_hashes, split_words, word_hashes
 
 SHINGLE_WORDS = 5
@@ -127,7 +127,7 @@ def _links(cell: pa.Table) -> dict[str, np.ndarray] | None:
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable by links), kept."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = saved(texts.mapInArrow(
+    sketches = saved(in_text_batches(texts).mapInArrow(
         _sketches, "doc_id long, n_shingles long, sum_1 long, sum_2 long, signature binary"), "sketches")
     # documents with equal sets need no comparison: the first stands for all
     same = ["n_shingles", "sum_1", "sum_2"]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlift.llm.storage import cannot_match, may_match, saved, without_keys
+from credlift.llm.storage import cannot_match, in_text_batches, may_match, saved, without_keys
 from credlift.llm.words import few_at_once, join_hashes, mix, sequence_hashes, split_words, word_hashes
 
 WINDOW_WORDS = 20
@@ -131,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     copies = saved(same.join(first, ["size", "sum_1", "sum_2"]).where("doc_id > first").select("doc_id").distinct(), "copied-texts")
 
     single = without_keys(known, copies, "doc_id")
-    phrases = saved(single.mapInArrow(_phrases, "doc_id long, phrase long, times int"), "phrases")
+    phrases = saved(in_text_batches(single).mapInArrow(_phrases, "doc_id long, phrase long, times int"), "phrases")
     repeated = phrases.groupBy("phrase").agg(F.sum("times").alias("times")).where("times > 1").select("phrase")
     shared = saved(phrases.join(repeated, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases")), "shared-phrases")
     windows = saved(may_match(known, shared, "doc_id").join(shared, "doc_id").select("doc_id", "text", "phrases").mapInArrow(

@@ -12,6 +12,19 @@ from credlift.session import work_dir
 KEY_BUCKETS = 1 << 20
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Spark's default suits narrow rows; so many whole texts would fill a worker's memory and its executor's.
+_NARROW_ROWS, TEXT_ROWS = "10000", "512"
+
+
+def in_text_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts go to Python workers in batches of ``TEXT_ROWS`` unless the session has a size of its own."""
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_ROWS) == _NARROW_ROWS:
+        conf.set(_BATCH_ROWS, TEXT_ROWS)
+    return docs
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back, which also cuts its lineage."""
     path = work_dir(df.sparkSession, f"llm/{name}")

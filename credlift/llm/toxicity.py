@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from credlift.llm.storage import in_text_batches
+
 ROWS = 1 << 15  # hashed rows per kind of key
 SIZE = 8
 FILTERS = 8
@@ -200,4 +202,4 @@ def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
     if model.thresholds and "lang" in docs.columns:
         table = F.create_map(*[F.lit(x) for pair in sorted(model.thresholds.items()) for x in pair])
         limits = F.coalesce(table[F.coalesce("lang", F.lit(""))], limits)
-    return docs.withColumn("toxicity", score("text")).withColumn("rejected", F.col("toxicity") > limits)
+    return in_text_batches(docs).withColumn("toxicity", score("text")).withColumn("rejected", F.col("toxicity") > limits)
