@@ -24,14 +24,18 @@ _KEY_BEGINNINGS = "AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]
 # Where a value assigned to a secret's name begins; the short look back spares most places the long one.
 _ASSIGNED = (r"""(?<=[=:>][ \t]{0,4}["'`]?)"""
              rf"""(?<=(?i:{_SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}["'`]?\]?[ \t]{{0,4}}(?:=|:|:=|=>)[ \t]{{0,4}}["'`]?)""")
+_SIGN, _QUOTED = r"(?::=|=>|=|:)", "|".join(rf"{q}[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+{q}" for q in "\"'`")
+_NEAR_VALUE = rf"""(?i:{_SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}["'`]?\]?[ \t]{{0,4}}{_SIGN}[ \t]{{0,4}}[^ \t]"""
 CANDIDATE = "|".join([
     # name=value in one piece
     rf"""(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9_.-]{{0,40}}(?i:{_SECRET_WORDS})[A-Za-z0-9_-]{{0,20}}=[^\s"'`=]\S*""",
     # a quoted value up to its closing quote, with spaces and escaped quotes
-    *[rf"(?<={q}){_ASSIGNED}(?=[^{q}\n])[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,200}}+(?={q})" for q in "\"'`"],
+    *[rf"(?<={q}){_ASSIGNED}(?=[^{q}\n])[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'`"],
     rf"""{_ASSIGNED}[^\s"'`=:>]\S*""",
-    # sixteen or more key-like characters, a digit among the first forty
-    r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]{0,39}[0-9])[A-Za-z0-9+/_=.-]{16,}",
+    # name and value together where a long name or much space parts them, which no look back spans
+    rf"""(?!{_NEAR_VALUE})(?i:{_SECRET_WORDS})[A-Za-z0-9_-]*+["'`]?\]?[ \t]*+{_SIGN}[ \t]*+(?:{_QUOTED}|[^\s"'`=:>]\S*)""",
+    # sixteen or more key-like characters with a digit
+    r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])[A-Za-z0-9+/_=.-]{16,}",
     rf"(?<![A-Za-z0-9])(?:{_KEY_BEGINNINGS})[A-Za-z0-9_-]{{16,}}",
 ])
 # Characters read on either side of a candidate.
@@ -91,7 +95,7 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "digits": share("[0-9]"), "capitals": share("[A-Z]"), "marks": share("[^A-Za-z0-9]"),
         "distinct": F.size(F.array_distinct(F.split(found, ""))) / size, "hexadecimal": found.rlike("^([0-9a-f]+|[0-9A-F]+)$"),
         "covered": F.lit(1) - F.length(F.regexp_replace(letters, listed, "")) / F.greatest(F.lit(1), F.length(letters)),
-        "secret_before": F.concat(before, F.lower(found)).rlike(rf"({_SECRET_WORDS})[^\n]{{0,24}}$") | found.rlike(rf"(?i)({_SECRET_WORDS})[_a-z]*="),
+        "secret_before": F.concat(before, F.lower(found)).rlike(rf"({_SECRET_WORDS})[^\n]{{0,24}}$") | found.rlike(rf"(?i)({_SECRET_WORDS})[A-Za-z0-9_-]*[\"'`]?\]?\s*[=:]"),
         "plain_before": before.rlike(rf"\b({_PLAIN_WORDS})\b[^\n]{{0,8}}$"), "assigned": before.rlike("[=:]\\s*[\"']?$") | found.contains("="),
         "quoted": before.rlike("[\"']$"), "words_after": after.rlike(r"^\W{0,3}[a-z]+ [a-z]+"), "plain_path": F.lower("path").rlike(_PLAIN_PATHS),
     }
