@@ -65,15 +65,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epo
     rates = repetition_rates(docs, weights, epochs).select("source_name", poisson_steps(F.col("rate")).alias("_steps"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1)))
     draws = checked_broadcast(rates.select("*", parts.alias("_part")).withColumnRenamed("source_name", "_source"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     counted = (
-        docs.withColumn("_source", F.coalesce("source", F.lit("")))
-        .withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(SOURCE_PARTS)).cast("int"))
+        docs.select(F.struct("*").alias("row"))  # whose names then clash with none of these
+        .withColumn("_source", F.coalesce("row.source", F.lit("")))
+        .withColumn("_part", F.pmod(F.xxhash64("row.doc_id", F.lit(seed + 1)), F.lit(SOURCE_PARTS)).cast("int"))
         .join(draws, ["_source", "_part"])
         .withColumn("_draw", uniform)
         .withColumn("_times", F.size(F.filter("_steps", lambda step: step < F.col("_draw"))))
         .where("_times > 0")
     )
-    order = F.xxhash64(F.lit(seed + 2), "doc_id", "_copy")
-    return (counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*docs.columns))
+    order = F.xxhash64(F.lit(seed + 2), "row.doc_id", "_copy")
+    return (counted.select("row", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"))
+            .select("row", order.alias("_order")).repartition("_order").sortWithinPartitions("_order").select("row.*"))

@@ -36,9 +36,16 @@ def bucket_of(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _with_bucket(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+def _join_buckets(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
     buckets = keys.select(bucket_of(column).alias("_bucket")).distinct()
-    return df.withColumn("_bucket", bucket_of(column)).join(F.broadcast(buckets), "_bucket", how).drop("_bucket")
+    return df.join(F.broadcast(buckets), bucket_of(df[column]) == buckets["_bucket"], how)
+
+
+def with_possible_match(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
+    """``df`` with the boolean ``flag``: whether ``column``, null included, may occur in ``keys``."""
+    buckets = keys.select(bucket_of(column).alias("_bucket")).distinct()
+    found = df.join(F.broadcast(buckets), bucket_of(df[column]) == buckets["_bucket"], "left")
+    return found.select(*[df[c] for c in df.columns], buckets["_bucket"].isNotNull().alias(flag))
 
 
 def may_match(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -46,12 +53,12 @@ def may_match(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 
     It spares the shuffle of a wide table before an exact join with a small part of its keys.
     """
-    return _with_bucket(df, keys, column, "left_semi")
+    return _join_buckets(df, keys, column, "left_semi")
 
 
 def cannot_match(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of ``df`` that ``may_match`` leaves out."""
-    return _with_bucket(df, keys, column, "left_anti")
+    return _join_buckets(df, keys, column, "left_anti")
 
 
 def without_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
