@@ -101,6 +101,33 @@ def ipw_effect(weights: DataFrame) -> DataFrame:
                       (F.col("t_mean") - F.col("c_mean")).alias("ate"))
 
 
+def ipw_balance(weights: DataFrame, covariates: tuple[str, ...] = ("income", "credit_score")) -> DataFrame:
+    """Whether weighting removed the confounding: covariate gaps between the arms before and after it.
+
+    Gaps are standardized by the arms' unweighted spread, before and after alike, and NULL
+    when an arm has fewer than two rows or nothing varies.  The effective sample sizes tell
+    how many equally weighted rows each arm is worth; an empty arm has none (NULL).
+    """
+    treated, w = F.col("treatment_active") == 1, F.col("weight")
+    sums = []
+    for arm, chosen in (("treated", treated), ("control", ~treated)):
+        own = F.when(chosen, w)
+        sums.append(F.try_divide(F.sum(own) * F.sum(own), F.sum(own * own)).alias(f"ess_{arm}"))
+        for c in covariates:
+            x = F.when(chosen, F.col(c))
+            sums.append(F.struct(F.avg(x).alias("mean"), F.var_samp(x).alias("var"),
+                                 F.try_divide(F.sum(own * x), F.sum(own)).alias("weighted")).alias(f"{arm}_{c}"))
+
+    def gaps(c: str) -> Column:
+        t, u = F.col(f"treated_{c}"), F.col(f"control_{c}")
+        spread = F.sqrt((t["var"] + u["var"]) / 2)
+        return F.struct(F.lit(c).alias("feature"), F.try_divide(t["mean"] - u["mean"], spread).alias("smd_before"),
+                        F.try_divide(t["weighted"] - u["weighted"], spread).alias("smd_after"))
+
+    return weights.agg(*sums).select(F.explode(F.array(*map(gaps, covariates))).alias("gap"), "ess_treated", "ess_control").select(
+        "gap.*", "ess_treated", "ess_control")
+
+
 def ipw_bootstrap_ci(weights: DataFrame, replicates: int = 200, level: float = 0.95, seed: str = "ipw",
                      cluster: str | None = None) -> DataFrame:
     """Percentile interval of the IPW effect over row resamples, weights held fixed.

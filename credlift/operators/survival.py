@@ -102,6 +102,27 @@ def baseline_hazard(table: DataFrame, model: CoxModel) -> DataFrame:
         "duration", F.col("n_at_risk").cast("long"), F.col("d").cast("long").alias("n_events"), "cumulative_hazard")
 
 
+def default_risk_uplift(accounts: DataFrame, hazard: DataFrame, model: CoxModel, loan_loss: float) -> DataFrame:
+    """Each account's modelled default risk over the observed time, without and with the treatment.
+
+    Both risks use the account's own income and credit score, whatever its real arm; the
+    difference times ``loan_loss`` is the loss that the treatment adds.  All four figures
+    are NULL where income or credit score is.  ``hazard`` comes from ``baseline_hazard``.
+    """
+    total = hazard.agg(F.max_by("cumulative_hazard", "duration")).first()[0]  # the hazard has one row per duration
+    known = F.col("income").isNotNull() & F.col("credit_score").isNotNull()
+
+    def risk(arm: int) -> F.Column:
+        eta = F.lit(0.0)
+        for c, b, m in zip(model.covariates, model.coef, model.means):
+            eta = eta + F.lit(b) * ((F.lit(float(arm)) if c == "treatment_assigned" else F.col(c)) - F.lit(m))
+        return F.when(known, -F.expm1(-F.lit(total) * F.exp(eta)))
+
+    risks = accounts.select("account_id", risk(0).alias("risk_without"), risk(1).alias("risk_with"))
+    increase = F.col("risk_with") - F.col("risk_without")
+    return risks.select("*", increase.alias("risk_increase"), (increase * F.lit(loan_loss)).alias("expected_loss"))
+
+
 def survival_curves(hazard: DataFrame, model: CoxModel) -> DataFrame:
     """Model survival per assigned arm at mean income and score, uncentred and centred, from S(0) = 1."""
     means = dict(zip(model.covariates, model.means))

@@ -52,6 +52,12 @@ def ipw_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ipw_effect(ops.ipw_weights(ops.propensity_scores(c)))
 
 
+def ipw_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized income and credit-score gaps between the arms before and after weighting."""
+    c = cohort(spark, data_dir)
+    return ops.ipw_balance(ops.ipw_weights(ops.propensity_scores(c, keep=("income", "credit_score"))))
+
+
 def ipw_bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% percentile interval of the IPW effect from 200 row resamples, weights fixed."""
     c = cohort(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from credlift.operators import survival as ops
+from credlift.operators.panel import unit_snapshot
 from credlift.plans import inputs
 from credlift.plans.sql_common import clean_panel_cte
 from credlift.session import work_dir
@@ -43,6 +44,17 @@ def baseline_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.baseline_hazard(table, model)
 
 
+def default_risk_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current account's default risk with and without the limit increase, and the loss it adds."""
+    panel = inputs.panel(spark, data_dir)
+    table = ops.survival_table(panel).persist()
+    model = ops.cox_fit_with_fallback(table)
+    if model is None:
+        return spark.createDataFrame([], "account_id long, risk_without double, risk_with double, risk_increase double, expected_loss double")
+    loss = inputs.offer_terms(spark, data_dir)["loss"]
+    return ops.default_risk_uplift(unit_snapshot(panel), ops.baseline_hazard(table, model), model, loss)
+
+
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model survival curves per assigned arm at mean income and score, from 1 at time 0."""
     table, model = _fit(spark, data_dir)

@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from credlift.operators import effects, experiments, fairness, policy
+from credlift.operators import effects, experiments, fairness, policy, survival
+from credlift.operators.models import CoxModel
 from credlift.plans import effects as effect_plans
 from credlift.plans import experiments as experiment_plans
 from credlift.plans import policy as policy_plans
+from credlift.plans import survival as survival_plans
 
 EFFECTS = "segment string, cate double"
 
@@ -88,3 +90,34 @@ def test_campaign_view_shows_the_latest_run(spark, sf001):
     odd = os.path.join(os.path.dirname(sf001), "sf0.001")
     second = policy_plans.campaign_list(spark, odd).count()
     assert 0 < second < first and spark.table("campaign_list").count() == second
+
+
+def test_weighted_balance_by_hand(spark):
+    rows = [(1, 10.0, 1.0, 5.0), (1, 20.0, 3.0, 5.0), (0, 0.0, 1.0, 5.0), (0, 10.0, 1.0, 5.0), (0, 20.0, 2.0, 5.0)]
+    weights = spark.createDataFrame(rows, "treatment_active int, income double, weight double, credit_score double")
+    found = {r.feature: tuple(r)[1:] for r in effects.ipw_balance(weights).collect()}
+    spread = math.sqrt((50 + 100) / 2)
+    assert found["income"] == pytest.approx((5 / spread, (17.5 - 12.5) / spread, 16 / 10, 16 / 6))
+    assert found["credit_score"] == (None, None, pytest.approx(1.6), pytest.approx(16 / 6))  # nothing varies
+    alone = effects.ipw_balance(weights.where("treatment_active = 1")).where("feature = 'income'").first()
+    assert tuple(alone) == ("income", None, None, pytest.approx(1.6), None)
+
+
+def test_weighting_removes_most_of_the_gap(spark, sf001):
+    for row in effect_plans.ipw_balance(spark, sf001).collect():
+        assert abs(row.smd_after) < max(0.05, abs(row.smd_before) / 2)
+
+
+def test_default_risk_uplift_by_hand(spark):
+    model = CoxModel(covariates=["treatment_assigned", "income"], coef=[0.5, -0.1], se=[0.1, 0.1], means=[0.5, 3.0], sds=[1.0, 1.0], n_rows=9, n_events=3, iterations=1)
+    hazard = spark.createDataFrame([(1.0, 0.1), (11.0, 0.4), (5.0, 0.2)], "duration double, cumulative_hazard double")
+    accounts = spark.createDataFrame([(1, 5.0, 600.0), (2, None, 600.0), (3, 5.0, None)], "account_id long, income double, credit_score double")
+    found = {r.account_id: tuple(r)[1:] for r in survival.default_risk_uplift(accounts, hazard, model, 500.0).collect()}
+    without, treated = (1 - math.exp(-0.4 * math.exp(0.5 * (a - 0.5) - 0.1 * 2.0)) for a in (0, 1))
+    assert found == {1: pytest.approx((without, treated, treated - without, 500 * (treated - without))), 2: (None,) * 4, 3: (None,) * 4}
+
+
+def test_risk_uplift_has_the_sign_of_the_treatment_coefficient(spark, sf001):
+    sign = math.copysign(1, survival_plans.cox_fit(spark, sf001).where("covariate = 'treatment_assigned'").first().coef)
+    found = survival_plans.default_risk_uplift(spark, sf001).where("risk_increase IS NOT NULL")
+    assert found.count() > 0 and found.where(F.col("risk_increase") * sign <= 0).count() == 0
