@@ -2,21 +2,21 @@
 
 Lists of nearest neighbours start from vectors that random hyperplanes leave together.
 Each round lets all vectors that list the same neighbour meet, and keeps the best they find.
-Lists may fill up with close vectors; links seen beyond them are kept as ties, and each
-vector is compared with all that lists and ties reach.  The number of starts grows with the
+While lists are full of links they grow; links seen beyond the longest ones are kept as ties,
+and each vector is compared with all that links, listed or tied, reach.  The number of starts grows with the
 table, so that a link is equally unlikely to be missed at any size.  An audit lets all
 vectors meet by hyperplanes of its own; while it sees links that were missed, more starts
 are drawn.  What is left counts as a link by its cosine in double precision.
 
 Vectors that are null, zero, or hold null or non-finite components link with nothing.
-Equal vectors are compared once and counted as often as they occur.  Vectors of other
-lengths than a cell's first never link with it.  Rows that share an id count as copies.
+Equal vectors are compared once and counted as often as they occur.  Shorter vectors count
+as filled up with zeros.  Rows that share an id count as copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ from credlift.llm.words import mix
 LINK_COSINE = 0.95
 # Neighbours less alike than this cannot lead to a link: two steps of the link angle.
 USEFUL_COSINE = 2 * LINK_COSINE**2 - 1
-LIST_LENGTH = 8
+# Lists start with so many neighbours and double up to the longest while links fill them.
+LIST_LENGTH, LONGEST_LIST = 8, 32
+# Listed neighbours that may be links, in millionths; lists are made in single precision.
+LISTED_LINK = int(LINK_COSINE * 1e6) - 20
 START_TABLES = 14  # at least
 # Chance that two vectors at the link cosine never share a start bucket, at most.
 MISSED_LINKS = 1e-4
@@ -75,12 +78,12 @@ def _buckets(tables: int, bits: int, seed: int):
     return each
 
 
-def _nearest(cell: pa.Table) -> dict[str, np.ndarray] | None:
+def _nearest(cell: pa.Table, length: int) -> dict[str, np.ndarray] | None:
     """The best useful neighbours of each member in its cell, and a tie to the first member that its links reach."""
     vectors, members = _matrix(cell["vector"]).astype(np.float32), cell["member"].to_numpy()
     found = vectors @ vectors.T
     found[members[:, None] == members] = -1
-    best = np.argsort(-found, axis=1, kind="stable")[:, :LIST_LENGTH]
+    best = np.argsort(-found, axis=1, kind="stable")[:, :length]
     value = np.take_along_axis(found, best, axis=1)
     row, rank = np.nonzero(value >= USEFUL_COSINE - 1e-5)
     if not len(row):
@@ -101,11 +104,17 @@ def _count_links(cell: pa.Table) -> dict[str, np.ndarray] | None:
     return {"a": members, "b": members[group_by_links(linked)], "links": counted @ copies}
 
 
-def _best(edges: DataFrame) -> DataFrame:
-    """The longest list each vector may keep, best first."""
+def _best(edges: DataFrame, length: int) -> DataFrame:
+    """The ``length`` best neighbours of each vector."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("millionths"), "b"))
     return edges.groupBy("a", "b").agg(F.max("millionths").alias("millionths")).withColumn("rank", rank).where(
-        F.col("rank") <= LIST_LENGTH).drop("rank")
+        F.col("rank") <= length).drop("rank")
+
+
+def _full_of_links(graph: DataFrame, length: int) -> bool:
+    """Whether a list has no room left and only links in it."""
+    lists = graph.groupBy("a").agg(F.count("b").alias("listed"), F.min("millionths").alias("last"))
+    return not lists.where((F.col("listed") >= length) & (F.col("last") >= LISTED_LINK)).isEmpty()
 
 
 def _start_tables(bits: int) -> int:
@@ -149,21 +158,28 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
 
     def improved(graph: DataFrame | None, cells: DataFrame, count: int) -> DataFrame:
         """The lists after the members of each cell met; links that find no place in them become ties."""
-        found = saved(map_cells(cells, count, _nearest, "a long, b long, millionths long, tie long"), "met")
+        found = saved(map_cells(cells, count, partial(_nearest, length=length), "a long, b long, millionths long, tie long"), "met")
         ties.append(found.where("tie = 1").select("a", "b"))
         listed = found.where("tie = 0").drop("tie")
-        return saved(_best(listed if graph is None else listed.union(graph)), "neighbours")
+        return saved(_best(listed if graph is None else listed.union(graph), length), "neighbours")
 
-    graph, seed, linked, met = None, 0, 1, 0
+    graph, length, seed, linked, met = None, LIST_LENGTH, 0, 1, 0
     while met < LEAST_RECALL * linked:
         graph, before = improved(graph, _started(vectors, bits, seed), total * _start_tables(bits)), -1
-        while (size := graph.agg(F.coalesce(F.sum("millionths"), F.lit(0))).first()[0]) > before * 1.001:
+        while True:
+            size = graph.agg(F.coalesce(F.sum("millionths"), F.lit(0))).first()[0]
+            if size <= before * 1.001:
+                if length == LONGEST_LIST or not _full_of_links(graph, length):
+                    break
+                length *= 2
             # all that list the same vector, and what it lists itself, meet there
             meeting = (graph.select(F.col("b").alias("pivot"), F.col("a").alias("member"))
                        .union(graph.select("a", "b")).distinct())
             cells = into_cells(meeting, "pivot", "member").select("member", "cell").join(vectors, "member")
             graph, before = improved(graph, cells, graph.count() * 2), size
-        reach = saved(connected_components(reduce(DataFrame.union, ties, graph.select("a", "b"))).toDF("member", "component"), "reach")
+        # neighbours that are no links would join whole topics, whose vectors need no comparison
+        links = graph.where(F.col("millionths") >= LISTED_LINK).select("a", "b")
+        reach = saved(connected_components(reduce(DataFrame.union, ties, links)).toDF("member", "component"), "reach")
         # if the audit fails, the next start draws the same buckets and takes up what was missed
         seed += 1
         linked, met = _audit(vectors, reach, bits, seed)

@@ -63,3 +63,23 @@ def test_audit_counts_only_links_with_others(spark):
 def test_links_are_as_unlikely_to_be_missed_in_large_tables():
     together = 1 - np.arccos(module.LINK_COSINE) / np.pi
     assert all((1 - together**bits) ** module._start_tables(bits) <= 1e-4 for bits in range(1, 30))
+
+
+def test_loose_topics_are_not_compared_whole(spark, monkeypatch):
+    """A topic of 600 vectors at cosines near 0.88 with ten linked pairs: only the pairs are compared in the end."""
+    draw = np.random.default_rng(5)
+    noise = draw.standard_normal((600, 64))
+    vectors = 8 * np.eye(64)[0] + noise * 3 / np.linalg.norm(noise, axis=1, keepdims=True)
+    vectors[590:] = vectors[:10] + draw.standard_normal((10, 64)) * 0.01
+    compared = []
+
+    def watched(rows, group, member):
+        compared.extend([rows.count()] if group == "component" else [])
+        return into_cells(rows, group, member)
+
+    into_cells = module.into_cells
+    monkeypatch.setattr(module, "into_cells", watched)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in module.near_vectors(table).collect()}
+    assert found == {i: (int(i < 10 or i >= 590), i - 590 if i >= 590 else i) for i in range(600)}
+    assert compared == [20]
