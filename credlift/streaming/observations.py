@@ -11,7 +11,7 @@ from credlift.operators import experiments as exp_ops
 from credlift.sources import ingest
 from credlift.sources.schemas import EXPERIMENT_OBSERVATIONS
 from credlift.sources.tablestore import read_if_exists, read_latest, write_version
-from credlift.streaming.common import (committed_batches_sink, read_committed, read_stream,
+from credlift.streaming.common import (committed_batches_sink, one_file, read_committed, read_stream,
                                        run_to_end, upsert_versions)
 
 
@@ -84,7 +84,7 @@ def frozen(baseline: DataFrame, path: str) -> DataFrame:
     """The baseline stored at ``path``; the first run stores the given one there."""
     stored = read_if_exists(baseline.sparkSession, path, baseline.schema)
     if stored is None:
-        baseline.coalesce(1).write.parquet(path)
+        one_file(baseline).write.parquet(path)
         stored = baseline.sparkSession.read.schema(baseline.schema).parquet(path)
     return stored
 
@@ -120,7 +120,7 @@ def drift_stream(spark: SparkSession, source: str, experiments: DataFrame, basel
                                         keys=["window_start", "window_end"])
         days = psi.select("window_start", "window_end", F.col("n_current").alias("n"), "psi", "out_of_range_share",
                           (F.col("psi") > drift_ops.PSI_ALERT).alias("drift"))
-        write_version(days.coalesce(1), f"{out_root}/index", note=f"batch {batch_id}")
+        write_version(one_file(days), f"{out_root}/index", note=f"batch {batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", f"{out_root}/_checkpoints/drift"))

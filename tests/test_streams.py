@@ -8,6 +8,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from credlift.functions.time import utc_instant
@@ -17,7 +18,9 @@ from credlift.plans import inputs
 from credlift.plans import policy as policy_plans
 from credlift.plans import streams
 from credlift.sources import ingest
+from credlift.sources.tablestore import read_latest
 from credlift.streaming import decisions, observations
+from credlift.streaming.common import upsert_versions
 
 
 def split_into_files(src: str, parts: int, copies_from_first: int = 25) -> tuple[str, list[str]]:
@@ -130,6 +133,20 @@ def test_batch_replay_and_partial_attempt_are_not_read_twice(spark):
     assert got == list(range(15))
 
 
+def test_the_writing_task_does_not_compute_a_table_alone(spark, tmp_path):
+    """Merged tables and the frozen baseline are one file, but every partition is computed by its own task."""
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int").asNondeterministic()
+    batch = spark.range(0, 80, 1, 8).withColumn("task", task("id"))
+    merge = upsert_versions(f"{tmp_path}/merged", ["id"])
+    merge(batch.filter("id < 40"), 0)
+    merge(batch, 1)
+    for table in (read_latest(spark, f"{tmp_path}/merged"), observations.frozen(batch, f"{tmp_path}/frozen")):
+        rows = table.collect()
+        assert sorted(r["id"] for r in rows) == list(range(80))
+        assert len({r["task"] for r in rows}) == 8
+        assert len(table.inputFiles()) == 1
+
+
 def test_registered_jobs_take_up_where_they_stopped(spark, sf001, tmp_path):
     """A second run decides only the requests that came since, and a third one nothing."""
     for table in ("offer_effects", "decision_requests"):
